@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import presets
-from .operators import audit, hierarchy, identities, normalize, universe
-from .plans import consolidate, curate, scorecard
-from .sources.tables import read_table
+from .operators import audit, hierarchy, identities, landing, normalize, universe
+from .plans import consolidate, curate, ingest, scorecard
+from .sources import archives
+from .sources.tables import read_table, run_folder
 from .specs import (
     BALANCE_SHEET,
     CASH_FLOW,
@@ -417,3 +418,71 @@ def company_statement_coverage(spark: SparkSession, base: str) -> DataFrame:
     return audit.company_statement_coverage(Silver(spark, base).by_statement)
 
 
+
+
+# --- landing and load ledger ---------------------------------------------------
+
+
+def _landing_files(spark: SparkSession, base: str) -> DataFrame:
+    return landing.landing_files(load(spark, base, LANDING))
+
+
+def pending_archives(spark: SparkSession, base: str) -> DataFrame:
+    """Landing paths and whether each still needs loading, given the ledger."""
+    return landing.pending_archives(load(spark, base, LANDING), load(spark, base, LEDGER))
+
+
+def read_archive_members(spark: SparkSession, base: str) -> DataFrame:
+    """Inventory of every landing file: members read, ignored, unreadable files."""
+    return landing.archive_inventory(archives.parse_landing(_landing_files(spark, base)))
+
+
+def split_malformed_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Records kept, padded and rejected per readable CSV member."""
+    return landing.malformed_counts(archives.parse_landing(_landing_files(spark, base)))
+
+
+def route_members(spark: SparkSession, base: str) -> DataFrame:
+    """Raw target table of every CSV member of the landing files and statement lines."""
+    parsed = archives.parse_landing(_landing_files(spark, base), headers_only=True)
+    return landing.route_members(parsed, load(spark, base, FILING_LINES))
+
+
+def detect_schema_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Members whose header brings columns their target table did not have yet."""
+    headers = landing.member_headers(archives.parse_landing(_landing_files(spark, base), headers_only=True))
+    return landing.schema_drift(headers).select("arquivo_origem", "membro", "tabela_destino", "colunas_novas")
+
+
+def ledger_file_status(spark: SparkSession, base: str) -> DataFrame:
+    """Per file of the load ledger: events, last level and time, success, drift, rows."""
+    return landing.ledger_file_status(load(spark, base, LEDGER))
+
+
+def _ingest(spark: SparkSession, base: str, feed: str) -> DataFrame:
+    layout = ingest.IngestLayout(run_folder(spark, f"ingest-{feed.lower()}"))
+    return ingest.ingest_feed(spark, load(spark, base, LANDING), load(spark, base, LEDGER), feed, layout)
+
+
+def ingest_itr_archives(spark: SparkSession, base: str) -> DataFrame:
+    """Land pending quarterly-statement archives into raw tables."""
+    return _ingest(spark, base, "ITR")
+
+
+def ingest_fre_archives(spark: SparkSession, base: str) -> DataFrame:
+    """Land pending reference-form archives into raw tables."""
+    return _ingest(spark, base, "FRE")
+
+
+def ingest_registry_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """Land pending company-registry snapshots into the raw registry table."""
+    return _ingest(spark, base, "CAD")
+
+
+def curate_all_steps(spark: SparkSession, base: str) -> DataFrame:
+    """Run the whole curation into a fresh layer folder; rows per written table."""
+    from .plans.pipeline import LayerLayout, run_curation
+
+    layout = LayerLayout(run_folder(spark, "curation"))
+    root = base.rstrip("/")
+    return run_curation(spark, f"{root}/{FILING_LINES}.parquet", f"{root}/{REGISTRY}.parquet", layout)

@@ -38,6 +38,27 @@ def read_table(spark: SparkSession, path: str, name: str | None = None, required
     return df
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """The cluster's shared folder for lineage cuts and run outputs.
+
+    Read from the session (``spark.checkpoint.dir``); only when the session
+    names none is a folder under the SQL warehouse set as checkpoint folder.
+    """
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        sc.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's outputs inside the shared folder."""
+    import uuid
+
+    return f"{shared_dir(spark)}/ledgerspark-{name}-{uuid.uuid4().hex[:12]}"
+
+
 def replace_table(df: DataFrame, path: str, partition_by=()) -> None:
     """Replace a table in full with the frame's rows."""
     writer = df.write.mode("overwrite")
