@@ -486,3 +486,28 @@ def curate_all_steps(spark: SparkSession, base: str) -> DataFrame:
     layout = LayerLayout(run_folder(spark, "curation"))
     root = base.rstrip("/")
     return run_curation(spark, f"{root}/{FILING_LINES}.parquet", f"{root}/{REGISTRY}.parquet", layout)
+
+
+# --- streaming ------------------------------------------------------------------
+
+
+def upsert_restated_filings(spark: SparkSession, base: str) -> DataFrame:
+    """Stream statement lines into a table of each filing's latest current lines."""
+    from .schemas import RAW_STATEMENT_COLUMNS
+    from .streaming.upsert import read_latest, upsert_stream
+
+    root = run_folder(spark, "upsert")
+    query = upsert_stream(spark, f"{base.rstrip('/')}/{FILING_LINES}.parquet", f"{root}/target", f"{root}/checkpoint")
+    query.awaitTermination()
+    return read_latest(spark, f"{root}/target", [*RAW_STATEMENT_COLUMNS, "_origem_tabela"])
+
+
+def ingest_landing_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Stream landing files into raw tables, each path once; rows per (path, target)."""
+    from .streaming.landing import landing_stream, loaded_files
+
+    root = run_folder(spark, "landing-stream")
+    layout = ingest.IngestLayout(f"{root}/bronze")
+    query = landing_stream(spark, f"{base.rstrip('/')}/{LANDING}.parquet", layout, f"{root}/checkpoint")
+    query.awaitTermination()
+    return loaded_files(spark, layout)

@@ -32,6 +32,10 @@ from ..operators import landing as L
 from ..sources import archives
 from ..sources.tables import table_exists
 
+SUMMARY_SCHEMA = (
+    "arquivo_origem string, tabela_destino string, linhas_carregadas bigint, linhas_rejeitadas bigint, "
+    "colunas_novas array<string>"
+)
 LEDGER_SCHEMA = (
     "log_id bigint, data_execucao timestamp, nivel_log string, ano_referencia int, arquivo_origem string, "
     "tabela_destino string, mensagem string, schema_drift_detectado boolean"
@@ -55,6 +59,10 @@ class IngestLayout:
     def ledger(self) -> str:
         return f"{self.root}/ledger"
 
+    @property
+    def loads(self) -> str:
+        return f"{self.root}/loads"
+
     def staging(self, run_id: str) -> str:
         return f"{self.root}/_staging/{run_id}"
 
@@ -127,38 +135,52 @@ def ingest_feed(
     if feed not in presets.FEEDS:
         raise ValueError(f"unknown feed {feed!r}; expected one of {sorted(presets.FEEDS)}")
     _, archived = presets.FEEDS[feed]
-    run_id = run_id or new_run_id()
-    loaded_at = dt.datetime.now().strftime("%Y-%m-%d %H:%M:%S.%f")
-
     files = L.landing_files(landing).filter(F.col("dataset") == feed)
     ledgers = [lg for lg in (prior_ledger, read_ledger(spark, layout)) if lg is not None]
     pending = _pending(files, ledgers, dedupe_bytes=archived)
+    drift = _drift(spark, files, "year" if archived else "published")
+    return ingest_files(spark, pending, layout, drift, run_id)
+
+
+def ingest_files(
+    spark: SparkSession,
+    pending: DataFrame,
+    layout: IngestLayout,
+    drift: DataFrame | None = None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Load the given landing files (any feed) into raw tables; return the summary.
+
+    ``pending`` has the columns of ``landing_files``.  ``drift`` lists new
+    columns per (path, member, target); without it no drift is reported.
+    """
+    run_id = run_id or new_run_id()
+    loaded_at = dt.datetime.now().strftime("%Y-%m-%d %H:%M:%S.%f")
 
     staging = layout.staging(run_id)
     archives.parse_landing(pending).write.mode("overwrite").parquet(staging)
     parsed = spark.read.parquet(staging)
+    if parsed.isEmpty():
+        return spark.createDataFrame([], SUMMARY_SCHEMA)
 
-    meta = pending.select("arquivo_origem", "file_name", "ano", "published_at")
-    headers = L.member_headers(parsed).withColumn("_ok", F.lit(True))
+    headers = L.member_headers(parsed)
     counts = L.malformed_counts(parsed)
-    drift = _drift(spark, files, "published" if not archived else "year")
     per_target = (
         headers.join(counts, ["arquivo_origem", "membro"])
         .groupBy("arquivo_origem", "tabela_destino")
         .agg(F.sum("linhas_boas").alias("linhas_carregadas"), F.sum("linhas_rejeitadas").alias("linhas_rejeitadas"))
     )
+    if drift is None:
+        drift = spark.createDataFrame([], "arquivo_origem string, membro string, tabela_destino string, colunas_novas array<string>")
     drift_by_target = drift.groupBy("arquivo_origem", "tabela_destino").agg(
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("colunas_novas")))).alias("colunas_novas")
     )
-    summary = (
-        per_target.join(drift_by_target, ["arquivo_origem", "tabela_destino"], "left")
-        .select(
-            "arquivo_origem",
-            "tabela_destino",
-            F.col("linhas_carregadas").cast("bigint"),
-            F.col("linhas_rejeitadas").cast("bigint"),
-            F.coalesce("colunas_novas", F.array().cast("array<string>")).alias("colunas_novas"),
-        )
+    summary = per_target.join(drift_by_target, ["arquivo_origem", "tabela_destino"], "left").select(
+        "arquivo_origem",
+        "tabela_destino",
+        F.col("linhas_carregadas").cast("bigint"),
+        F.col("linhas_rejeitadas").cast("bigint"),
+        F.coalesce("colunas_novas", F.array().cast("array<string>")).alias("colunas_novas"),
     )
 
     # Raw tables: one write per target (a handful of tables), each replacing
@@ -166,12 +188,10 @@ def ingest_feed(
     good = parsed.filter((F.col("linha") >= 1) & (F.col("n_campos") <= F.col("n_cabecalho")))
     header_cols = headers.select("arquivo_origem", "membro", "tabela_destino", "cabecalho")
     targets = header_cols.select("tabela_destino", F.explode("cabecalho").alias("c")).filter(F.col("c").isNotNull())
-    layout_rows = targets.groupBy("tabela_destino").agg(F.collect_set("c").alias("cols")).collect()
-    for row in layout_rows:
+    for row in targets.groupBy("tabela_destino").agg(F.collect_set("c").alias("cols")).collect():
         table = row["tabela_destino"]
         member_header = header_cols.filter(F.col("tabela_destino") == table).drop("tabela_destino")
-        columns = sorted(row["cols"])
-        raw = _raw_rows(good, member_header, columns, loaded_at)
+        raw = _raw_rows(good, member_header, sorted(row["cols"]), loaded_at)
         (
             raw.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -179,22 +199,29 @@ def ingest_feed(
             .parquet(layout.raw(table))
         )
 
-    L.rejected_records(parsed).withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(layout.rejected)
+    L.rejected_records(parsed).withColumn("run_id", F.lit(run_id)).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("arquivo_origem").parquet(layout.rejected)
+    summary.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("arquivo_origem").parquet(
+        layout.loads
+    )
 
     events = ledger_events(pending, parsed, summary, loaded_at)
-    start = 0
     existing = read_ledger(spark, layout)
-    if existing is not None:
-        start = existing.agg(F.max("log_id")).first()[0] or 0
+    start = (existing.agg(F.max("log_id")).first()[0] or 0) if existing is not None else 0
     numbered = events.withColumn(
-        "log_id", (F.row_number().over(Window.orderBy("_file_order", "_seq", "tabela_destino")) + F.lit(start)).cast("bigint")
+        "log_id",
+        (F.row_number().over(Window.orderBy("_file_order", "_seq", "tabela_destino")) + F.lit(start)).cast("bigint"),
     )
-    (
-        numbered.select(*[c.split()[0] for c in LEDGER_SCHEMA.split(", ")])
-        .write.mode("append")
-        .parquet(layout.ledger)
+    numbered.select(*[c.split()[0] for c in LEDGER_SCHEMA.split(", ")]).write.mode("append").parquet(layout.ledger)
+    # Read the committed summary back for the paths of this run only; the
+    # staged rows, unlike the pending list, no longer depend on the ledger.
+    run_paths = parsed.select("arquivo_origem").distinct()
+    return (
+        spark.read.parquet(layout.loads)
+        .join(run_paths, "arquivo_origem", "left_semi")
+        .select("arquivo_origem", "tabela_destino", "linhas_carregadas", "linhas_rejeitadas", "colunas_novas")
     )
-    return summary
 
 
 def ledger_events(pending: DataFrame, parsed: DataFrame, summary: DataFrame, loaded_at: str) -> DataFrame:
@@ -206,7 +233,7 @@ def ledger_events(pending: DataFrame, parsed: DataFrame, summary: DataFrame, loa
     ts = F.to_timestamp(F.lit(loaded_at))
     files = pending.select(
         "arquivo_origem", "file_name", F.col("ano").alias("ano_referencia"),
-        F.struct("ano", "arquivo_origem").alias("_file_order"),
+        F.struct("published_at", "arquivo_origem").alias("_file_order"),
     )
     status = parsed.filter(F.col("linha").isNull() & (F.col("status").isin(archives.CORRUPT, archives.NO_CSV))).select(
         "arquivo_origem", "status"

@@ -1 +1 @@
-"""streaming"""
+"""Incremental loads with Structured Streaming (file sources, ``foreachBatch``)."""
