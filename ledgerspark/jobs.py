@@ -19,7 +19,7 @@ from . import presets
 from .operators import audit, hierarchy, identities, landing, normalize, universe
 from .plans import consolidate, curate, ingest, scorecard
 from .sources import archives
-from .sources.tables import read_table, run_folder
+from .sources.tables import read_table, run_folder, shared_dir
 from .specs import (
     BALANCE_SHEET,
     CASH_FLOW,
@@ -42,11 +42,22 @@ def load(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 class Silver:
-    """The curation plans over one folder, built lazily and shared by the jobs."""
-
-    def __init__(self, spark: SparkSession, base: str):
+    """The curation plans over one folder, built lazily and shared by the jobs.
+
+    The consolidated lines feed every curated statement, and each statement
+    reads them in several branches (levels, rebuild, identity).  Those
+    branches prune different columns, so exchange reuse cannot share them;
+    the consolidated table is therefore materialised once with a reliable
+    ``checkpoint()`` into the session's checkpoint folder before curation,
+    as the layered run writes it once for its three readers.  With
+    ``materialize=True`` the curated tables are checkpointed too, for audits
+    that read them many times.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, materialize: bool = False):
         self.spark = spark
         self.base = base
+        self.materialize = materialize
 
     @cached_property
     def filing_lines(self) -> DataFrame:
@@ -58,7 +69,13 @@ class Silver:
 
     @cached_property
     def consolidated(self) -> DataFrame:
-        return consolidate.consolidate_statements(self.filing_lines, self.registry)
+        shared_dir(self.spark)
+        return consolidate.consolidate_statements(self.filing_lines, self.registry, materialize=True)
+
+    @cached_property
+    def consolidated_table(self) -> DataFrame:
+        """The consolidated lines, materialised for the statements that read them."""
+        return self.consolidated.checkpoint(eager=True)
 
     @cached_property
     def dimension(self) -> DataFrame:
@@ -67,15 +84,19 @@ class Silver:
     @cached_property
     def statement_lines(self) -> DataFrame:
         """Balance-sheet, income and cash-flow lines with canonical labels."""
-        lines = self.consolidated.filter(F.col("GRUPO_DFP_TRATADO").isin("BP", "DRE", "DFC"))
+        lines = self.consolidated_table.filter(F.col("GRUPO_DFP_TRATADO").isin("BP", "DRE", "DFC"))
         return hierarchy.canonicalize_labels(lines)
 
     @cached_property
     def balance_lines(self) -> DataFrame:
-        return self.consolidated.filter(F.col("GRUPO_DFP_TRATADO") == "BP")
+        return self.consolidated_table.filter(F.col("GRUPO_DFP_TRATADO") == "BP")
+
+    def lines_of(self, code: str) -> DataFrame:
+        return self.consolidated.filter(F.col("GRUPO_DFP_TRATADO") == code)
 
     def curated(self, spec) -> DataFrame:
-        return curate.curate_statement(self.consolidated, self.dimension, spec)
+        df = curate.curate_statement(self.consolidated_table, self.dimension, spec)
+        return df.checkpoint(eager=True) if self.materialize else df
 
     @cached_property
     def bp(self) -> DataFrame:
@@ -253,7 +274,7 @@ def balance_status(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _lines_of(spark, base, code):
-    return Silver(spark, base).consolidated.filter(F.col("GRUPO_DFP_TRATADO") == code)
+    return Silver(spark, base).lines_of(code)
 
 
 def income_status(spark: SparkSession, base: str) -> DataFrame:
@@ -273,11 +294,13 @@ def cashflow_status_compat(spark: SparkSession, base: str) -> DataFrame:
 
 def validation_rate(spark: SparkSession, base: str) -> DataFrame:
     """Share of testable filings passing their identity, per statement."""
+    s = Silver(spark, base)
+    lines = s.consolidated_table
     return identities.validation_rate(
         {
-            "BP": balance_status(spark, base),
-            "DRE": income_status(spark, base),
-            "DFC": cashflow_status(spark, base),
+            "BP": identities.identity_status(hierarchy.rebuild_parents(s.balance_lines, FILING_KEY), BALANCE_SHEET.identity),
+            "DRE": identities.identity_status(lines.filter(F.col("GRUPO_DFP_TRATADO") == "DRE"), INCOME_STATEMENT.identity),
+            "DFC": identities.identity_status(lines.filter(F.col("GRUPO_DFP_TRATADO") == "DFC"), CASH_FLOW.identity),
         }
     )
 
@@ -302,7 +325,7 @@ def curate_cash_flow(spark: SparkSession, base: str) -> DataFrame:
 
 def table_profile(spark: SparkSession, base: str) -> DataFrame:
     """Rows, distinct keys, date range and NULL amounts per curated table."""
-    return audit.table_profile(Silver(spark, base).tables)
+    return audit.table_profile(Silver(spark, base, materialize=True).tables)
 
 
 def root_balance_audit(spark: SparkSession, base: str) -> DataFrame:
@@ -322,39 +345,39 @@ def cashflow_identity_audit(spark: SparkSession, base: str) -> DataFrame:
 
 def reconcile_cash(spark: SparkSession, base: str) -> DataFrame:
     """Closing cash of the cash flow vs balance-sheet cash and investments."""
-    s = Silver(spark, base)
+    s = Silver(spark, base, materialize=True)
     return audit.reconcile_cash(s.dfc, s.bp)
 
 
 def coverage_parity(spark: SparkSession, base: str) -> DataFrame:
     """Company-dates in the balance sheet only, the income statement only, or both."""
-    s = Silver(spark, base)
+    s = Silver(spark, base, materialize=True)
     return audit.coverage_parity(s.bp, s.dre)
 
 
 def duplicate_keys(spark: SparkSession, base: str) -> DataFrame:
     """Every repeated (company, name, date, code, label) group per curated table."""
-    return audit.duplicate_keys(Silver(spark, base).tables)
+    return audit.duplicate_keys(Silver(spark, base, materialize=True).tables)
 
 
 def status_distribution(spark: SparkSession, base: str) -> DataFrame:
     """Rows, company-dates and share per identity status per curated table."""
-    return audit.status_distribution(Silver(spark, base).tables)
+    return audit.status_distribution(Silver(spark, base, materialize=True).tables)
 
 
 def flag_distribution(spark: SparkSession, base: str) -> DataFrame:
     """Rows and share per (rebuilt, normalised) flag pair per curated table."""
-    return audit.flag_distribution(Silver(spark, base).tables)
+    return audit.flag_distribution(Silver(spark, base, materialize=True).tables)
 
 
 def leaf_distribution(spark: SparkSession, base: str) -> DataFrame:
     """Rows, codes and share of leaf and parent lines per curated table."""
-    return audit.leaf_distribution(Silver(spark, base).tables)
+    return audit.leaf_distribution(Silver(spark, base, materialize=True).tables)
 
 
 def verdict_summary(spark: SparkSession, base: str) -> DataFrame:
     """Count and share of each verdict of the three filing audits."""
-    s = Silver(spark, base)
+    s = Silver(spark, base, materialize=True)
     return audit.verdict_summary(
         {
             "balanco_raiz": audit.root_balance_audit(s.bp),
@@ -392,7 +415,7 @@ def filing_drilldown(spark: SparkSession, base: str) -> DataFrame:
 
 def quality_scorecard(spark: SparkSession, base: str) -> DataFrame:
     """Twenty data-quality gates over the three curated tables."""
-    s = Silver(spark, base)
+    s = Silver(spark, base, materialize=True)
     return scorecard.quality_scorecard(s.bp, s.dre, s.dfc)
 
 
@@ -405,17 +428,17 @@ def unbalanced_latest_balance_sheets(spark: SparkSession, base: str) -> DataFram
 
 def sector_validation_rates(spark: SparkSession, base: str) -> DataFrame:
     """Identity pass rate per sector and statement."""
-    return identities.validation_rates_by(Silver(spark, base).by_statement, "SETOR_ATIV")
+    return identities.validation_rates_by(Silver(spark, base, materialize=True).by_statement, "SETOR_ATIV")
 
 
 def yearly_validation_rates(spark: SparkSession, base: str) -> DataFrame:
     """Identity pass rate per reference year and statement."""
-    return identities.validation_rates_by(Silver(spark, base).by_statement, "DT_REFER_ANO")
+    return identities.validation_rates_by(Silver(spark, base, materialize=True).by_statement, "DT_REFER_ANO")
 
 
 def company_statement_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Years covered by each curated statement per company."""
-    return audit.company_statement_coverage(Silver(spark, base).by_statement)
+    return audit.company_statement_coverage(Silver(spark, base, materialize=True).by_statement)
 
 
 

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from ..functions import DECIMAL, ancestors, digit_count
 
-AMOUNT = F.col("VL_CONTA_TRATADO")
+
+def _amount() -> Column:
+    return F.col("VL_CONTA_TRATADO")
 
 
 def _sum_code(code: str | tuple[str, ...]) -> Column:
     codes = (code,) if isinstance(code, str) else code
-    return F.sum(F.when(F.col("CD_CONTA").isin(*codes), AMOUNT))
+    return F.sum(F.when(F.col("CD_CONTA").isin(*codes), _amount()))
 
 
 def _share(count_col: str, partition: list[str], digits: int = 2) -> Column:
@@ -43,7 +45,7 @@ def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
                 F.count_distinct("CD_CONTA").alias("contas"),
                 F.min("DT_REFER_TRATADO").alias("primeira_data"),
                 F.max("DT_REFER_TRATADO").alias("ultima_data"),
-                F.count_if(AMOUNT.isNull()).alias("valores_nulos"),
+                F.count_if(_amount().isNull()).alias("valores_nulos"),
             ).select(
                 F.lit(name).alias("tabela"),
                 *[F.col(c).cast("bigint").alias(c) for c in ("linhas", "empresas", "datas", "contas")],
@@ -92,10 +94,10 @@ def parent_child_audit(income: DataFrame, tolerance: float = 1000) -> DataFrame:
         .select(*pair, "CD_CONTA_QTD_DIGITOS", "VL_CONTA_TRATADO", F.inline(ancestors(F.col("CD_CONTA"))))
         .filter(F.col("CD_CONTA_QTD_DIGITOS") - digit_count(F.col("ANCESTRAL")) == 2)
         .groupBy(*pair, F.col("ANCESTRAL").alias("CD_CONTA"))
-        .agg(F.sum(F.coalesce(AMOUNT, F.lit(0))).cast(DECIMAL).alias("soma_filhos"))
+        .agg(F.sum(F.coalesce(_amount(), F.lit(0))).cast(DECIMAL).alias("soma_filhos"))
     )
     parents = income.groupBy(*pair, "CD_CONTA").agg(
-        F.min(AMOUNT).cast(DECIMAL).alias("valor_pai"),
+        F.min(_amount()).cast(DECIMAL).alias("valor_pai"),
         F.bool_or("FLAG_RECONSTRUCAO").alias("FLAG_RECONSTRUCAO"),
     )
     gap_ok = F.abs(F.col("valor_pai") - F.col("soma_filhos")) <= tolerance
@@ -136,15 +138,15 @@ def reconcile_cash(cashflow: DataFrame, balance: DataFrame, tolerance: float = 1
     closing = (
         cashflow.filter(F.col("CD_CONTA") == "6.05.02")
         .groupBy(*pair)
-        .agg(F.sum(AMOUNT).cast(DECIMAL).alias("saldo_final_dfc"), F.bool_or("FLAG_RECONSTRUCAO").alias("_rebuilt"))
+        .agg(F.sum(_amount()).cast(DECIMAL).alias("saldo_final_dfc"), F.bool_or("FLAG_RECONSTRUCAO").alias("_rebuilt"))
     )
     code = F.col("CD_CONTA")
     cash = (
         balance.filter(code.isin("1.01.01", "1.01.02"))
         .groupBy(*pair)
         .agg(
-            F.sum(F.when(code == "1.01.01", AMOUNT).otherwise(F.lit(0))).cast(DECIMAL).alias("caixa_bp"),
-            F.sum(F.when(code == "1.01.02", AMOUNT).otherwise(F.lit(0))).cast(DECIMAL).alias("aplicacoes_bp"),
+            F.sum(F.when(code == "1.01.01", _amount()).otherwise(F.lit(0))).cast(DECIMAL).alias("caixa_bp"),
+            F.sum(F.when(code == "1.01.02", _amount()).otherwise(F.lit(0))).cast(DECIMAL).alias("aplicacoes_bp"),
         )
     )
     s, c1, c2 = F.col("saldo_final_dfc"), F.col("caixa_bp"), F.col("aplicacoes_bp")
@@ -309,7 +311,7 @@ def filing_drilldown(cashflow: DataFrame, company: str, date: str, codes) -> Dat
             & F.col("CD_CONTA").isin(*codes)
         )
         .select(
-            "CD_CONTA", "DS_CONTA", F.round(AMOUNT, 2).cast("decimal(28,2)").alias("valor"), "FLAG_RECONSTRUCAO"
+            "CD_CONTA", "DS_CONTA", F.round(_amount(), 2).cast("decimal(28,2)").alias("valor"), "FLAG_RECONSTRUCAO"
         )
         .orderBy("CD_CONTA")
     )
