@@ -84,9 +84,10 @@ def _pending(files: DataFrame, ledgers: list[DataFrame], dedupe_bytes: bool) ->
         pending = pending.join(L.successful_paths(ledger), "arquivo_origem", "left_anti")
     if not dedupe_bytes:
         return pending
-    # Rank identical (name, bytes) deliveries on metadata only; the window runs
-    # over one row per pending file, never over file contents.
-    keys = pending.select("archive_id", "file_name", "published_at", F.sha2("content", 256).alias("_h"))
+    # Of deliveries with the same name and bytes only the earliest ever loads,
+    # also when it was loaded by an earlier run, so a re-run adds nothing.
+    # The ranking runs on metadata only (one row per file), never on contents.
+    keys = files.select("archive_id", "file_name", "published_at", F.sha2("content", 256).alias("_h"))
     first = F.row_number().over(Window.partitionBy("file_name", "_h").orderBy("published_at", "archive_id"))
     winners = keys.withColumn("_r", first).filter("_r = 1").select("archive_id")
     return pending.join(winners, "archive_id", "left_semi")
