@@ -441,8 +441,6 @@ def company_statement_coverage(spark: SparkSession, base: str) -> DataFrame:
     return audit.company_statement_coverage(Silver(spark, base, materialize=True).by_statement)
 
 
-
-
 # --- landing and load ledger ---------------------------------------------------
 
 
