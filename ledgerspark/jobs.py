@@ -50,8 +50,10 @@ class Silver:
     the consolidated table is therefore materialised once with a reliable
     ``checkpoint()`` into the session's checkpoint folder before curation,
     as the layered run writes it once for its three readers.  With
-    ``materialize=True`` the curated tables are checkpointed too, for audits
-    that read them many times.
+    ``materialize=True`` the curated tables are checkpointed too, for the
+    scorecard, which reads each of them in many gates.  Audits that read each
+    curated table once stay lazy: their filters and pruned columns then reach
+    the final joins, which costs less than writing all 29 columns back.
     """
 
     def __init__(self, spark: SparkSession, base: str, materialize: bool = False):
@@ -325,7 +327,7 @@ def curate_cash_flow(spark: SparkSession, base: str) -> DataFrame:
 
 def table_profile(spark: SparkSession, base: str) -> DataFrame:
     """Rows, distinct keys, date range and NULL amounts per curated table."""
-    return audit.table_profile(Silver(spark, base, materialize=True).tables)
+    return audit.table_profile(Silver(spark, base).tables)
 
 
 def root_balance_audit(spark: SparkSession, base: str) -> DataFrame:
@@ -345,39 +347,39 @@ def cashflow_identity_audit(spark: SparkSession, base: str) -> DataFrame:
 
 def reconcile_cash(spark: SparkSession, base: str) -> DataFrame:
     """Closing cash of the cash flow vs balance-sheet cash and investments."""
-    s = Silver(spark, base, materialize=True)
+    s = Silver(spark, base)
     return audit.reconcile_cash(s.dfc, s.bp)
 
 
 def coverage_parity(spark: SparkSession, base: str) -> DataFrame:
     """Company-dates in the balance sheet only, the income statement only, or both."""
-    s = Silver(spark, base, materialize=True)
+    s = Silver(spark, base)
     return audit.coverage_parity(s.bp, s.dre)
 
 
 def duplicate_keys(spark: SparkSession, base: str) -> DataFrame:
     """Every repeated (company, name, date, code, label) group per curated table."""
-    return audit.duplicate_keys(Silver(spark, base, materialize=True).tables)
+    return audit.duplicate_keys(Silver(spark, base).tables)
 
 
 def status_distribution(spark: SparkSession, base: str) -> DataFrame:
     """Rows, company-dates and share per identity status per curated table."""
-    return audit.status_distribution(Silver(spark, base, materialize=True).tables)
+    return audit.status_distribution(Silver(spark, base).tables)
 
 
 def flag_distribution(spark: SparkSession, base: str) -> DataFrame:
     """Rows and share per (rebuilt, normalised) flag pair per curated table."""
-    return audit.flag_distribution(Silver(spark, base, materialize=True).tables)
+    return audit.flag_distribution(Silver(spark, base).tables)
 
 
 def leaf_distribution(spark: SparkSession, base: str) -> DataFrame:
     """Rows, codes and share of leaf and parent lines per curated table."""
-    return audit.leaf_distribution(Silver(spark, base, materialize=True).tables)
+    return audit.leaf_distribution(Silver(spark, base).tables)
 
 
 def verdict_summary(spark: SparkSession, base: str) -> DataFrame:
     """Count and share of each verdict of the three filing audits."""
-    s = Silver(spark, base, materialize=True)
+    s = Silver(spark, base)
     return audit.verdict_summary(
         {
             "balanco_raiz": audit.root_balance_audit(s.bp),
@@ -428,17 +430,17 @@ def unbalanced_latest_balance_sheets(spark: SparkSession, base: str) -> DataFram
 
 def sector_validation_rates(spark: SparkSession, base: str) -> DataFrame:
     """Identity pass rate per sector and statement."""
-    return identities.validation_rates_by(Silver(spark, base, materialize=True).by_statement, "SETOR_ATIV")
+    return identities.validation_rates_by(Silver(spark, base).by_statement, "SETOR_ATIV")
 
 
 def yearly_validation_rates(spark: SparkSession, base: str) -> DataFrame:
     """Identity pass rate per reference year and statement."""
-    return identities.validation_rates_by(Silver(spark, base, materialize=True).by_statement, "DT_REFER_ANO")
+    return identities.validation_rates_by(Silver(spark, base).by_statement, "DT_REFER_ANO")
 
 
 def company_statement_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Years covered by each curated statement per company."""
-    return audit.company_statement_coverage(Silver(spark, base, materialize=True).by_statement)
+    return audit.company_statement_coverage(Silver(spark, base).by_statement)
 
 
 # --- landing and load ledger ---------------------------------------------------
