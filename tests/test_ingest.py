@@ -135,3 +135,26 @@ def test_ingest_loads_once_and_reruns_add_nothing(spark, landing, scratch):
     assert {r["arquivo_origem"] for r in again.collect()} <= {"lote_1/itr_cia_aberta_2022.zip", "lote_1/itr_cia_aberta_2023.zip"}
     assert spark.read.parquet(layout.raw("itr_cia_aberta")).count() == 4
     assert spark.read.parquet(layout.raw("itr_cia_aberta_bpa_con")).count() == 2
+
+
+# A made-up annual-statement archive: one prefixed member, one without the prefix.
+DFP_2019 = _zip({
+    "dfp_cia_aberta_DRE_con_2019.csv": "CNPJ;VALOR\r\n1;2\r\n3;4\r\n",
+    "extra_2019.csv": "A\r\n1\r\n",
+})
+
+
+def test_annual_feed_routes_members_and_feed_name_is_case_insensitive(spark, scratch):
+    t = dt.datetime(2024, 1, 1)
+    landing = spark.createDataFrame([(1, "lote_1", "dfp_cia_aberta_2019.zip", t, DFP_2019)], LANDING_SCHEMA)
+    empty_ledger = spark.createDataFrame([], LEDGER_SCHEMA)
+    layout = IngestLayout(f"{scratch}/bronze")
+    got = {(r["arquivo_origem"], r["tabela_destino"]): tuple(r)[2:4]
+           for r in ingest_feed(spark, landing, empty_ledger, "dfp", layout).collect()}
+    assert got == {
+        ("lote_1/dfp_cia_aberta_2019.zip", "dfp_cia_aberta_dre_con"): (2, 0),
+        ("lote_1/dfp_cia_aberta_2019.zip", "dfp_cia_aberta_extra"): (1, 0),
+    }
+    assert spark.read.parquet(layout.raw("dfp_cia_aberta_dre_con")).count() == 2
+    with pytest.raises(ValueError, match="unknown feed"):
+        ingest_feed(spark, landing, empty_ledger, "XYZ", layout)
