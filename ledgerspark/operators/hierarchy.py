@@ -180,7 +180,7 @@ def rebuild_parents(lines: DataFrame, keys=FILING_KEY, tolerance: float = 1.0, m
 
     ``default``: per filing, a non-leaf line whose amount is NULL or differs by
     more than ``tolerance`` from the sum of all its leaf descendants takes
-    that sum.  ``compat``: the reference's rule over original amounts, where
+    that sum.  ``compat``: the older per-code rule over reported amounts, where
     a parent is the sum of its direct leaf children and a code found off in
     any filing is replaced, and flagged, in every filing (NULL where it has
     no leaf children).

@@ -1,6 +1,6 @@
 """Statement-line normalisation: period, version, scale, typing, company filter.
 
-Order matters and is the reference's: current-period and equity-column
+Order matters and is fixed: current-period and equity-column
 filters run before the latest-version pick, and zero amounts are dropped
 after it, so a zero in the latest version never lets an older one back.
 """
@@ -79,7 +79,7 @@ def normalize_amounts(lines: DataFrame) -> DataFrame:
 def restrict_to_companies(lines: DataFrame, company_ids: DataFrame, compat: bool = False) -> DataFrame:
     """Lines of listed companies only; a semi-join never multiplies lines.
 
-    ``compat=True`` is the reference's inner join against the raw registry
+    ``compat=True`` is the older inner join against the raw registry
     rows, which repeats a line once per registry row of its company.
     """
     if compat:
