@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -41,12 +43,15 @@ def read_table(spark: SparkSession, path: str, name: str | None = None, required
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for lineage cuts and run outputs.
 
-    Read from the session (``spark.checkpoint.dir``); only when the session
-    names none is a folder under the SQL warehouse set as checkpoint folder.
+    Read from the session (``spark.checkpoint.dir``). A local session that
+    names none gets a folder under its SQL warehouse; any other session must
+    name one, because a machine-local folder is lost with its executor.
     """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         sc.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -54,11 +59,24 @@ def shared_dir(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's outputs inside the shared folder."""
-    import uuid
-
     return f"{shared_dir(spark)}/ledgerspark-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialise(df: DataFrame, name: str) -> DataFrame:
+    """Write the frame once to the shared folder and scan it from there.
+
+    Cuts the lineage like a checkpoint, but later reads prune columns, push
+    filters and know the exact size. The folder goes when the session's JVM
+    exits.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hpath)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def replace_table(df: DataFrame, path: str, partition_by=()) -> None:
     """Replace a table in full with the frame's rows."""
     writer = df.write.mode("overwrite")
