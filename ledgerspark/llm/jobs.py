@@ -7,8 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import exact, language, packing, sanitise, simhash
+from ledgerspark.llm import exact, language, main_text, packing, pieces, quality, repeated_lines, sanitise, simhash
 
+#: A document is selected when it gets the highest grade with at least this probability.
+LEAST_TAIL = 0.2
 #: Tokens in a packed sequence.
 SEQUENCE_TOKENS = 2048
 
@@ -65,3 +67,32 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     counts = [F.size(_of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in sanitise.PATTERNS]
     digest = F.sha2(_written(values), 256).alias("base_sha256")
     return found.select(F.col("id").alias("doc_id"), *counts, digest, _written(F.col("spans")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    texts = main_text.extract_main_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def document_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """The expected grade of every document, and whether it is selected.
+
+    Grades are learned from labelled documents: 0 for toxic text, 1 for other
+    text of low quality, 2 for good text.
+    """
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    labels = _table(spark, folder, "labels").select("doc_id", "quality", "toxic")
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
+    model = quality.learn_grades(docs.join(labels, "doc_id"), grade)
+    return quality.grade_documents(docs, model).withColumn("kept", F.col("tail_probability") >= LEAST_TAIL)
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The best segmentation of every document into vocabulary pieces, with the scores of the next best ones."""
+    return pieces.encode_documents(_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without later copies of repeated runs of lines."""
+    return repeated_lines.drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))

@@ -181,7 +181,7 @@ def pack_documents(
             where = [pa.array(run[:, 3] + group), pa.array(run[:, 4] + place * length)]
             yield pa.record_batch([*batch.columns[:-1], *where], names)
 
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
+    schema = pieces.select("*").schema.add("sequence_id", "long").add("offset", "long")
     names = schema.names
     out = ranked.mapInArrow(placed, schema).withColumnRenamed("id", id_column)
     return out.select(*[c for c in out.columns if c != "ids"], *(["ids"] if with_ids else []))
