@@ -131,19 +131,27 @@ def disclosing_terms(docs: DataFrame, contexts: DataFrame, text: str, disclosure
 
     ``contexts`` has a row for each ``entity``, ``term``, document ``key`` and
     ``context``. A pair needs enough different contexts, so copies of one
-    passage prove nothing. Values and terms are counted in all documents.
+    passage prove nothing. Values and terms are counted in all documents; terms
+    that stand beside too many other values are ruled out before, as the
+    documents in which they do so are a lower bound of those that have them.
     """
+    count = F.count(F.lit(1))
     single = contexts.groupBy("entity", "term", "key").agg(F.min("context").alias("context"))
-    alike = single.groupBy("entity", "term", "context").agg(F.count(F.lit(1)).alias("n"))
-    pairs = alike.groupBy("entity", "term").agg(F.sum("n").alias("near"), F.count(F.lit(1)).alias("contexts"))
-    pairs = materialise(pairs.where(F.col("contexts") >= least_contexts), "pairs")
-    holders = contexts.groupBy("entity", "key").agg(F.lit(1).alias("one")).groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity"))
-    words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower(F.col(text)), F.lit(TERM), F.lit(0)))).alias("term")
-    known = docs.select(words).groupBy("term").agg(F.count(F.lit(1)).alias("with_term")).join(pairs.select("term").distinct(), "term", "left_semi")
+    alike = single.groupBy("entity", "term", "context").agg(count.alias("n"))
+    pairs = alike.groupBy("entity", "term").agg(F.sum("n").alias("near"), count.alias("contexts")).where(F.col("contexts") >= least_contexts)
+    holders = contexts.select("entity", "key").distinct().groupBy("entity").agg(count.alias("with_entity"))
+    beside = contexts.select("term", "key").distinct().groupBy("term").agg(count.alias("beside"))
     total = F.lit(float(docs.count()))
     information = F.log(total / F.col("with_entity"))
-    shared = F.log(F.col("near") * total / (F.col("with_entity") * F.col("with_term")))
-    return pairs.join(holders, "entity").join(known, "term").where((information > 0) & (shared >= disclosure * information)).select("entity", "term")
+
+    def discloses(with_term: str) -> Column:
+        shared = F.log(F.col("near") * total / (F.col("with_entity") * F.col(with_term)))
+        return (information > 0) & (shared >= disclosure * information)
+
+    pairs = materialise(pairs.join(holders, "entity").join(beside, "term").where(discloses("beside")).drop("beside"), "pairs")
+    words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower(F.col(text)), F.lit(TERM), F.lit(0)))).alias("term")
+    known = docs.select(words).groupBy("term").agg(count.alias("with_term")).join(pairs.select("term").distinct(), "term", "left_semi")
+    return pairs.join(known, "term").where(discloses("with_term")).select("entity", "term")
 
 
 def find_personal_data(
