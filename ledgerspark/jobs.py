@@ -19,7 +19,7 @@ from . import presets
 from .operators import audit, hierarchy, identities, landing, normalize, universe
 from .plans import consolidate, curate, ingest, scorecard
 from .sources import archives
-from .sources.tables import read_table, run_folder, shared_dir
+from .sources.tables import materialise, read_table, run_folder
 from .specs import (
     BALANCE_SHEET,
     CASH_FLOW,
@@ -48,9 +48,9 @@ class Silver:
     reads them in several branches (levels, rebuild, identity).  Those
     branches prune different columns, so exchange reuse cannot share them;
     the consolidated table is therefore materialised once with a reliable
-    ``checkpoint()`` into the session's checkpoint folder before curation,
+    one Parquet table in the shared folder before curation,
     as the layered run writes it once for its three readers.  With
-    ``materialize=True`` the curated tables are checkpointed too, for the
+    ``materialize=True`` the curated tables are written too, for the
     scorecard, which reads each of them in many gates.  Audits that read each
     curated table once stay lazy: their filters and pruned columns then reach
     the final joins, which costs less than writing all 29 columns back.
@@ -71,13 +71,12 @@ class Silver:
 
     @cached_property
     def consolidated(self) -> DataFrame:
-        shared_dir(self.spark)
-        return consolidate.consolidate_statements(self.filing_lines, self.registry, materialize=True)
+        return consolidate.consolidate_statements(self.filing_lines, self.registry)
 
     @cached_property
     def consolidated_table(self) -> DataFrame:
         """The consolidated lines, materialised for the statements that read them."""
-        return self.consolidated.checkpoint(eager=True)
+        return materialise(self.consolidated, "consolidated")
 
     @cached_property
     def dimension(self) -> DataFrame:
@@ -98,7 +97,7 @@ class Silver:
 
     def curated(self, spec) -> DataFrame:
         df = curate.curate_statement(self.consolidated_table, self.dimension, spec)
-        return df.checkpoint(eager=True) if self.materialize else df
+        return materialise(df, "curated") if self.materialize else df
 
     @cached_property
     def bp(self) -> DataFrame:

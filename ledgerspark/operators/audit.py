@@ -190,8 +190,8 @@ DUPLICATE_KEY = ("CNPJ_CIA", "DENOM_CIA", "DT_REFER", "CD_CONTA", "DS_CONTA")
 
 
 def duplicate_keys(tables: dict[str, DataFrame], keys=DUPLICATE_KEY) -> DataFrame:
-    """Every (company, name, date, code, label) group with more than one row."""
-    return _union(
+    """Every (company, name, date, code, label) group with more than one row, most frequent first."""
+    groups = _union(
         [
             df.groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("linhas"))
@@ -200,6 +200,7 @@ def duplicate_keys(tables: dict[str, DataFrame], keys=DUPLICATE_KEY) -> DataFram
             for name, df in tables.items()
         ]
     )
+    return groups.orderBy(F.desc("linhas"), "tabela", *keys)
 
 
 def status_distribution(tables: dict[str, DataFrame]) -> DataFrame:

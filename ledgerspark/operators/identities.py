@@ -75,9 +75,11 @@ def rate_of(statuses: DataFrame, group_cols) -> DataFrame:
 
 
 def validation_rate(statuses_by_statement: dict[str, DataFrame]) -> DataFrame:
-    """One row per statement from per-filing statuses."""
+    """One row per statement from per-filing statuses, also where a statement has no filing."""
     parts = [s.select(F.lit(code).alias("demonstracao"), "STATUS_MATH") for code, s in statuses_by_statement.items()]
-    return rate_of(reduce(DataFrame.unionByName, parts), ["demonstracao"])
+    rates = rate_of(reduce(DataFrame.unionByName, parts), ["demonstracao"])
+    every = rates.sparkSession.createDataFrame([(code,) for code in statuses_by_statement], "demonstracao string")
+    return every.join(rates, "demonstracao", "left").fillna(0)
 
 
 def filing_statuses(curated: DataFrame, extra=(), keys=FILING_KEY) -> DataFrame:

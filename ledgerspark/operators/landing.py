@@ -6,7 +6,7 @@ All of them work on the rows produced by ``sources.archives.parse_landing``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.archives import (
@@ -74,10 +74,21 @@ def malformed_counts(parsed: DataFrame) -> DataFrame:
 def rejected_records(parsed: DataFrame) -> DataFrame:
     """Records with more fields than their header, with path, member and line."""
     return parsed.filter((F.col("linha") >= 1) & (F.col("n_campos") > F.col("n_cabecalho"))).select(
-        "arquivo_origem", "membro", "linha", F.concat_ws(";", "campos").alias("registro")
+        "arquivo_origem", "membro", "linha", F.array_join("campos", ";", "").alias("registro")
     )
 
 
+def column_names(header: Column) -> Column:
+    """A name for every header field: unnamed ones get their position, repeated ones (in any case) a number."""
+    named = F.transform(header, lambda c, k: F.coalesce(c, F.concat(F.lit("coluna_"), (k + 1).cast("string"))))
+
+    def distinct(c: Column, k: Column) -> Column:
+        before = F.size(F.filter(F.slice(named, F.lit(1), k), lambda p: F.lower(p) == F.lower(c)))
+        return F.when(before > 0, F.concat(c, F.lit("_"), (before + 1).cast("string"))).otherwise(c)
+
+    return F.transform(named, distinct)
+
+
 def member_headers(parsed: DataFrame) -> DataFrame:
     """Header row of every readable member with its target table and order key."""
     dataset = file_dataset(F.col("file_name"))
@@ -89,7 +100,7 @@ def member_headers(parsed: DataFrame) -> DataFrame:
         dataset.alias("dataset"),
         year.alias("ano"),
         member_target(F.col("membro"), year, feed_prefix(dataset)).alias("tabela_destino"),
-        F.col("campos").alias("cabecalho"),
+        column_names(F.col("campos")).alias("cabecalho"),
     )
 
 

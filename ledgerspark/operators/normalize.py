@@ -33,9 +33,7 @@ def current_period(lines: DataFrame) -> DataFrame:
     """Current-period lines; for the equity statement only its consolidated column."""
     is_equity = F.col("_origem_tabela") == presets.EQUITY_TABLE
     equity_ok = F.coalesce(F.col("COLUNA_DF").ilike(presets.EQUITY_TOTAL_COLUMN), F.lit(False))
-    return lines.filter(
-        F.coalesce(F.col("ORDEM_EXERC") == presets.CURRENT_PERIOD, F.lit(False)) & (~is_equity | equity_ok)
-    )
+    return lines.filter(F.col("ORDEM_EXERC") == presets.CURRENT_PERIOD).filter(~is_equity | equity_ok)
 
 
 def current_period_lines(filing_lines: DataFrame) -> DataFrame:

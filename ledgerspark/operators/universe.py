@@ -102,7 +102,7 @@ def excluded_sectors(registry: DataFrame, rules: EligibilityRules = FIVE_RULES)
 
 def _distinct_with_null(c: str) -> Column:
     # Exact distinct count where NULL counts as one more value.
-    return F.count_distinct(F.col(c)) + F.max(F.col(c).isNull().cast("int"))
+    return F.count_distinct(F.col(c)) + F.coalesce(F.max(F.col(c).isNull().cast("int")), F.lit(0))
 
 
 def universe_summary(companies: DataFrame) -> DataFrame:

@@ -46,19 +46,14 @@ def consolidate_statements(
     rules: EligibilityRules = SIX_RULES,
     numeric_versions: bool = True,
     compat: bool = False,
-    materialize: bool = False,
 ) -> DataFrame:
     """The 23-column consolidated table over the seven annual statement tables.
 
-    Leaf flagging reads the kept lines twice (codes and the lines
-    themselves).  With ``materialize=True`` the kept lines -- a fraction of
-    the raw ones -- are checkpointed first, so the raw lines are scanned for
-    the version pick only, instead of once more for the leaf flags.
+    The result is lazy: filters and column choices of its readers reach the
+    scan of the raw lines.
     """
     lines = latest_scaled_lines(filing_lines, registry, rules, numeric_versions, compat)
     lines = derive_periods(classify_statement(lines))
-    if materialize:
-        lines = lines.checkpoint(eager=True)
     return schemas.select_contract(flag_leaves(lines), schemas.CONSOLIDATED)
 
 

@@ -78,15 +78,18 @@ def read_ledger(spark: SparkSession, layout: IngestLayout) -> DataFrame | None:
     return None
 
 
-def _pending(files: DataFrame, ledgers: list[DataFrame], dedupe_bytes: bool) -> DataFrame:
-    pending = files
-    for ledger in ledgers:
-        pending = pending.join(L.successful_paths(ledger), "arquivo_origem", "left_anti")
+def _without_loaded(files: DataFrame, ledger: DataFrame | None) -> DataFrame:
+    return files if ledger is None else files.join(L.successful_paths(ledger), "arquivo_origem", "left_anti")
+
+
+def _pending(files: DataFrame, prior: DataFrame | None, own: DataFrame | None, dedupe_bytes: bool) -> DataFrame:
+    files = _without_loaded(files, prior)
+    pending = _without_loaded(files, own)
     if not dedupe_bytes:
         return pending
-    # Of deliveries with the same name and bytes only the earliest ever loads,
-    # also when it was loaded by an earlier run, so a re-run adds nothing.
-    # The ranking runs on metadata only (one row per file), never on contents.
+    # Of files the prior ledger leaves pending, only the earliest with the same
+    # name and bytes loads. Those this layout has loaded since still take part
+    # in the ranking, so a re-run adds nothing. It runs on metadata only.
     keys = files.select("archive_id", "file_name", "published_at", F.sha2("content", 256).alias("_h"))
     first = F.row_number().over(Window.partitionBy("file_name", "_h").orderBy("published_at", "archive_id"))
     winners = keys.withColumn("_r", first).filter("_r = 1").select("archive_id")
@@ -107,7 +110,7 @@ def _raw_rows(records: DataFrame, header: DataFrame, columns: list[str], loaded_
     joined = records.join(header, ["arquivo_origem", "membro"])
     values = []
     for c in columns:
-        pos = F.array_position(F.col("cabecalho"), F.lit(c)).cast("int")
+        pos = F.array_position(F.transform("cabecalho", F.lower), F.lit(c.lower())).cast("int")
         values.append(
             F.when((pos > 0) & (pos <= F.size("campos")), F.try_element_at(F.col("campos"), pos)).alias(c)
         )
@@ -137,8 +140,7 @@ def ingest_feed(
         raise ValueError(f"unknown feed {feed!r}; expected one of {sorted(presets.FEEDS)}")
     _, archived = presets.FEEDS[feed]
     files = L.landing_files(landing).filter(F.col("dataset") == feed)
-    ledgers = [lg for lg in (prior_ledger, read_ledger(spark, layout)) if lg is not None]
-    pending = _pending(files, ledgers, dedupe_bytes=archived)
+    pending = _pending(files, prior_ledger, read_ledger(spark, layout), dedupe_bytes=archived)
     drift = _drift(spark, files, "year" if archived else "published")
     return ingest_files(spark, pending, layout, drift, run_id)
 
@@ -189,7 +191,8 @@ def ingest_files(
     good = parsed.filter((F.col("linha") >= 1) & (F.col("n_campos") <= F.col("n_cabecalho")))
     header_cols = headers.select("arquivo_origem", "membro", "tabela_destino", "cabecalho")
     targets = header_cols.select("tabela_destino", F.explode("cabecalho").alias("c")).filter(F.col("c").isNotNull())
-    for row in targets.groupBy("tabela_destino").agg(F.collect_set("c").alias("cols")).collect():
+    spelled = targets.groupBy("tabela_destino", F.lower("c").alias("k")).agg(F.min("c").alias("c"))
+    for row in spelled.groupBy("tabela_destino").agg(F.collect_set("c").alias("cols")).collect():
         table = row["tabela_destino"]
         member_header = header_cols.filter(F.col("tabela_destino") == table).drop("tabela_destino")
         raw = _raw_rows(good, member_header, sorted(row["cols"]), loaded_at)
@@ -219,7 +222,7 @@ def ingest_files(
     # staged rows, unlike the pending list, no longer depend on the ledger.
     run_paths = parsed.select("arquivo_origem").distinct()
     return (
-        spark.read.parquet(layout.loads)
+        spark.read.schema(SUMMARY_SCHEMA).parquet(layout.loads)
         .join(run_paths, "arquivo_origem", "left_semi")
         .select("arquivo_origem", "tabela_destino", "linhas_carregadas", "linhas_rejeitadas", "colunas_novas")
     )

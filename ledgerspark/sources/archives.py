@@ -20,8 +20,10 @@ from __future__ import annotations
 
 import csv
 import io
+import struct
 import sys
 import zipfile
+import zlib
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -69,8 +71,15 @@ def file_dataset(name: Column) -> Column:
     return expr
 
 
+# What a damaged, encrypted or unsupported member can raise; it ends that member only.
+MEMBER_ERRORS = (zipfile.BadZipFile, zlib.error, struct.error, csv.Error, OSError, ValueError, EOFError, RuntimeError)
+# Fields have no limit but the largest that the parser can take.
+FIELD_BYTES = 2**31 - 1
+
+
 def _records(data: bytes):
     """Quote-aware ';' records of a Windows-1252 CSV; blank lines are skipped."""
+    csv.field_size_limit(FIELD_BYTES)
     text = data.decode("cp1252", errors="replace")
     reader = csv.reader(io.StringIO(text, newline=""), delimiter=";", quotechar='"')
     for rec in reader:
@@ -87,7 +96,7 @@ def _file_rows(path: str, name: str, content: bytes, headers_only: bool):
         try:
             archive = zipfile.ZipFile(io.BytesIO(content))
             listing = archive.namelist()
-        except (zipfile.BadZipFile, OSError, ValueError):
+        except MEMBER_ERRORS:
             yield (path, name, None, CORRUPT, None, None, None, None)
             return
         csvs = [m for m in listing if m.endswith(".csv")]
@@ -101,18 +110,17 @@ def _file_rows(path: str, name: str, content: bytes, headers_only: bool):
                 yield (path, name, m, IGNORED, None, None, None, None)
         members = [(m, (lambda m=m: archive.read(m))) for m in csvs]
     for member, read in members:
+        width = None
         try:
-            data = read()
-        except (zipfile.BadZipFile, OSError, ValueError, EOFError):
+            for i, rec in enumerate(_records(read())):
+                if width is None:
+                    width = len(rec)
+                yield (path, name, member, READ, i, len(rec), width, [v if v != "" else None for v in rec])
+                if headers_only:
+                    break
+        except MEMBER_ERRORS:
             yield (path, name, member, CORRUPT, None, None, None, None)
             continue
-        width = None
-        for i, rec in enumerate(_records(data)):
-            if width is None:
-                width = len(rec)
-            yield (path, name, member, READ, i, len(rec), width, [v if v != "" else None for v in rec])
-            if headers_only:
-                break
         if width is None:
             yield (path, name, member, READ, None, None, None, None)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import landing as L
-from ..plans.ingest import IngestLayout, ingest_files, read_ledger
+from ..plans.ingest import SUMMARY_SCHEMA, IngestLayout, ingest_files, read_ledger
 from .sources import table_stream
 
 
@@ -52,6 +52,6 @@ def landing_stream(
 
 def loaded_files(spark: SparkSession, layout: IngestLayout) -> DataFrame:
     """Rows loaded and rejected per (path, target) over all batches so far."""
-    return spark.read.parquet(layout.loads).select(
+    return spark.read.schema(SUMMARY_SCHEMA).parquet(layout.loads).select(
         "arquivo_origem", "tabela_destino", "linhas_carregadas", "linhas_rejeitadas"
     )

@@ -158,3 +158,55 @@ def test_annual_feed_routes_members_and_feed_name_is_case_insensitive(spark, scr
     assert spark.read.parquet(layout.raw("dfp_cia_aberta_dre_con")).count() == 2
     with pytest.raises(ValueError, match="unknown feed"):
         ingest_feed(spark, landing, empty_ledger, "XYZ", layout)
+
+
+def _damaged(data: bytes, member: str) -> bytes:
+    """The archive with some compressed bytes of one member overwritten."""
+    info = zipfile.ZipFile(io.BytesIO(data)).getinfo(member)
+    start = info.header_offset + 30 + len(member) + 4
+    return data[:start] + b"\xff" * 12 + data[start + 12 :]
+
+
+def _compressed(members: dict[str, str]) -> bytes:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for name, text in members.items():
+            z.writestr(name, text.encode("cp1252"))
+    return buf.getvalue()
+
+
+def test_one_bad_member_or_odd_header_stops_nothing(spark, scratch):
+    t = dt.datetime(2024, 1, 1)
+    broken = _damaged(_compressed({"itr_cia_aberta_2019.csv": "A;B\r\n" + "1;2\r\n" * 500}), "itr_cia_aberta_2019.csv")
+    long_field = "A;b;;A\r\n1;" + "x" * 200_000 + ";3;4\r\n;;5;6;7\r\n"
+    rows = [
+        (1, "l", "itr_cia_aberta_2019.zip", t, broken),
+        (2, "l", "itr_cia_aberta_2020.zip", t, _compressed({"itr_cia_aberta_2020.csv": long_field})),
+        (3, "l", "itr_cia_aberta_2021.zip", t, _compressed({"itr_cia_aberta_2021.csv": "a;B\r\n8;9\r\n"})),
+    ]
+    layout = IngestLayout(f"{scratch}/land")
+    out = ingest_feed(spark, spark.createDataFrame(rows, LANDING_SCHEMA), None, "ITR", layout)
+    assert {r.arquivo_origem: r.linhas_carregadas for r in out.collect()} == {"l/itr_cia_aberta_2020.zip": 1, "l/itr_cia_aberta_2021.zip": 1}
+    raw = {r.metadata_arquivo_origem: r for r in spark.read.parquet(layout.raw("itr_cia_aberta")).collect()}
+    first = raw["l/itr_cia_aberta_2020.zip"]
+    assert (first["A"], len(first["B"]), first["coluna_3"], first["A_2"]) == ("1", 200_000, "3", "4")
+    assert (raw["l/itr_cia_aberta_2021.zip"]["A"], raw["l/itr_cia_aberta_2021.zip"]["B"]) == ("8", "9")
+    assert [r.registro for r in spark.read.parquet(layout.rejected).collect()] == [";;5;6;7"]
+    levels = {(r.arquivo_origem, r.nivel_log) for r in spark.read.parquet(layout.ledger).collect()}
+    assert ("l/itr_cia_aberta_2019.zip", "ERROR") in levels and ("l/itr_cia_aberta_2019.zip", "SUCCESS") not in levels
+
+
+def test_first_run_with_only_unreadable_files(spark, scratch):
+    rows = [(1, "l", "itr_cia_aberta_2020.zip", dt.datetime(2024, 1, 1), TRUNCATED)]
+    out = ingest_feed(spark, spark.createDataFrame(rows, LANDING_SCHEMA), None, "ITR", IngestLayout(f"{scratch}/land"))
+    assert out.count() == 0
+
+
+def test_a_copy_of_a_file_loaded_earlier_still_loads(spark, landing, scratch):
+    done = [(1, dt.datetime(2024, 1, 1), "SUCCESS", 2021, "lote_1/itr_cia_aberta_2021.zip", None, "ok", False)]
+    prior, layout = spark.createDataFrame(done, LEDGER_SCHEMA), IngestLayout(f"{scratch}/land")
+    first = {r.arquivo_origem for r in ingest_feed(spark, landing, prior, "ITR", layout).collect()}
+    assert "lote_2/itr_cia_aberta_2021.zip" in first and "lote_1/itr_cia_aberta_2021.zip" not in first
+    loaded = spark.read.parquet(layout.raw("itr_cia_aberta")).count()
+    ingest_feed(spark, landing, prior, "ITR", layout)
+    assert spark.read.parquet(layout.raw("itr_cia_aberta")).count() == loaded

@@ -28,7 +28,7 @@ def test_no_python_and_no_cartesian(spark, data_dir, name):
 def test_filters_and_columns_reach_the_scan(spark, data_dir):
     df = jobs.unbalanced_latest_balance_sheets(spark, f"{data_dir}/sf0.001")
     text = df._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(CNPJ_CIA), IsNotNull(DT_REFER)" in text or "PushedFilters" in text
+    assert "EqualTo(ORDEM_EXERC," in text
     assert "DENOM_CIA" not in text.split("ReadSchema:")[1].split("\n")[0]
 
 
