@@ -533,3 +533,15 @@ def ingest_landing_stream(spark: SparkSession, base: str) -> DataFrame:
     query = landing_stream(spark, f"{base.rstrip('/')}/{LANDING}.parquet", layout, f"{root}/checkpoint")
     query.awaitTermination()
     return loaded_files(spark, layout)
+
+
+def pending_years(spark: SparkSession, base: str, last: int = 2025) -> DataFrame:
+    """Yearly archives of all feeds that were never delivered or never loaded."""
+    files = load(spark, base, LANDING).unionByName(load(spark, base, "annual_archives"))
+    ledger = load(spark, base, LEDGER).unionByName(load(spark, base, "annual_load_log"))
+    return landing.pending_years(files, ledger, presets.DEFAULT_FIRST_YEAR, last)
+
+
+def approved_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each curated table passes all its gates, and the gates it fails."""
+    return scorecard.approved_tables(quality_scorecard(spark, base))

@@ -48,6 +48,22 @@ def pending_archives(landing: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def pending_years(landing: DataFrame, ledger: DataFrame, first: int, last: int, feeds=("DFP", "FRE", "ITR")) -> DataFrame:
+    """Expected yearly archives that no delivery has (``AUSENTE``) or no run has loaded (``PENDENTE``)."""
+    years = F.explode(F.sequence(F.lit(first), F.lit(last))).alias("ano_referencia")
+    expected = landing.sparkSession.createDataFrame([(f,) for f in feeds], "dataset string").select("dataset", years)
+    name = F.concat(F.lower("dataset"), F.lit("_cia_aberta_"), F.col("ano_referencia").cast("string"), F.lit(".zip"))
+    files = landing.select(F.col("file_name").alias("arquivo"), landing_path(landing).alias("arquivo_origem"))
+    done = successful_paths(ledger).withColumn("_done", F.lit(True))
+    known = files.join(done, "arquivo_origem", "left").groupBy("arquivo").agg(F.bool_or(F.col("_done").isNotNull()).alias("_loaded"))
+    return (
+        expected.withColumn("arquivo", name)
+        .join(known, "arquivo", "left")
+        .filter(F.col("_loaded").isNull() | ~F.col("_loaded"))
+        .select("dataset", "ano_referencia", "arquivo", F.when(F.col("_loaded").isNull(), "AUSENTE").otherwise("PENDENTE").alias("situacao"))
+    )
+
+
 def archive_inventory(parsed: DataFrame) -> DataFrame:
     """Per file: readable members with record counts, ignored members, bad files."""
     records = F.count_if(F.col("linha") >= 1)

@@ -66,5 +66,10 @@ def quality_scorecard(balance: DataFrame, income: DataFrame, cashflow: DataFrame
 
 
 def approved_tables(scorecard: DataFrame) -> DataFrame:
-    """One row per table: approved only if every gate passed."""
-    return scorecard.groupBy("tabela").agg(F.bool_and("aprovado").alias("aprovado"))
+    """One row per table: its gates, those passed, the names of the others, and whether all passed."""
+    passed = F.col("aprovado")
+    failed = F.sort_array(F.collect_list(F.when(~passed, F.col("verificacao"))))
+    counts = scorecard.groupBy("tabela").agg(
+        F.count(F.lit(1)).alias("verificacoes"), F.count_if(passed).alias("aprovadas"), failed.alias("reprovadas")
+    )
+    return counts.withColumn("aprovado", F.size("reprovadas") == 0)

@@ -210,3 +210,9 @@ def test_a_copy_of_a_file_loaded_earlier_still_loads(spark, landing, scratch):
     loaded = spark.read.parquet(layout.raw("itr_cia_aberta")).count()
     ingest_feed(spark, landing, prior, "ITR", layout)
     assert spark.read.parquet(layout.raw("itr_cia_aberta")).count() == loaded
+
+
+def test_pending_years(spark, landing):
+    done = [(1, dt.datetime(2024, 1, 1), "SUCCESS", 2021, "lote_2/itr_cia_aberta_2021.zip", None, "ok", False)]
+    found = L.pending_years(landing, spark.createDataFrame(done, LEDGER_SCHEMA), 2019, 2021, ("ITR",))
+    assert {(r.ano_referencia, r.situacao) for r in found.collect()} == {(2019, "AUSENTE"), (2020, "PENDENTE")}
