@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import presets
-from .operators import audit, hierarchy, identities, landing, normalize, universe
+from .operators import audit, hierarchy, identities, indicators, landing, normalize, revisions, universe
 from .plans import consolidate, curate, ingest, scorecard
 from .sources import archives
 from .sources.tables import materialise, read_table, run_folder
@@ -34,6 +34,8 @@ FILING_LINES = "filing_lines"
 REGISTRY = "company_registry"
 LANDING = "landing_archives"
 LEDGER = "load_log"
+ANNUAL = "annual_archives"
+ANNUAL_LEDGER = "annual_load_log"
 
 
 def load(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -56,14 +58,16 @@ class Silver:
     the final joins, which costs less than writing all 29 columns back.
     """
 
-    def __init__(self, spark: SparkSession, base: str, materialize: bool = False):
+    def __init__(self, spark: SparkSession, base: str, materialize: bool = False, loaded_before: str | None = None):
         self.spark = spark
         self.base = base
         self.materialize = materialize
+        self.loaded_before = loaded_before
 
     @cached_property
     def filing_lines(self) -> DataFrame:
-        return load(self.spark, self.base, FILING_LINES)
+        lines = load(self.spark, self.base, FILING_LINES)
+        return lines.filter(F.col("metadata_data_carga") < self.loaded_before) if self.loaded_before else lines
 
     @cached_property
     def registry(self) -> DataFrame:
@@ -465,8 +469,9 @@ def split_malformed_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def route_members(spark: SparkSession, base: str) -> DataFrame:
-    """Raw target table of every CSV member of the landing files and statement lines."""
-    parsed = archives.parse_landing(_landing_files(spark, base), headers_only=True)
+    """Raw target table of every CSV member of the landing and annual archives and statement lines."""
+    files = _landing_files(spark, base).unionByName(landing.landing_files(load(spark, base, ANNUAL)))
+    parsed = archives.parse_landing(files, headers_only=True)
     return landing.route_members(parsed, load(spark, base, FILING_LINES))
 
 
@@ -481,9 +486,9 @@ def ledger_file_status(spark: SparkSession, base: str) -> DataFrame:
     return landing.ledger_file_status(load(spark, base, LEDGER))
 
 
-def _ingest(spark: SparkSession, base: str, feed: str) -> DataFrame:
+def _ingest(spark: SparkSession, base: str, feed: str, deliveries: str = LANDING, ledger: str = LEDGER) -> DataFrame:
     layout = ingest.IngestLayout(run_folder(spark, f"ingest-{feed.lower()}"))
-    return ingest.ingest_feed(spark, load(spark, base, LANDING), load(spark, base, LEDGER), feed, layout)
+    return ingest.ingest_feed(spark, load(spark, base, deliveries), load(spark, base, ledger), feed, layout)
 
 
 def ingest_itr_archives(spark: SparkSession, base: str) -> DataFrame:
@@ -496,6 +501,11 @@ def ingest_fre_archives(spark: SparkSession, base: str) -> DataFrame:
     return _ingest(spark, base, "FRE")
 
 
+def ingest_dfp_archives(spark: SparkSession, base: str) -> DataFrame:
+    """Land pending annual-statement archives into raw tables."""
+    return _ingest(spark, base, "DFP", ANNUAL, ANNUAL_LEDGER)
+
+
 def ingest_registry_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """Land pending company-registry snapshots into the raw registry table."""
     return _ingest(spark, base, "CAD")
@@ -537,11 +547,56 @@ def ingest_landing_stream(spark: SparkSession, base: str) -> DataFrame:
 
 def pending_years(spark: SparkSession, base: str, last: int = 2025) -> DataFrame:
     """Yearly archives of all feeds that were never delivered or never loaded."""
-    files = load(spark, base, LANDING).unionByName(load(spark, base, "annual_archives"))
-    ledger = load(spark, base, LEDGER).unionByName(load(spark, base, "annual_load_log"))
+    files = load(spark, base, LANDING).unionByName(load(spark, base, ANNUAL))
+    ledger = load(spark, base, LEDGER).unionByName(load(spark, base, ANNUAL_LEDGER))
     return landing.pending_years(files, ledger, presets.DEFAULT_FIRST_YEAR, last)
 
 
 def approved_tables(spark: SparkSession, base: str) -> DataFrame:
     """Whether each curated table passes all its gates, and the gates it fails."""
     return scorecard.approved_tables(quality_scorecard(spark, base))
+
+
+def financial_indicators(spark: SparkSession, base: str) -> DataFrame:
+    """Margins, liquidity, debt, return and growth per eligible company and reference date."""
+    s = Silver(spark, base)
+    return indicators.financial_indicators(s.bp, s.dre)
+
+
+QUARTERLY_BALANCE = "itr_cia_aberta_bpa_con"
+QUARTERLY_INCOME = "itr_cia_aberta_dre_con"
+
+
+def quarterly_results(spark: SparkSession, base: str) -> DataFrame:
+    """Quarterly revenue, profit and cash of eligible companies from all delivered quarterly archives."""
+    files = _landing_files(spark, base).filter(F.col("dataset") == "ITR")
+    columns = ["CNPJ_CIA", "DT_REFER", "VERSAO", "ESCALA_MOEDA", "ORDEM_EXERC", "CD_CONTA", "VL_CONTA"]
+    lines = ingest.landed_lines(spark, files, (QUARTERLY_BALANCE, QUARTERLY_INCOME), columns)
+    lines = normalize.restrict_to_companies(lines, universe.select_eligible(load(spark, base, REGISTRY)))
+    lines = normalize.latest_version(lines.filter(F.col("ORDEM_EXERC") == presets.CURRENT_PERIOD))
+    return indicators.quarterly_results(normalize.normalize_amounts(lines), QUARTERLY_BALANCE, QUARTERLY_INCOME)
+
+
+#: The earlier of the two compared curation runs sees lines loaded before this day.
+EARLIER_RUN = "2025-03-01"
+
+
+def curated_table_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Rows added, removed and changed per filing since the earlier curation run."""
+    return revisions.table_revisions(Silver(spark, base, loaded_before=EARLIER_RUN).tables, Silver(spark, base).tables)
+
+
+def refresh_curated_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Land pending annual archives, curate again, and report each table's rows before and after."""
+    from .plans.pipeline import LayerLayout, refresh_curated
+
+    root, folder = run_folder(spark, "refresh"), base.rstrip("/")
+    return refresh_curated(
+        spark,
+        load(spark, base, ANNUAL),
+        load(spark, base, ANNUAL_LEDGER),
+        f"{folder}/{FILING_LINES}.parquet",
+        f"{folder}/{REGISTRY}.parquet",
+        ingest.IngestLayout(f"{root}/landing"),
+        LayerLayout(f"{root}/layers"),
+    )

@@ -137,14 +137,14 @@ def route_members(parsed: DataFrame, filing_lines: DataFrame | None = None) -> D
             filing_lines.select(
                 F.col("arquivo_membro").alias("membro"),
                 file_year(F.col("metadata_arquivo_origem")).alias("ano"),
-                F.lit("dfp_cia_aberta").alias("_prefix"),
+                feed_prefix(file_dataset(F.col("metadata_arquivo_origem"))).alias("_prefix"),
             )
         )
     members = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     return (
         members.distinct()
         .select("membro", F.col("ano").cast("int"), member_target(F.col("membro"), F.col("ano"), F.col("_prefix")).alias("tabela_destino"))
-        .dropDuplicates(["membro", "ano"])
+        .distinct()
     )
 
 

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from .. import presets
 from ..operators import landing as L
 from ..sources import archives
-from ..sources.tables import table_exists
+from ..sources.tables import materialise, table_exists
 
 SUMMARY_SCHEMA = (
     "arquivo_origem string, tabela_destino string, linhas_carregadas bigint, linhas_rejeitadas bigint, "
@@ -104,16 +104,30 @@ def _drift(spark, files: DataFrame, order) -> DataFrame:
     return L.schema_drift(headers)
 
 
+def landed_lines(spark: SparkSession, files: DataFrame, tables: tuple[str, ...], columns: list[str]) -> DataFrame:
+    """Good records of all readable files that belong in the given raw tables, loaded or not.
+
+    Columns are found by name in any case, and NULL where a member lacks them;
+    ``_origem_tabela`` holds the table.
+    """
+    year, dataset = archives.file_year(F.col("file_name")), archives.file_dataset(F.col("file_name"))
+    target = archives.member_target(F.col("membro"), year, archives.feed_prefix(dataset))
+    parsed = materialise(archives.parse_landing(files).filter((F.col("status") == archives.READ) & target.isin(*tables)), "landed-lines")
+    headers = L.member_headers(parsed).select("arquivo_origem", "membro", "tabela_destino", "cabecalho")
+    good = parsed.filter((F.col("linha") >= 1) & (F.col("n_campos") <= F.col("n_cabecalho")))
+    values = [_field(c).alias(c) for c in columns]
+    return good.join(headers, ["arquivo_origem", "membro"]).select(*values, F.col("tabela_destino").alias("_origem_tabela"))
+
+
+def _field(column: str) -> Column:
+    """A record's field by its position in the member's own header; NULL where either lacks it."""
+    pos = F.array_position(F.transform("cabecalho", F.lower), F.lit(column.lower())).cast("int")
+    return F.when((pos > 0) & (pos <= F.size("campos")), F.try_element_at(F.col("campos"), pos))
+
+
 def _raw_rows(records: DataFrame, header: DataFrame, columns: list[str], loaded_at: str) -> DataFrame:
-    # Field of each raw column by its position in the member's own header;
-    # short records give NULL for the missing trailing fields.
     joined = records.join(header, ["arquivo_origem", "membro"])
-    values = []
-    for c in columns:
-        pos = F.array_position(F.transform("cabecalho", F.lower), F.lit(c.lower())).cast("int")
-        values.append(
-            F.when((pos > 0) & (pos <= F.size("campos")), F.try_element_at(F.col("campos"), pos)).alias(c)
-        )
+    values = [_field(c).alias(c) for c in columns]
     return joined.select(
         *values,
         F.lit(loaded_at).alias("metadata_data_carga"),
@@ -239,7 +253,7 @@ def ledger_events(pending: DataFrame, parsed: DataFrame, summary: DataFrame, loa
         "arquivo_origem", "file_name", F.col("ano").alias("ano_referencia"),
         F.struct("published_at", "arquivo_origem").alias("_file_order"),
     )
-    status = parsed.filter(F.col("linha").isNull() & (F.col("status").isin(archives.CORRUPT, archives.NO_CSV))).select(
+    status = parsed.filter(F.col("linha").isNull() & (F.col("status").isin(archives.CORRUPT, archives.NO_CSV, archives.FAILED))).select(
         "arquivo_origem", "status"
     ).distinct()
 
@@ -274,5 +288,6 @@ def ledger_events(pending: DataFrame, parsed: DataFrame, summary: DataFrame, loa
     corrupt = event(
         bad.filter(F.col("status") == archives.CORRUPT), "ERROR", F.lit("Arquivo corrompido: não é um ZIP válido"), seq=3
     )
+    failed = event(bad.filter(F.col("status") == archives.FAILED), "FATAL", F.lit("Erro inesperado no processamento"), seq=3)
     done = event(files.join(status, "arquivo_origem", "left_anti"), "SUCCESS", F.lit("Processamento concluído"), seq=4)
-    return start.unionByName(loaded).unionByName(drifted).unionByName(no_csv).unionByName(corrupt).unionByName(done)
+    return start.unionByName(loaded).unionByName(drifted).unionByName(no_csv).unionByName(corrupt).unionByName(failed).unionByName(done)

@@ -11,13 +11,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import presets
 from ..operators.universe import company_dimension, select_eligible
-from ..sources.tables import read_table, replace_table
+from ..schemas import RAW_STATEMENT_COLUMNS
+from ..sources.tables import read_table, replace_table, table_exists
 from ..specs import STATEMENTS
 from .consolidate import consolidate_statements, write_order
 from .curate import curate_statement
+from .ingest import IngestLayout, ingest_feed
 
 
 @dataclass(frozen=True)
@@ -36,9 +39,11 @@ def select_companies_step(spark: SparkSession, registry_path: str, layout: Layer
     return presets.ELIGIBLE_TABLE
 
 
-def consolidate_step(spark: SparkSession, lines_path: str, layout: LayerLayout) -> str:
+def consolidate_step(spark: SparkSession, lines_path: str, layout: LayerLayout, landed: DataFrame | None = None) -> str:
     companies = read_table(spark, layout.path(presets.ELIGIBLE_TABLE), presets.ELIGIBLE_TABLE, ["CNPJ_CIA"])
     lines = read_table(spark, lines_path, "filing_lines", ["CNPJ_CIA", "DT_REFER", "VERSAO", "CD_CONTA", "arquivo_membro"])
+    if landed is not None:
+        lines = lines.unionByName(landed, allowMissingColumns=True)
     consolidated = write_order(consolidate_statements(lines, companies))
     replace_table(consolidated, layout.path(presets.CONSOLIDATED_TABLE), partition_by=("_origem_tabela",))
     return presets.CONSOLIDATED_TABLE
@@ -52,13 +57,49 @@ def curate_step(spark: SparkSession, spec, layout: LayerLayout) -> str:
     return spec.table
 
 
-def run_curation(spark: SparkSession, lines_path: str, registry_path: str, layout: LayerLayout) -> DataFrame:
+def run_curation(
+    spark: SparkSession, lines_path: str, registry_path: str, layout: LayerLayout, landed: DataFrame | None = None
+) -> DataFrame:
     """Run the five steps in order; return rows per written table.
 
+    ``landed`` are further statement lines beside those at ``lines_path``.
+
     Any step failure raises, which stops the run and reports it as failed.
     """
-    written = [select_companies_step(spark, registry_path, layout), consolidate_step(spark, lines_path, layout)]
+    written = [select_companies_step(spark, registry_path, layout), consolidate_step(spark, lines_path, layout, landed)]
     for spec in STATEMENTS:
         written.append(curate_step(spark, spec, layout))
     counts = [(t, spark.read.parquet(layout.path(t)).count()) for t in written]
     return spark.createDataFrame(counts, "tabela string, linhas bigint")
+
+
+def landed_statement_lines(spark: SparkSession, landing: IngestLayout) -> DataFrame | None:
+    """The lines of the seven consolidated raw tables that a landing area has, if any."""
+    lines = None
+    for table in presets.STATEMENT_TABLES:
+        if table_exists(spark, landing.raw(table)):
+            raw = spark.read.option("mergeSchema", True).parquet(landing.raw(table))
+            known = {c.lower(): c for c in raw.columns}
+            own = raw.select(*[F.col(known[c.lower()]).cast("string").alias(c) for c in RAW_STATEMENT_COLUMNS if c.lower() in known])
+            lines = own if lines is None else lines.unionByName(own, allowMissingColumns=True)
+    return lines
+
+
+def refresh_curated(
+    spark: SparkSession,
+    archives: DataFrame,
+    prior_ledger: DataFrame,
+    lines_path: str,
+    registry_path: str,
+    landing: IngestLayout,
+    layout: LayerLayout,
+) -> DataFrame:
+    """Land pending annual archives and curate again; rows per table before and after.
+
+    A repeated run lands nothing again, as the landing area keeps its ledger,
+    and gives the same tables.
+    """
+    before = run_curation(spark, lines_path, registry_path, layout).withColumnRenamed("linhas", "linhas_antes")
+    ingest_feed(spark, archives, prior_ledger, "DFP", landing)
+    after = run_curation(spark, lines_path, registry_path, layout, landed_statement_lines(spark, landing))
+    return before.join(after.withColumnRenamed("linhas", "linhas_depois"), "tabela")

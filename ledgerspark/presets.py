@@ -137,7 +137,7 @@ CURATED_TABLES = {"BP": "n1_bp", "DRE": "n1_dre", "DFC": "n1_dfc"}
 
 # Bronze feeds: file prefix, whether files are yearly ZIP archives.
 FEEDS = {
-    "DFP": ("dfp_cia_aberta", True),
+    "DFP": ("dfp", True),  # members of early years lack this token only
     "ITR": ("itr_cia_aberta", True),
     "FRE": ("fre_cia_aberta", True),
     "CAD": ("cad_cia_aberta", False),

@@ -9,7 +9,7 @@ is plain DataFrame work.
 Rows emitted by the reader (``PARSED_SCHEMA``):
 
 * ``linha`` NULL: a file-level or ignored-member marker (``CORROMPIDO``,
-  ``SEM_CSV``, ``IGNORADO``);
+  ``SEM_CSV``, ``IGNORADO``, and ``FALHA`` after an unexpected error);
 * ``linha`` 0: the header record of a readable CSV member;
 * ``linha`` >= 1: a data record, with its raw field count and the header's.
 
@@ -40,6 +40,7 @@ READ = "LIDO"
 IGNORED = "IGNORADO"
 CORRUPT = "CORROMPIDO"
 NO_CSV = "SEM_CSV"
+FAILED = "FALHA"
 
 PARSED_SCHEMA = (
     "arquivo_origem string, file_name string, membro string, status string, "
@@ -125,6 +126,14 @@ def _file_rows(path: str, name: str, content: bytes, headers_only: bool):
             yield (path, name, member, READ, None, None, None, None)
 
 
+def _guarded_rows(path: str, name: str, content: bytes, headers_only: bool):
+    """The rows of one file; an error that no rule foresees ends this file only and is reported."""
+    try:
+        yield from _file_rows(path, name, content, headers_only)
+    except Exception:
+        yield (path, name, None, FAILED, None, None, None, None)
+
+
 def _parse_batches(headers_only: bool):
     cols = ["arquivo_origem", "file_name", "membro", "status", "linha", "n_campos", "n_cabecalho", "campos"]
 
@@ -132,7 +141,7 @@ def _parse_batches(headers_only: bool):
         for pdf in batches:
             buf = []
             for path, name, content in zip(pdf["arquivo_origem"], pdf["file_name"], pdf["content"]):
-                for row in _file_rows(path, name, bytes(content), headers_only):
+                for row in _guarded_rows(path, name, bytes(content), headers_only):
                     buf.append(row)
                     if len(buf) >= CHUNK_ROWS:
                         yield pd.DataFrame(buf, columns=cols)
@@ -162,7 +171,7 @@ def member_target(member: Column, year: Column, prefix: Column) -> Column:
 
 
 def feed_prefix(dataset: Column) -> Column:
-    """Table prefix of a feed (``itr_cia_aberta`` for ITR)."""
+    """What the raw tables of a feed begin with (``itr_cia_aberta`` for ITR)."""
     expr = None
     for feed, (prefix, _) in presets.FEEDS.items():
         cond = dataset == feed

@@ -153,7 +153,7 @@ def test_annual_feed_routes_members_and_feed_name_is_case_insensitive(spark, scr
            for r in ingest_feed(spark, landing, empty_ledger, "dfp", layout).collect()}
     assert got == {
         ("lote_1/dfp_cia_aberta_2019.zip", "dfp_cia_aberta_dre_con"): (2, 0),
-        ("lote_1/dfp_cia_aberta_2019.zip", "dfp_cia_aberta_extra"): (1, 0),
+        ("lote_1/dfp_cia_aberta_2019.zip", "dfp_extra"): (1, 0),
     }
     assert spark.read.parquet(layout.raw("dfp_cia_aberta_dre_con")).count() == 2
     with pytest.raises(ValueError, match="unknown feed"):
@@ -216,3 +216,22 @@ def test_pending_years(spark, landing):
     done = [(1, dt.datetime(2024, 1, 1), "SUCCESS", 2021, "lote_2/itr_cia_aberta_2021.zip", None, "ok", False)]
     found = L.pending_years(landing, spark.createDataFrame(done, LEDGER_SCHEMA), 2019, 2021, ("ITR",))
     assert {(r.ano_referencia, r.situacao) for r in found.collect()} == {(2019, "AUSENTE"), (2020, "PENDENTE")}
+
+
+def test_annual_archive_without_the_feed_in_a_member_name_and_with_an_unforeseen_error(spark, scratch, monkeypatch):
+    # The archive and its values are made up for the test.
+    t = dt.datetime(2024, 1, 1)
+    archive = _zip({"cia_aberta_parecer_2019.csv": "cnpj;TEXTO\r\n1;ok\r\n"})
+    landing = spark.createDataFrame(
+        [(1, "lote_1", "dfp_cia_aberta_2019.zip", t, archive), (2, "lote_1", "dfp_cia_aberta_2020.zip", t, NO_CSV)], LANDING_SCHEMA
+    )
+    layout = IngestLayout(f"{scratch}/annual")
+    loaded = ingest_feed(spark, landing, spark.createDataFrame([], LEDGER_SCHEMA), "DFP", layout).collect()
+    assert [(r.tabela_destino, r.linhas_carregadas) for r in loaded] == [("dfp_cia_aberta_parecer", 1)]
+
+    def broken(*_):
+        yield ("p", "n", "m", archives.READ, 0, 1, 1, ["A"])
+        raise LookupError("made up")
+
+    monkeypatch.setattr(archives, "_file_rows", broken)
+    assert [r[3] for r in archives._guarded_rows("p", "n", b"", False)] == [archives.READ, archives.FAILED]
