@@ -1,51 +1,27 @@
 """Keep each filing's latest current lines up to date as statement lines stream in.
 
-Target layout: Parquet partitioned by ``_bucket``, a hash of the key
-(source table, company, reference date).  Each micro-batch:
-
-1. keeps the batch's current-period lines of the seven consolidated tables;
-2. reads only the target buckets the batch touches (partition pruning),
-   minus rows an earlier attempt of this same batch wrote;
-3. keeps, per key, every line of the highest numeric version over both;
-4. cuts lineage with ``checkpoint()`` and replaces just those buckets with
-   dynamic partition overwrite.
-
-Steps 2-4 make a retried batch idempotent, and the merge is associative, so
-the final table is the latest version of everything seen, whatever the batch
-boundaries or restarts.  A higher version replaces all lines of lower ones;
-lines of the same version accumulate.
+Every micro-batch adds one partition to the target: the current lines of the
+highest version that it holds per source table, company and reference date.
+Reading keeps the highest version over all partitions, so a higher version
+replaces a filing's lines as soon as its batch is written, lines of the same
+version accumulate, and lower ones are ignored, whatever the batch boundaries.
+
+No batch rewrites another one's lines. A stop at any moment therefore loses
+nothing: the stream repeats the unfinished batch, which replaces only its own
+partition. The cost of a batch follows its own size, not that of the target.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators.normalize import current_period_lines, latest_version
-from ..sources.tables import shared_dir, table_exists
 from .sources import table_stream
 
-KEY = ["_origem_tabela", "CNPJ_CIA", "DT_REFER"]
-INTERNAL = ["_bucket", "_batch"]
-
-
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64(*KEY), F.lit(buckets)).cast("int")
-
 
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: str, buckets: int) -> None:
-    """Merge one micro-batch of raw statement lines into the target."""
-    lines = current_period_lines(batch).withColumns({"_bucket": _bucket(buckets), "_batch": F.lit(batch_id).cast("bigint")})
-    touched = [r["_bucket"] for r in lines.select("_bucket").distinct().collect()]
-    if not touched:
-        return
-    merged = lines
-    if table_exists(spark, target):
-        existing = spark.read.parquet(target).filter(F.col("_bucket").isin(touched) & (F.col("_batch") != batch_id))
-        merged = existing.unionByName(lines)
-    shared_dir(spark)
-    result = latest_version(merged, KEY).checkpoint(eager=True)
-    result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(target)
+def merge_batch(batch: DataFrame, batch_id: int, target: str) -> None:
+    """Add one micro-batch of raw statement lines to the target, or replace an earlier attempt of it."""
+    latest_version(current_period_lines(batch)).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
 
 def upsert_stream(
@@ -53,20 +29,19 @@ def upsert_stream(
     lines_path: str,
     target: str,
     checkpoint: str,
-    buckets: int = 64,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
     """Start the upsert stream from a folder of raw statement lines."""
     stream = table_stream(spark, lines_path, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(
-        lambda df, bid: merge_batch(spark, df, bid, target, buckets)
-    ).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(lambda df, bid: merge_batch(df, bid, target)).option(
+        "checkpointLocation", checkpoint
+    )
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
 def read_latest(spark: SparkSession, target: str, columns) -> DataFrame:
-    """The upserted lines without bookkeeping columns."""
-    return spark.read.parquet(target).select(*columns)
+    """The lines of every filing's highest version so far."""
+    return latest_version(spark.read.parquet(target)).select(*columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from ledgerspark.operators import normalize
 from ledgerspark.plans.ingest import IngestLayout
@@ -38,24 +39,34 @@ def test_upsert_equals_latest_version_across_restarts(spark, scratch):
     src = f"{scratch}/lines"
     for i, batch in enumerate(batches[:2]):
         lines_df(spark, batch).coalesce(1).write.mode("append").parquet(src)
-    q = upsert_stream(spark, src, f"{scratch}/target", f"{scratch}/ck", buckets=4, max_files_per_trigger=1)
+    q = upsert_stream(spark, src, f"{scratch}/target", f"{scratch}/ck", max_files_per_trigger=1)
     q.awaitTermination()
     for batch in batches[2:]:
         lines_df(spark, batch).coalesce(1).write.mode("append").parquet(src)
-    q = upsert_stream(spark, src, f"{scratch}/target", f"{scratch}/ck", buckets=4, max_files_per_trigger=1)
+    q = upsert_stream(spark, src, f"{scratch}/target", f"{scratch}/ck", max_files_per_trigger=1)
     q.awaitTermination()
     got = read_latest(spark, f"{scratch}/target", COLUMNS)
     assert not diff(rows_of_spark(got), rows_of_spark(_expected(spark, batches)))
 
 
-def test_retried_batch_is_idempotent(spark, scratch):
+def _files(target):
+    return {path: path.stat().st_mtime_ns for path in Path(target).rglob("*.parquet")}
+
+
+def test_retried_batch_is_idempotent_and_leaves_other_batches_alone(spark, scratch):
     batches = _batches()
     target = f"{scratch}/target"
-    for i, batch in enumerate(batches):
-        merge_batch(spark, lines_df(spark, batch), i, target, 4)
-    merge_batch(spark, lines_df(spark, batches[-1]), len(batches) - 1, target, 4)
-    got = read_latest(spark, target, COLUMNS)
-    assert not diff(rows_of_spark(got), rows_of_spark(_expected(spark, batches)))
+    for i, batch in enumerate(batches[:-1]):
+        merge_batch(lines_df(spark, batch), i, target)
+    before = _files(target)
+    last = len(batches) - 1
+    # An attempt that stopped half-way: it wrote only some of the batch's lines.
+    merge_batch(lines_df(spark, batches[-1][:1]), last, target)
+    for _ in range(2):
+        merge_batch(lines_df(spark, batches[-1]), last, target)
+        got = read_latest(spark, target, COLUMNS)
+        assert not diff(rows_of_spark(got), rows_of_spark(_expected(spark, batches)))
+    assert before.items() <= _files(target).items()
 
 
 def test_landing_stream_loads_each_path_once(spark, scratch):
