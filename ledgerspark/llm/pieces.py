@@ -14,6 +14,7 @@ from functools import cache
 from itertools import count
 from pathlib import Path
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import sentencepiece
@@ -40,33 +41,39 @@ class PieceLattice:
         special = [vocabulary.is_control(k) or vocabulary.is_unknown(k) or vocabulary.is_byte(k) for k in range(size)]
         self.texts = [vocabulary.id_to_piece(k) for k in range(size)]
         usable = [k for k in range(size) if not special[k] and SPACE not in self.texts[k][1:]]
-        self.pieces = {self.texts[k]: (_written([k]), max(vocabulary.get_score(k), -float(size))) for k in usable}
+        scores = {k: max(vocabulary.get_score(k), -float(size)) for k in usable}
+        self.finder = ahocorasick.Automaton()
+        for k in usable:
+            self.finder.add_word(self.texts[k], (len(self.texts[k]), scores[k], _written([k])))
+        self.finder.make_automaton()
+        self.characters = {self.texts[k] for k in usable if len(self.texts[k]) == 1}
         self.bytes = {int(self.texts[k][3:5], 16): k for k in range(size) if vocabulary.is_byte(k)}
         self.byte_values = {k: b for b, k in self.bytes.items()}
         self.unknown = vocabulary.unk_id()
-        self.lowest = min(s for _, s in self.pieces.values()) - UNKNOWN_PENALTY
-        self.longest = max(map(len, self.pieces))
+        self.lowest = min(scores.values()) - UNKNOWN_PENALTY
         self.words: dict[str, list[Segmentation]] = {}
         self.best = 0
 
-    def _edges(self, word: str, end: int) -> list[tuple[int, float, bytes]]:
-        """Pieces that end at a position: start, score and id; a character without a piece is written in bytes."""
-        pieces, found = self.pieces, []
-        for start in range(max(0, end - self.longest), end):
-            if (piece := pieces.get(word[start:end])) is not None:
-                found.append((start, piece[1], piece[0]))
-        if not found or found[-1][0] != end - 1:
-            raw = word[end - 1].encode("utf-8", "replace")
-            found.append((end - 1, self.lowest, _written([self.bytes.get(b, self.unknown) for b in raw])))
-        return found
+    def _edges(self, word: str) -> list[list[tuple[int, float, bytes]]]:
+        """For every position the pieces that end there: length, score and id.
+
+        A character without a piece of its own is written in bytes.
+        """
+        edges: list[list[tuple[int, float, bytes]]] = [[] for _ in range(len(word) + 1)]
+        for last, piece in self.finder.iter(word):
+            edges[last + 1].append(piece)
+        if not self.characters.issuperset(word):
+            for at, character in enumerate(word):
+                if character not in self.characters:
+                    raw = character.encode("utf-8", "replace")
+                    edges[at + 1].append((1, self.lowest, _written([self.bytes.get(b, self.unknown) for b in raw])))
+        return edges
 
     def segment(self, word: str, best: int) -> list[Segmentation]:
         """The ``best`` segmentations with the highest scores, in order."""
-        edges, ahead = [[]], [0.0]
-        for end in range(1, len(word) + 1):
-            own = self._edges(word, end)
-            edges.append(own)
-            ahead.append(max([ahead[start] + score for start, score, _ in own]))
+        edges, ahead = self._edges(word), [0.0]
+        for end in range(1, len(edges)):
+            ahead.append(max([ahead[end - length] + score for length, score, _ in edges[end]]))
         found: list[Segmentation] = []
         tick = 0
         queue: list[tuple] = [(-ahead[-1], tick, len(word), 0.0, None)]
@@ -81,29 +88,29 @@ class PieceLattice:
                 if len(found) == best:
                     break
                 continue
-            for start, score, own in edges[at]:
+            for length, score, own in edges[at]:
                 score += behind
-                tick += 1
-                heapq.heappush(queue, (-score - ahead[start], -tick, start, score, (own, chain)))
+                tick -= 1
+                heapq.heappush(queue, (-score - ahead[at - length], tick, at - length, score, (own, chain)))
         return found
 
     def encode(self, text: str, best: int) -> list[Segmentation]:
         """The ``best`` segmentations of a text. No piece has a space inside, so words combine freely."""
         if best != self.best or len(self.words) > REMEMBERED:
             self.words, self.best = {}, best
-        known, options = self.words, []
-        for word in text.replace(SPACE, " ").split(" "):
-            own = known.get(word)
-            if own is None:
-                own = known[word] = self.segment(SPACE + word, best)
-            options.append(own)
-        total = sum([o[0][0] for o in options])
+        known, words = self.words, text.replace(SPACE, " ").split(" ")
+        for word in words:
+            if word not in known:
+                known[word] = self.segment(SPACE + word, best)
+        options = [known[word] for word in words]
+        firsts = [own[0] for own in options]
+        total, ids = sum([score for score, _ in firsts]), [own for _, own in firsts]
         found = []
         for loss, changed in _least_losses(options, best):
-            ids = [o[0][1] for o in options]
+            other = ids.copy() if changed else ids
             for word, level in changed.items():
-                ids[word] = options[word][level][1]
-            found.append((total - loss, b"".join(ids)))
+                other[word] = options[word][level][1]
+            found.append((total - loss, b"".join(other)))
         return found
 
     def decode(self, ids: bytes) -> str:
@@ -124,8 +131,7 @@ def _least_losses(options: list[list[Segmentation]], best: int) -> list[tuple[fl
     Changes are sorted by their loss. A way is extended by the next word in this
     order, moves its last change on to it, or takes that word's next option.
     """
-    order = sorted((o[0][0] - o[1][0], k) for k, o in enumerate(options) if len(o) > 1)
-    order = heapq.nsmallest(best, order)
+    order = heapq.nsmallest(best, [(o[0][0] - o[1][0], k) for k, o in enumerate(options) if len(o) > 1])
     found, tick = [(0.0, {})], count()
     queue = [(order[0][0], next(tick), 0, {order[0][1]: 1})] if order else []
     while queue and len(found) < best:

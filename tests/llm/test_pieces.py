@@ -17,15 +17,25 @@ def model() -> str:
 
 def all_scores(lattice, text):
     text = "▁" + text.replace(" ", "▁")
+    edges = lattice._edges(text)
 
     def scores(end):
         if end == 0:
             return [0.0]
-        return [s + score for start, score, _ in lattice._edges(text, end) for s in scores(start)]
+        return [s + score for length, score, _ in edges[end] for s in scores(end - length)]
 
     return sorted(scores(len(text)), reverse=True)
 
 
+def test_lattice_has_every_piece_of_the_vocabulary(model):
+    lattice = pieces.PieceLattice(open(model, "rb").read())
+    usable = {t for t in lattice.texts if "▁" not in t[1:] and not (t[0] == "<" and t[-1] == ">" and len(t) > 2)}
+    for word in ["▁", "▁internationally", "▁été,###", "▁a\n\n日本", "▁<s>"]:
+        for end, found in enumerate(lattice._edges(word)):
+            expected = {end - start for start in range(end) if word[start:end] in usable}
+            assert sorted(length for length, _, _ in found) == sorted(expected | ({1} if end else set()))
+
+
 def test_best_segmentations_match_enumeration(model):
     lattice = pieces.PieceLattice(open(model, "rb").read())
     for text in ["", "a", "in the", "one two on", "x\ny é", "日 本", "  ab "]:
