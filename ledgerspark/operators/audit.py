@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import DECIMAL, ancestors, digit_count
+from .numbering import number_rows
 
 
 def _amount() -> Column:
@@ -133,20 +134,24 @@ def cashflow_identity_audit(cashflow: DataFrame, tolerance: float = 1, fx_pct: f
 
 
 def reconcile_cash(cashflow: DataFrame, balance: DataFrame, tolerance: float = 1000) -> DataFrame:
-    """Closing cash ``6.05.02`` vs balance-sheet cash ``1.01.01`` and investments ``1.01.02``."""
+    """Closing cash ``6.05.02`` vs balance-sheet cash ``1.01.01`` and investments ``1.01.02``.
+
+    A balance-sheet line without an amount counts as 0; both sums are NULL only
+    where the company-date has neither code.
+    """
     pair = ["CNPJ_CIA", "DT_REFER"]
     closing = (
         cashflow.filter(F.col("CD_CONTA") == "6.05.02")
         .groupBy(*pair)
         .agg(F.sum(_amount()).cast(DECIMAL).alias("saldo_final_dfc"), F.bool_or("FLAG_RECONSTRUCAO").alias("_rebuilt"))
     )
-    code = F.col("CD_CONTA")
+    code, amount = F.col("CD_CONTA"), F.coalesce(_amount(), F.lit(0))
     cash = (
         balance.filter(code.isin("1.01.01", "1.01.02"))
         .groupBy(*pair)
         .agg(
-            F.sum(F.when(code == "1.01.01", _amount()).otherwise(F.lit(0))).cast(DECIMAL).alias("caixa_bp"),
-            F.sum(F.when(code == "1.01.02", _amount()).otherwise(F.lit(0))).cast(DECIMAL).alias("aplicacoes_bp"),
+            F.sum(F.when(code == "1.01.01", amount).otherwise(F.lit(0))).cast(DECIMAL).alias("caixa_bp"),
+            F.sum(F.when(code == "1.01.02", amount).otherwise(F.lit(0))).cast(DECIMAL).alias("aplicacoes_bp"),
         )
     )
     s, c1, c2 = F.col("saldo_final_dfc"), F.col("caixa_bp"), F.col("aplicacoes_bp")
@@ -267,17 +272,14 @@ def verdict_summary(audits: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def ranked(df: DataFrame, order: list[Column], k: int | None, columns: list[str], rank_type: str = "int") -> DataFrame:
-    """Top-k (or all) rows in a total order, numbered from 1 as ``posicao``.
+def ranked(df: DataFrame, order: list[Column], k: int, columns: list[str]) -> DataFrame:
+    """Top-k rows in a total order, numbered from 1 as ``posicao``.
 
-    With ``k`` the plan is a bounded top-k (``TakeOrderedAndProject``) and the
-    numbering window runs over at most k rows.  Without ``k`` the window runs
-    over audit rows, which are already one per company-date.
+    The plan is a bounded top-k (``TakeOrderedAndProject``), so the numbering
+    window runs over at most k rows.
     """
-    if k is not None:
-        df = df.orderBy(*order).limit(k)
     pos = F.row_number().over(Window.orderBy(*order))
-    return df.select(pos.cast(rank_type).alias("posicao"), *columns).orderBy("posicao")
+    return df.orderBy(*order).limit(k).select(pos.cast("int").alias("posicao"), *columns).orderBy("posicao")
 
 
 def diverging_cash_flows(cashflow_audit: DataFrame) -> DataFrame:
@@ -285,7 +287,8 @@ def diverging_cash_flows(cashflow_audit: DataFrame) -> DataFrame:
     order = [F.col("gap").desc(), F.asc_nulls_last("CNPJ_CIA"), F.asc_nulls_last("DT_REFER"),
              F.asc_nulls_last("DENOM_CIA")]
     cols = ["CNPJ_CIA", "DENOM_CIA", "DT_REFER", "fluxos", "variacao", "gap"]
-    return ranked(cashflow_audit.filter(F.col("status") == "DIVERGE"), order, None, cols, "bigint")
+    diverging = cashflow_audit.filter(F.col("status") == "DIVERGE").select(*cols)
+    return number_rows(diverging, order, "posicao").select("posicao", *cols).orderBy("posicao")
 
 
 def worst_unbalanced_filings(root_audit: DataFrame, k: int = 20) -> DataFrame:

@@ -5,7 +5,8 @@ One batch job per feed:
 1. landing files of the feed, minus paths the ledgers record as SUCCESS;
    of pending archives with the same name and bytes only the earliest loads;
 2. the files are unpacked on the executors once and the parsed rows are
-   written to a staging table of the run (lineage cut, nothing re-parsed);
+   written to a staging table (lineage cut, nothing re-parsed), which goes
+   when the session ends;
 3. each target raw table gets the good records (short ones padded), with load
    time and origin path, written with dynamic partition overwrite on the
    origin path -- a re-run or a retry after a crash replaces that archive's
@@ -15,7 +16,8 @@ One batch job per feed:
    whose rows are all committed.
 
 The drift baseline is the union of headers of every earlier file of the
-feed, loaded or not, in (year, path) order.
+feed, loaded or not, in (year, path) order.  Headers are kept in a table of
+their own, so a run opens only files whose headers it does not know yet.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from pyspark.sql import functions as F
 
 from .. import presets
 from ..operators import landing as L
+from ..operators.numbering import number_rows
 from ..sources import archives
 from ..sources.tables import materialise, table_exists
 
@@ -36,6 +39,10 @@ SUMMARY_SCHEMA = (
     "arquivo_origem string, tabela_destino string, linhas_carregadas bigint, linhas_rejeitadas bigint, "
     "colunas_novas array<string>"
 )
+HEADER_SCHEMA = (
+    "arquivo_origem string, file_name string, membro string, dataset string, ano int, tabela_destino string, "
+    "cabecalho array<string>"
+)
 LEDGER_SCHEMA = (
     "log_id bigint, data_execucao timestamp, nivel_log string, ano_referencia int, arquivo_origem string, "
     "tabela_destino string, mensagem string, schema_drift_detectado boolean"
@@ -44,7 +51,7 @@ LEDGER_SCHEMA = (
 
 @dataclass(frozen=True)
 class IngestLayout:
-    """Where one landing area's raw tables, rejects, ledger and staging live."""
+    """Where one landing area's raw tables, rejects, ledger and known headers live."""
 
     root: str
 
@@ -63,8 +70,9 @@ class IngestLayout:
     def loads(self) -> str:
         return f"{self.root}/loads"
 
-    def staging(self, run_id: str) -> str:
-        return f"{self.root}/_staging/{run_id}"
+    @property
+    def headers(self) -> str:
+        return f"{self.root}/headers"
 
 
 def new_run_id() -> str:
@@ -96,8 +104,19 @@ def _pending(files: DataFrame, prior: DataFrame | None, own: DataFrame | None, d
     return pending.join(winners, "archive_id", "left_semi")
 
 
-def _drift(spark, files: DataFrame, order) -> DataFrame:
-    headers = L.member_headers(archives.parse_landing(files, headers_only=True))
+def _known_headers(spark: SparkSession, files: DataFrame, layout: IngestLayout) -> DataFrame:
+    """Member headers of the files; those of files not seen before are read and added to the layout's table."""
+    unseen = files
+    if table_exists(spark, layout.headers):
+        seen = spark.read.schema(HEADER_SCHEMA).parquet(layout.headers).select("arquivo_origem").distinct()
+        unseen = files.join(seen, "arquivo_origem", "left_anti")
+    L.member_headers(archives.parse_landing(unseen, headers_only=True)).write.mode("append").parquet(layout.headers)
+    known = spark.read.schema(HEADER_SCHEMA).parquet(layout.headers)
+    return known.join(files.select("arquivo_origem"), "arquivo_origem", "left_semi")
+
+
+def _drift(spark: SparkSession, files: DataFrame, order: str, layout: IngestLayout) -> DataFrame:
+    headers = _known_headers(spark, files, layout)
     if order == "published":
         headers = headers.join(files.select("arquivo_origem", "published_at"), "arquivo_origem")
         return L.schema_drift(headers, order=("published_at", "arquivo_origem", "membro"))
@@ -155,7 +174,7 @@ def ingest_feed(
     _, archived = presets.FEEDS[feed]
     files = L.landing_files(landing).filter(F.col("dataset") == feed)
     pending = _pending(files, prior_ledger, read_ledger(spark, layout), dedupe_bytes=archived)
-    drift = _drift(spark, files, "year" if archived else "published")
+    drift = _drift(spark, files, "year" if archived else "published", layout)
     return ingest_files(spark, pending, layout, drift, run_id)
 
 
@@ -174,9 +193,7 @@ def ingest_files(
     run_id = run_id or new_run_id()
     loaded_at = dt.datetime.now().strftime("%Y-%m-%d %H:%M:%S.%f")
 
-    staging = layout.staging(run_id)
-    archives.parse_landing(pending).write.mode("overwrite").parquet(staging)
-    parsed = spark.read.parquet(staging)
+    parsed = materialise(archives.parse_landing(pending), "staging")
     if parsed.isEmpty():
         return spark.createDataFrame([], SUMMARY_SCHEMA)
 
@@ -227,10 +244,8 @@ def ingest_files(
     events = ledger_events(pending, parsed, summary, loaded_at)
     existing = read_ledger(spark, layout)
     start = (existing.agg(F.max("log_id")).first()[0] or 0) if existing is not None else 0
-    numbered = events.withColumn(
-        "log_id",
-        (F.row_number().over(Window.orderBy("_file_order", "_seq", "tabela_destino")) + F.lit(start)).cast("bigint"),
-    )
+    order = [F.col("_file_order"), F.col("_seq"), F.col("tabela_destino")]
+    numbered = number_rows(events, order, "log_id").withColumn("log_id", F.col("log_id") + F.lit(start))
     numbered.select(*[c.split()[0] for c in LEDGER_SCHEMA.split(", ")]).write.mode("append").parquet(layout.ledger)
     # Read the committed summary back for the paths of this run only; the
     # staged rows, unlike the pending list, no longer depend on the ledger.
@@ -245,8 +260,7 @@ def ingest_files(
 def ledger_events(pending: DataFrame, parsed: DataFrame, summary: DataFrame, loaded_at: str) -> DataFrame:
     """Ledger rows of one run: start, per-table loads, drift, warnings, errors, success.
 
-    One row per file or per (file, target), so the numbering window above
-    runs over metadata only.
+    One row per file or per (file, target).
     """
     ts = F.to_timestamp(F.lit(loaded_at))
     files = pending.select(

@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import audit, hierarchy, identities, normalize, universe
+from ledgerspark.operators.numbering import number_rows
 from ledgerspark.plans import consolidate, curate
 from ledgerspark.specs import (
     BALANCE_SHEET,
@@ -268,6 +269,24 @@ def test_cash_reconciliation_verdicts(spark):
                    "f": "VERIFICAR", "g": "SEM_BP"}
 
 
+def test_cash_without_an_amount_counts_as_zero(spark):
+    dfc = spark.createDataFrame([("a", "d", "6.05.02", Decimal(5000), False), ("b", "d", "6.05.02", Decimal(5000), False)],
+                                "CNPJ_CIA string, DT_REFER string, CD_CONTA string, VL_CONTA_TRATADO decimal(28,10), FLAG_RECONSTRUCAO boolean")
+    bp = spark.createDataFrame([("a", "d", "1.01.01", None), ("b", "d", "1.01.01", None), ("b", "d", "1.01.02", Decimal(7000))],
+                               "CNPJ_CIA string, DT_REFER string, CD_CONTA string, VL_CONTA_TRATADO decimal(28,10)")
+    got = {r["CNPJ_CIA"]: (r["caixa_bp"], r["aplicacoes_bp"], r["status"]) for r in audit.reconcile_cash(dfc, bp).collect()}
+    assert got == {"a": (0, 0, "CPC31"), "b": (0, 7000, "CPC03")}
+
+
+def test_row_numbers_follow_the_order_over_many_partitions(spark):
+    values = [(k * 7919) % 1000 for k in range(1000)] + [None, None]
+    df = spark.createDataFrame([(v, k) for k, v in enumerate(values)], "v int, k int").repartition(13)
+    got = number_rows(df, [F.asc_nulls_last("v"), F.col("k")], "n").orderBy("n").collect()
+    assert [r["n"] for r in got] == list(range(1, 1003))
+    assert [r["v"] for r in got] == [*range(1000), None, None]
+    assert number_rows(df.limit(0), [F.col("v")], "n").count() == 0
+
+
 def test_coverage_parity_always_three_rows(spark):
     empty = _curated(spark, [])
     got = sorted(tuple(r) for r in audit.coverage_parity(empty, empty).collect())

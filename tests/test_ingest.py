@@ -137,6 +137,21 @@ def test_ingest_loads_once_and_reruns_add_nothing(spark, landing, scratch):
     assert spark.read.parquet(layout.raw("itr_cia_aberta_bpa_con")).count() == 2
 
 
+def test_later_runs_know_old_headers_without_opening_old_files(spark, landing, scratch):
+    layout = IngestLayout(f"{scratch}/bronze")
+    empty_ledger = spark.createDataFrame([], LEDGER_SCHEMA)
+    ingest_feed(spark, landing, empty_ledger, "ITR", layout).collect()
+    # Made up for the test: the delivered bytes are gone, so opening an old file would lose its columns.
+    emptied = landing.withColumn("content", F.lit(b"gone"))
+    new = _zip({"itr_cia_aberta_2024.csv": "A;B;C;D;E\r\n1;2;3;4;5\r\n"})
+    added = spark.createDataFrame([(9, "lote_3", "itr_cia_aberta_2024.zip", dt.datetime(2024, 3, 1), new)], LANDING_SCHEMA)
+    again = ingest_feed(spark, emptied.union(added), empty_ledger, "ITR", layout)
+    rows = {r["arquivo_origem"]: tuple(r)[1:] for r in again.collect() if r["arquivo_origem"].startswith("lote_3")}
+    assert rows == {"lote_3/itr_cia_aberta_2024.zip": ("itr_cia_aberta", 1, 0, ["e"])}
+    ids = [r["log_id"] for r in spark.read.parquet(layout.ledger).collect()]
+    assert sorted(ids) == list(range(1, len(ids) + 1))
+
+
 # A made-up annual-statement archive: one prefixed member, one without the prefix.
 DFP_2019 = _zip({
     "dfp_cia_aberta_DRE_con_2019.csv": "CNPJ;VALOR\r\n1;2\r\n3;4\r\n",
