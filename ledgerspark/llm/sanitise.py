@@ -131,7 +131,7 @@ def disclosing_terms(docs: DataFrame, contexts: DataFrame, text: str, disclosure
 
     ``contexts`` has a row for each ``entity``, ``term``, document ``key`` and
     ``context``. A pair needs enough different contexts, so copies of one
-    passage prove nothing. Values and terms are counted in all documents; terms
+    passage prove nothing. ``docs`` has every different text once; values and terms are counted in these; terms
     that stand beside too many other values are ruled out before, as the
     documents in which they do so are a lower bound of those that have them.
     """
@@ -172,7 +172,8 @@ def find_personal_data(
     context = F.xxhash64("value.before", "value.after").alias("context")
     near = value.select("id", "key", entity, context, F.explode(_nearby_terms(F.col("value"))).alias("near"))
     contexts = materialise(near.select("id", "key", "entity", "context", "near.*"), "contexts")
-    telling = disclosing_terms(docs, contexts, text, disclosure, least_contexts)
+    texts = docs.groupBy(key).agg(F.first(F.coalesce(F.col(text), F.lit(""))).alias(text))
+    telling = disclosing_terms(texts, contexts, text, disclosure, least_contexts)
     terms = (
         contexts.join(telling, ["entity", "term"])
         .groupBy(F.col("id").alias("term_id"), F.col("key").alias("term_key"))

@@ -73,6 +73,16 @@ def test_terms_that_give_a_value_away(spark):
     assert masked[0] == "a entry qqqqq by <TERM> at <EMAIL> often seen" and masked[39] == rows[39][1]
 
 
+def test_copies_of_a_text_change_no_term(spark):
+    """One text of five repeated a hundred times leaves the name beside the address as telling as before."""
+    rows = [f"{'abcdefgh'[k]} entry {'qrstuvwx'[k] * 5} by zorblatt at z@made.example often seen" for k in range(5)]
+    rows += [f"other entry number{k} often seen by nobody at all" for k in range(200)] + rows[:1] * 100
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in mask_personal_data(docs).collect()}
+    assert masked[1] == "b entry rrrrr by <TERM> at <EMAIL> often seen"
+    assert masked[0] == masked[len(rows) - 1] == "a entry qqqqq by <TERM> at <EMAIL> often seen"
+
+
 def test_repeated_rows_and_no_documents(odd_docs, no_docs):
     assert mask_personal_data(odd_docs).count() == odd_docs.count()
     assert find_personal_data(no_docs).count() == 0 and mask_personal_data(no_docs).count() == 0
