@@ -67,7 +67,7 @@ def test_masked_texts(docs):
 def test_terms_that_give_a_value_away(spark):
     """A nickname that stands only beside one address discloses it; a word used everywhere does not."""
     rows = [(k, f"{'abcdefgh'[k]} entry {'qrstuvwx'[k] * 5} by zorblatt at z@made.example often seen") for k in range(5)]
-    rows += [(k, f"other entry number{k} often seen by nobody") for k in range(5, 40)]
+    rows += [(k, f"other entry number{k} often seen by nobody at all") for k in range(5, 40)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     masked = [r.text for r in mask_personal_data(docs).orderBy("doc_id").collect()]
     assert masked[0] == "a entry qqqqq by <TERM> at <EMAIL> often seen" and masked[39] == rows[39][1]
@@ -83,6 +83,19 @@ def test_copies_of_a_text_change_no_term(spark):
     assert masked[0] == masked[len(rows) - 1] == "a entry qqqqq by <TERM> at <EMAIL> often seen"
 
 
+def test_short_name_far_from_a_rare_value(spark):
+    """Two made-up letters that begin with a name and end with an address; the text between them is long."""
+    words = [f"word{k}" for k in range(50)]
+    rows = [" ".join(words[k % 7 :: 1 + k % 5]) + f" own{k}" for k in range(200)]
+    rows[0], rows[1] = f"Kim {rows[0]} k@made.example", f"For Kim, {rows[1]} k@made.example"
+    rows[2] += " x@made.example once"
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in mask_personal_data(docs).collect()}
+    assert masked[0] == rows[0].replace("Kim", "<TERM>").replace("k@made.example", "<EMAIL>")
+    assert masked[1] == rows[1].replace("Kim", "<TERM>").replace("k@made.example", "<EMAIL>")
+    assert masked[2] == rows[2].replace("x@made.example", "<EMAIL>") and masked[3] == rows[3]
+
+
 def test_repeated_rows_and_no_documents(odd_docs, no_docs):
     assert mask_personal_data(odd_docs).count() == odd_docs.count()
     assert find_personal_data(no_docs).count() == 0 and mask_personal_data(no_docs).count() == 0
