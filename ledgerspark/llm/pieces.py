@@ -1,6 +1,7 @@
 """Encoding with a SentencePiece vocabulary: best and next best segmentations, and decoding.
 
-A forward Viterbi pass scores every position of a word's piece lattice. These
+Texts are cut before spaces that no piece can cross. A forward Viterbi pass scores
+every position of a word's piece lattice. These
 scores are exact estimates of what is left for an A-star search that runs
 backwards from the end, so complete segmentations leave its queue in order of
 their score.
@@ -9,6 +10,7 @@ their score.
 from __future__ import annotations
 
 import heapq
+import re
 from collections.abc import Iterator
 from functools import cache
 from itertools import count
@@ -40,8 +42,10 @@ class PieceLattice:
         size = vocabulary.get_piece_size()
         special = [vocabulary.is_control(k) or vocabulary.is_unknown(k) or vocabulary.is_byte(k) for k in range(size)]
         self.texts = [vocabulary.id_to_piece(k) for k in range(size)]
-        usable = [k for k in range(size) if not special[k] and SPACE not in self.texts[k][1:]]
+        usable = [k for k in range(size) if not special[k]]
         scores = {k: max(vocabulary.get_score(k), -float(size)) for k in usable}
+        crossed = {t[at - 1] for t in (self.texts[k] for k in usable) for at in range(1, len(t)) if t[at] == SPACE}
+        self.cuts = re.compile(SPACE + (f"(?<![{re.escape(''.join(sorted(crossed)))}]{SPACE})" if crossed else ""))
         self.finder = ahocorasick.Automaton()
         for k in usable:
             self.finder.add_word(self.texts[k], (len(self.texts[k]), scores[k], _written([k])))
@@ -95,10 +99,10 @@ class PieceLattice:
         return found
 
     def encode(self, text: str, best: int) -> list[Segmentation]:
-        """The ``best`` segmentations of a text. No piece has a space inside, so words combine freely."""
+        """The ``best`` segmentations of a text. No piece crosses a cut, so the parts combine freely; spaces in a row stay with the word after them."""
         if best != self.best or len(self.words) > REMEMBERED:
             self.words, self.best = {}, best
-        known, words = self.words, text.replace(SPACE, " ").split(" ")
+        known, words = self.words, self.cuts.split(SPACE + text.replace(" ", SPACE))[1:]
         for word in words:
             if word not in known:
                 known[word] = self.segment(SPACE + word, best)

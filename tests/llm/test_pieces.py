@@ -29,8 +29,8 @@ def all_scores(lattice, text):
 
 def test_lattice_has_every_piece_of_the_vocabulary(model):
     lattice = pieces.PieceLattice(open(model, "rb").read())
-    usable = {t for t in lattice.texts if "▁" not in t[1:] and not (t[0] == "<" and t[-1] == ">" and len(t) > 2)}
-    for word in ["▁", "▁internationally", "▁été,###", "▁a\n\n日本", "▁<s>"]:
+    usable = {t for t in lattice.texts if not (t[0] == "<" and t[-1] == ">" and len(t) > 2)}
+    for word in ["▁", "▁internationally", "▁été,###", "▁a\n\n日本", "▁<s>", "▁▁▁▁▁x"]:
         for end, found in enumerate(lattice._edges(word)):
             expected = {end - start for start in range(end) if word[start:end] in usable}
             assert sorted(length for length, _, _ in found) == sorted(expected | ({1} if end else set()))
@@ -38,13 +38,19 @@ def test_lattice_has_every_piece_of_the_vocabulary(model):
 
 def test_best_segmentations_match_enumeration(model):
     lattice = pieces.PieceLattice(open(model, "rb").read())
-    for text in ["", "a", "in the", "one two on", "x\ny é", "日 本", "  ab "]:
+    for text in ["", "a", "in the", "one two on", "x\ny é", "日 本", "  ab ", "a   b", "a\n    b"]:
         found = lattice.encode(text, 8)
         assert np.allclose([s for s, _ in found], all_scores(lattice, text)[:8])
         assert len({ids for _, ids in found}) == len(found)
         assert all(lattice.decode(ids) == text for _, ids in found)
 
 
+def test_spaces_in_a_row_share_pieces(model):
+    lattice = pieces.PieceLattice(open(model, "rb").read())
+    ids = np.frombuffer(lattice.encode("if x:" + " " * 12 + "return", 1)[0][1], "<i4")
+    assert any(set(lattice.texts[k]) == {"▁"} and len(lattice.texts[k]) > 1 for k in ids)
+
+
 def test_round_trip(odd_docs, no_docs, model):
     decoded = pieces.decode_documents(pieces.encode_documents(odd_docs, model), model)
     expected = sorted((str(r.doc_id), r.text or "") for r in odd_docs.collect())
