@@ -13,10 +13,10 @@ from ledgerspark.sources.tables import materialise
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any letter, whose language cannot be determined."""
+    """Drop documents without any letter, whose language cannot be determined; all others stay, also if no language could be learned."""
     profiles = language.learn_profiles(docs.where(~jobs.held_out()))
     found = language.identify_language(docs, profiles, keep=tuple(docs.columns))
-    return found.where(found.lang_pred != language.UNDETERMINED).select(docs.columns)
+    return found.where((found.lang_pred != language.UNDETERMINED) | found.text.rlike(r"\p{L}")).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

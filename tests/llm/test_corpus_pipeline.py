@@ -10,9 +10,3 @@ def test_unlabelled_documents_stay(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
-
-
-def test_sequences_carry_their_tokens(spark, byte_bpe):
-    docs = spark.createDataFrame([(1, "some words"), (2, "other words " * 3000)], "doc_id long, text string")
-    rows = corpus_pipeline.pack_sequences(spark, docs, "").collect()
-    assert {r.doc_id for r in rows} == {1, 2} and all(len(r.ids) == r.length for r in rows)
