@@ -35,8 +35,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place every document's tokens in training sequences."""
-    return packing.pack_documents(docs, jobs.tokenizer_file("byte_bpe_50k.json"), jobs.SEQUENCE_TOKENS)
+    """Place every document's tokens in training sequences; the result carries the tokens."""
+    return packing.pack_documents(docs, jobs.tokenizer_file("byte_bpe_50k.json"), jobs.SEQUENCE_TOKENS, with_ids=True)
 
 
 STAGES = [
