@@ -16,6 +16,8 @@ from ledgerspark.sources.tables import materialise
 
 #: Words that a repeated run must have to be deleted.
 LEAST_WORDS = 50
+#: A run of characters other than white space of any script.
+WORD = r"(?U)\S++"
 
 
 PLACE = ["id", "key", "at"]
@@ -23,10 +25,10 @@ PLACE = ["id", "key", "at"]
 
 def _lines(docs: DataFrame, text: str, id_column: str) -> DataFrame:
     """Non-blank lines: number ``at`` among them, number ``line`` in the text, content hash and words."""
-    lines = F.transform(F.split(F.col(text), "\n"), lambda x, k: F.struct(k.alias("line"), F.btrim(x, F.lit(" \t\r")).alias("value")))
-    rows = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("key"), F.posexplode(F.filter(lines, lambda x: x["value"] != "")).alias("at", "x"))
-    words = F.char_length("x.value") - F.char_length(F.replace("x.value", F.lit(" "), F.lit(""))) + 1
-    return rows.select(*PLACE, "x.line", F.unhex(F.md5("x.value")).alias("content"), words.alias("words"))
+    words = lambda x: F.regexp_count(x, F.lit(WORD)).alias("words")
+    lines = F.transform(F.split(F.col(text), "\n"), lambda x, k: F.struct(k.alias("line"), F.btrim(x, F.lit(" \t\r")).alias("value"), words(x)))
+    rows = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("key"), F.posexplode(F.filter(lines, lambda x: x["words"] > 0)).alias("at", "x"))
+    return rows.select(*PLACE, "x.line", F.unhex(F.md5("x.value")).alias("content"), "x.words")
 
 
 def _named(rows: DataFrame, by: list[str], *columns: str) -> DataFrame:

@@ -31,6 +31,14 @@ def test_runs_match_brute_force(spark):
         assert {r.doc_id: r.text for r in found.collect()} == brute_force(docs, least)
 
 
+def test_words_are_what_white_space_separates(spark):
+    """Padding adds no words; tabs and no-break spaces separate them."""
+    padded, tabs, fixed = "name" + " " * 60 + "amount", "\t".join("abcdefghij" * 6), "\u00a0".join("klmnopqrst" * 6)
+    docs = spark.createDataFrame([(k, f"{padded}\nown {k}\n{tabs}\nmore {k}\n{fixed}") for k in range(2)], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
+    assert found == {0: f"{padded}\nown 0\n{tabs}\nmore 0\n{fixed}", 1: f"{padded}\nown 1\nmore 1"}
+
+
 def test_odd_documents(odd_docs, no_docs):
     found = drop_repeated_lines(odd_docs)
     assert found.count() == odd_docs.count() and found.columns == [*odd_docs.columns, "removed_lines"]
