@@ -24,8 +24,13 @@ from ledgerspark.llm.layouts import MAIN, PARTS, labelled_page
 FIT_PAGES = 700
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is never text of the page.
-HIDDEN = frozenset("head script style noscript template svg iframe object select textarea button canvas audio video math".split())
-INLINE = frozenset("a abbr b bdi bdo big cite code data dfn em font i kbd label mark q s samp small span strike strong sub sup time tt u var ins del".split())
+HIDDEN = frozenset("head script style noscript template svg iframe object select textarea button canvas audio video annotation annotation-xml".split())
+#: Elements of formulas: their text belongs to the element around the formula.
+FORMULA = frozenset(
+    "math semantics mi mn mo ms mtext mspace mrow mfrac msqrt mroot mstyle merror mpadded mphantom menclose mfenced maction "
+    "msub msup msubsup munder mover munderover mmultiscripts mprescripts none mtable mtr mlabeledtr mtd maligngroup malignmark mglyph".split()
+)
+INLINE = frozenset("a abbr b bdi bdo big cite code data dfn em font i kbd label mark q s samp small span strike strong sub sup time tt u var ins del annotation annotation-xml".split())
 #: Open elements that a start tag ends, and the elements that shelter them.
 ENDED_BY = {
     **dict.fromkeys("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul figure".split(), ("p",)),
@@ -50,6 +55,8 @@ class Page(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in FORMULA:
+            return
         if tag in VOID:
             if tag == "hr":
                 self.block += 1
@@ -68,16 +75,16 @@ class Page(HTMLParser):
         self.parents.append(self.open[-2])
         self.tags.append(tag)
         self.names.append(frozenset(_NAME_KIND[n] for n in _NAME.findall(named) if n in _NAME_KIND) if named else frozenset())
+        self.block += tag not in INLINE and not self.hidden
         self.hidden += tag in HIDDEN
-        self.block += tag not in INLINE
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def _end(self, depth: int) -> None:
-        for node in self.open[depth:]:
+        for node in reversed(self.open[depth:]):
             self.hidden -= self.tags[node] in HIDDEN
-            self.block += self.tags[node] not in INLINE
+            self.block += self.tags[node] not in INLINE and not self.hidden
         del self.open[depth:]
 
     def handle_endtag(self, tag: str) -> None:

@@ -19,6 +19,13 @@ def test_article_only():
     assert text == f"Title & more\n{prose} next line\nSecond bold part. {prose}"
 
 
+def test_formulas_stay_in_their_sentence():
+    formula = """<math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi><msup><mi>c</mi><mn>2</mn></msup></mrow>
+<annotation encoding="application/x-tex">E = mc^2</annotation><annotation-xml><apply><eq/><ci>E</ci></apply></annotation-xml></semantics></math>"""
+    text = main_texts([PAGE.replace("Second <b>", f"With {formula} second <b>")], learn_main_text())[0]
+    assert "\nWith E=mc2 second bold part." in text and "mc^2" not in text
+
+
 def test_unseen_layouts():
     trees, clean, whole = learn_main_text(), 0, 0
     for seed in range(10_000, 10_200):
