@@ -89,7 +89,7 @@ def document_grades(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """The best segmentation of every document into vocabulary pieces, with the scores of the next best ones."""
+    """The best and next best segmentations of every document into vocabulary pieces, with their scores."""
     return pieces.encode_documents(_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
 
 

@@ -160,9 +160,10 @@ def _lattice(model: bytes) -> PieceLattice:
 
 
 def encode_documents(docs: DataFrame, model_file: str, best: int = 2, text: str = "text", id_column: str = "doc_id") -> DataFrame:
-    """The best segmentation of every text, and the scores of the ``best`` first ones.
+    """The ``best`` segmentations of every text with the highest scores.
 
-    Returns ``id_column``, ``ids`` and ``scores`` (descending). Line breaks and
+    Returns ``id_column``, the first one's ``ids``, the ``scores`` of all
+    (descending) and ``next_ids``, the ids of those after the first. Line breaks and
     other characters without a piece are written in bytes. NULL counts as the
     empty text, which is the space symbol alone.
     """
@@ -177,10 +178,11 @@ def encode_documents(docs: DataFrame, model_file: str, best: int = 2, text: str
                 found = [lattice.encode(t, best) for t in part.column(1).to_pylist()]
                 ids = pa.array([np.frombuffer(f[0][1], "<i4") for f in found], pa.list_(pa.int32()))
                 scores = pa.array([[s for s, _ in f] for f in found], pa.list_(pa.float64()))
-                yield pa.record_batch([part.column(0), ids, scores], [id_column, "ids", "scores"])
+                others = pa.array([[np.frombuffer(own, "<i4") for _, own in f[1:]] for f in found], pa.list_(pa.list_(pa.int32())))
+                yield pa.record_batch([part.column(0), ids, scores, others], [id_column, "ids", "scores", "next_ids"])
 
     kind = rows.schema[id_column].dataType.simpleString()
-    return rows.mapInArrow(encoded, f"`{id_column}` {kind}, ids array<int>, scores array<double>")
+    return rows.mapInArrow(encoded, f"`{id_column}` {kind}, ids array<int>, scores array<double>, next_ids array<array<int>>")
 
 
 def decode_documents(encoded: DataFrame, model_file: str, ids: str = "ids", name: str = "text") -> DataFrame:

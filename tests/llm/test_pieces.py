@@ -56,3 +56,12 @@ def test_round_trip(odd_docs, no_docs, model):
     expected = sorted((str(r.doc_id), r.text or "") for r in odd_docs.collect())
     assert sorted((str(r.doc_id), r.text) for r in decoded.collect()) == expected
     assert pieces.encode_documents(no_docs, model).count() == 0
+
+
+def test_next_best_segmentations_are_returned(spark, model):
+    docs = spark.createDataFrame([(1, "one  two"), (2, None)], "doc_id long, text string")
+    lattice = pieces.PieceLattice(open(model, "rb").read())
+    for row in pieces.encode_documents(docs, model, best=3).collect():
+        found = lattice.encode({1: "one  two", 2: ""}[row.doc_id], 3)
+        assert [row.ids, *row.next_ids] == [np.frombuffer(ids, "<i4").tolist() for _, ids in found]
+        assert row.scores == [score for score, _ in found]
