@@ -62,6 +62,15 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/ledgerspark-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def delete_at_exit(spark: SparkSession, path: str) -> str:
+    """The path of a folder that this run makes; it goes when the session's JVM exits."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(hpath)
+    fs.deleteOnExit(hpath)
+    return path
+
+
 def materialise(df: DataFrame, name: str) -> DataFrame:
     """Write the frame once to the shared folder and scan it from there.
 
