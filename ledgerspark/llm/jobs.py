@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import exact, language, main_text, packing, pieces, quality, repeated_lines, sanitise, simhash
+from ledgerspark.llm import exact, language, main_text, packing, phrases, pieces, quality, repeated_lines, sanitise, shingle_join, simhash
 
 #: A document is selected when it gets the highest grade with at least this probability.
 LEAST_TAIL = 0.2
@@ -96,3 +96,13 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without later copies of repeated runs of lines."""
     return repeated_lines.drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return phrases.collocations(_table(spark, folder, "documents"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its number of shingles and the smallest id of the group of documents that share nearly all of them."""
+    return shingle_join.similar_groups(_table(spark, folder, "documents"))

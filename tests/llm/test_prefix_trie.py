@@ -39,15 +39,17 @@ def conversations() -> dict[int, list[tuple[str, str]]]:
     rng = random.Random(3)
     texts = ["", " \t", "hello there", "how  are\tyou", "é x", "w " * 30000, "a:b", "b"]
     out = {k: [(rng.choice(["user", ""]), rng.choice(texts)) for _ in range(rng.randint(1, 5))] for k in range(60)}
-    return out | {k: [("user", "same"), ("bot", "reply")] for k in range(100, 160)} | {200: [("user", "again")] * 12}
+    return out | {k: [("user", "same"), ("bot", "reply")] for k in range(100, 160)} | {200: [("user", "again")] * 300}
 
 
 def as_rows(convs: dict[int, list[tuple[str, str]]]) -> list[tuple]:
     return [(c, t or None, r or None, x or None, "clashing", "name") for c, said in convs.items() for t, (r, x) in enumerate(said)]
 
 
-def test_nodes_match_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("group", [1, 5, 256])
+def test_nodes_match_brute_force(spark, monkeypatch, group):
     monkeypatch.setattr(prefix_trie, "IDS_PER_ROW", 7)
+    monkeypatch.setattr(prefix_trie, "GROUP_PATHS", group)
     convs = conversations()
     rows = [*as_rows(convs), (None, 1, "user", "no conversation", "", "")]
     random.Random(1).shuffle(rows)
