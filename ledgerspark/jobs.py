@@ -46,16 +46,10 @@ def load(spark: SparkSession, base: str, name: str) -> DataFrame:
 class Silver:
     """The curation plans over one folder, built lazily and shared by the jobs.
 
-    The consolidated lines feed every curated statement, and each statement
-    reads them in several branches (levels, rebuild, identity).  Those
-    branches prune different columns, so exchange reuse cannot share them;
-    the consolidated table is therefore materialised once with a reliable
-    one Parquet table in the shared folder before curation,
-    as the layered run writes it once for its three readers.  With
-    ``materialize=True`` the curated tables are written too, for the
-    scorecard, which reads each of them in many gates.  Audits that read each
-    curated table once stay lazy: their filters and pruned columns then reach
-    the final joins, which costs less than writing all 29 columns back.
+    Nothing is written before an answer: each curated statement is a lazy plan
+    from the raw lines, so its reader's filters and columns reach the scans.
+    With ``materialize=True`` the curated tables are written, for the
+    scorecard, which reads each of them in many gates.
     """
 
     def __init__(self, spark: SparkSession, base: str, materialize: bool = False, loaded_before: str | None = None):
@@ -78,9 +72,9 @@ class Silver:
         return consolidate.consolidate_statements(self.filing_lines, self.registry)
 
     @cached_property
-    def consolidated_table(self) -> DataFrame:
-        """The consolidated lines, materialised for the statements that read them."""
-        return materialise(self.consolidated, "consolidated")
+    def latest_lines(self) -> DataFrame:
+        """The consolidated lines before the account tree is known, with their statement type."""
+        return normalize.classify_statement(consolidate.latest_scaled_lines(self.filing_lines, self.registry))
 
     @cached_property
     def dimension(self) -> DataFrame:
@@ -89,18 +83,18 @@ class Silver:
     @cached_property
     def statement_lines(self) -> DataFrame:
         """Balance-sheet, income and cash-flow lines with canonical labels."""
-        lines = self.consolidated_table.filter(F.col("GRUPO_DFP_TRATADO").isin("BP", "DRE", "DFC"))
+        lines = self.latest_lines.filter(F.col("GRUPO_DFP_TRATADO").isin("BP", "DRE", "DFC"))
         return hierarchy.canonicalize_labels(lines)
 
     @cached_property
     def balance_lines(self) -> DataFrame:
-        return self.consolidated_table.filter(F.col("GRUPO_DFP_TRATADO") == "BP")
+        return self.consolidated.filter(F.col("GRUPO_DFP_TRATADO") == "BP")
 
     def lines_of(self, code: str) -> DataFrame:
-        return self.consolidated.filter(F.col("GRUPO_DFP_TRATADO") == code)
+        return self.latest_lines.filter(F.col("GRUPO_DFP_TRATADO") == code)
 
     def curated(self, spec) -> DataFrame:
-        df = curate.curate_statement(self.consolidated_table, self.dimension, spec)
+        df = curate.curate_filings(self.filing_lines, self.registry, self.dimension, spec)
         return materialise(df, "curated") if self.materialize else df
 
     @cached_property
@@ -300,12 +294,11 @@ def cashflow_status_compat(spark: SparkSession, base: str) -> DataFrame:
 def validation_rate(spark: SparkSession, base: str) -> DataFrame:
     """Share of testable filings passing their identity, per statement."""
     s = Silver(spark, base)
-    lines = s.consolidated_table
     return identities.validation_rate(
         {
             "BP": identities.identity_status(hierarchy.rebuild_parents(s.balance_lines, FILING_KEY), BALANCE_SHEET.identity),
-            "DRE": identities.identity_status(lines.filter(F.col("GRUPO_DFP_TRATADO") == "DRE"), INCOME_STATEMENT.identity),
-            "DFC": identities.identity_status(lines.filter(F.col("GRUPO_DFP_TRATADO") == "DFC"), CASH_FLOW.identity),
+            "DRE": identities.identity_status(s.lines_of("DRE"), INCOME_STATEMENT.identity),
+            "DFC": identities.identity_status(s.lines_of("DFC"), CASH_FLOW.identity),
         }
     )
 

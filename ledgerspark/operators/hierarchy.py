@@ -29,31 +29,31 @@ def account_ancestors(codes: DataFrame) -> DataFrame:
     )
 
 
-def parent_codes(lines: DataFrame, keys=FILING_KEY) -> DataFrame:
-    """Distinct (filing, code) pairs where the code is an ancestor of a line."""
-    keys = list(keys)
-    return (
-        lines.select(*keys, F.inline(ancestors(F.col("CD_CONTA"))))
-        .select(*keys, F.col("ANCESTRAL").alias("CD_CONTA"))
-        .distinct()
-    )
-
-
-def flag_leaves(lines: DataFrame, keys=FILING_KEY) -> DataFrame:
-    """Add ``IS_LEAF``: false when another line of the filing descends from the code."""
+def account_tree(lines: DataFrame, keys=FILING_KEY, label: Column | None = None, depth: int = LEVEL_DEPTH, **sums: Column) -> DataFrame:
+    """One row per (filing, code): ``IS_LEAF``, the labels ``DS_NIVEL_1..depth`` above it, and further aggregates.
+
+    A filing's codes are merged first and then read once in the order of the
+    tree, where a code is followed by all that descend from it: a code is a
+    leaf unless the next one descends from it, and the label of level n is that
+    of the last code with n segments, if it is an ancestor. The order is a
+    sort that spills, over no more rows than a filing has different codes.
+    """
     keys = list(keys)
-    parents = parent_codes(lines, keys).withColumn("_parent", F.lit(True))
-    return (
-        lines.join(parents, [*keys, "CD_CONTA"], "left")
-        .withColumn("IS_LEAF", F.col("_parent").isNull())
-        .select(*lines.columns, "IS_LEAF")
-    )
+    label = F.lit(None).cast("string") if label is None else label
+    codes = lines.groupBy(*keys, "CD_CONTA").agg(F.min(label).alias("_label"), *[c.alias(name) for name, c in sums.items()])
+    path, level = F.col("_path"), F.size("_path")
+    order = Window.partitionBy(*keys).orderBy("_path")
+    before = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = {"IS_LEAF": F.coalesce(F.slice(F.lead("_path").over(order), 1, level) != path, F.lit(True))}
+    for n in range(1, depth + 1):
+        last = F.last(F.when(level == n, F.struct("_path", "_label")), ignorenulls=True).over(before)
+        found[f"DS_NIVEL_{n}"] = F.when((level >= n) & (F.slice("_path", 1, n) == last["_path"]), last["_label"])
+    return codes.withColumn("_path", F.split("CD_CONTA", "[.]")).withColumns(found).drop("_path", "_label")
 
 
 def leaf_flags(lines: DataFrame, keys=FILING_KEY) -> DataFrame:
     """One row per distinct (filing, code) with its leaf flag."""
-    keys = list(keys)
-    return flag_leaves(lines.select(*keys, "CD_CONTA").distinct(), keys)
+    return account_tree(lines, keys, depth=0)
 
 
 def canonical_label(statement: Column, label: Column, dictionaries=presets.LABELS_BY_STATEMENT) -> Column:
@@ -107,10 +107,7 @@ def level_labels(lines: DataFrame, keys=FILING_KEY, depth: int = LEVEL_DEPTH) ->
     first n segments; the lowest label if such lines differ; NULL if the code
     is shorter or the prefix has no line.
     """
-    lk = ["GRUPO_DFP_TRATADO", *keys]
-    labels = lines.groupBy(*lk, "CD_CONTA").agg(F.min("DS_CONTA").alias("_label"))
-    lookup = labels.select(*lk, F.col("CD_CONTA").alias("_prefix"), "_label")
-    return _pivot_levels(_level_prefixes(labels.select(*lk, "CD_CONTA"), lk, depth), lookup, lk, depth)
+    return account_tree(lines, ["GRUPO_DFP_TRATADO", *keys], F.col("DS_CONTA"), depth).drop("IS_LEAF")
 
 
 def global_label_lookup(lines: DataFrame) -> DataFrame:
@@ -141,30 +138,26 @@ def level_labels_global(lines: DataFrame, depth: int = LEVEL_DEPTH) -> DataFrame
     return _pivot_levels(_level_prefixes(codes, lk, depth), global_label_lookup(lines), lk, depth)
 
 
-def add_level_labels(lines: DataFrame, keys=FILING_KEY, scope: str = "filing", depth: int = LEVEL_DEPTH) -> DataFrame:
-    """Attach ``DS_NIVEL_1..depth`` to every line (scope ``filing`` or ``global``)."""
-    if scope == "filing":
-        levels = level_labels(lines, keys, depth)
-        on = ["GRUPO_DFP_TRATADO", *keys, "CD_CONTA"]
-    elif scope == "global":
-        levels = level_labels_global(lines, depth)
-        on = ["GRUPO_DFP_TRATADO", "CD_CONTA"]
-    else:
-        raise ValueError(f"unknown level scope: {scope!r}")
-    return lines.join(levels, on, "left")
+def leaf_descendant_sums(leaves: DataFrame, keys: list[str], amount: str = "VL_CONTA_TRATADO") -> DataFrame:
+    """``_sum`` of the leaf amounts under every ancestor code of a filing; a NULL amount counts 0.
 
-
-def _leaf_descendant_sums(lines: DataFrame, keys: list[str]) -> DataFrame:
-    # Sum of leaf amounts under every ancestor code of the filing (NULL counts 0).
-    # The aggregate combines map-side, so a large filing never lands in one task.
-    leaves = lines.filter(F.col("IS_LEAF"))
+    The aggregate combines map-side, so a large filing never lands in one task.
+    """
     return (
-        leaves.select(*keys, F.inline(ancestors(F.col("CD_CONTA"))), "VL_CONTA_TRATADO")
+        leaves.select(*keys, F.inline(ancestors(F.col("CD_CONTA"))), F.coalesce(F.col(amount), F.lit(0)).alias("_amount"))
         .groupBy(*keys, F.col("ANCESTRAL").alias("CD_CONTA"))
-        .agg(F.sum(F.coalesce(F.col("VL_CONTA_TRATADO"), F.lit(0))).cast(DECIMAL).alias("_sum"))
+        .agg(F.sum("_amount").cast(DECIMAL).alias("_sum"))
     )
 
 
+def with_rebuilt_amounts(lines: DataFrame, tolerance: float = 1.0) -> DataFrame:
+    """Replace amounts of non-leaf lines that are NULL or off their ``_sum``, and flag them in ``FLAG_RECONSTRUCAO``."""
+    amount, total = F.col("VL_CONTA_TRATADO"), F.col("_sum")
+    off = ~F.col("IS_LEAF") & total.isNotNull() & (amount.isNull() | (F.abs(amount - total) > tolerance))
+    change = F.coalesce(off, F.lit(False))
+    return lines.withColumns({"VL_CONTA_TRATADO": F.when(change, total).otherwise(amount).cast(DECIMAL), "FLAG_RECONSTRUCAO": change})
+
+
 def _direct_leaf_sums(lines: DataFrame, keys: list[str]) -> DataFrame:
     # Sum of the amounts of leaf lines exactly one segment below each code.
     leaves = lines.filter(F.col("IS_LEAF")).withColumn("_parent", parent_code(F.col("CD_CONTA")))
@@ -188,18 +181,8 @@ def rebuild_parents(lines: DataFrame, keys=FILING_KEY, tolerance: float = 1.0, m
     keys = list(keys)
     amount = F.col("VL_CONTA_TRATADO")
     if mode == "default":
-        sums = _leaf_descendant_sums(lines, keys)
-        joined = lines.join(sums, [*keys, "CD_CONTA"], "left")
-        change = (
-            ~F.col("IS_LEAF")
-            & F.col("_sum").isNotNull()
-            & (amount.isNull() | (F.abs(amount - F.col("_sum")) > tolerance))
-        )
-        change = F.coalesce(change, F.lit(False))
-        out = joined.withColumns(
-            {"VL_CONTA_TRATADO": F.when(change, F.col("_sum")).otherwise(amount).cast(DECIMAL),
-             "FLAG_RECONSTRUCAO": change}
-        )
+        sums = leaf_descendant_sums(lines.filter(F.col("IS_LEAF")), keys)
+        out = with_rebuilt_amounts(lines.join(sums, [*keys, "CD_CONTA"], "left"), tolerance)
     elif mode == "compat":
         sums = _direct_leaf_sums(lines, keys)
         joined = lines.join(sums, [*keys, "CD_CONTA"], "left")

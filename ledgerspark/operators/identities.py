@@ -1,8 +1,7 @@
 """Accounting identities checked per filing, and their pass rates.
 
-Each identity is one grouped aggregate of conditional sums per filing, then
-a join of the per-filing verdict back to the lines.  The aggregate combines
-map-side, so even a filing holding a large share of all lines is summed in
+Each identity is one grouped aggregate of conditional sums per filing.  It
+combines map-side, so even a filing holding a large share of all lines is summed in
 parallel before its single result row is shuffled.
 """
 
@@ -55,13 +54,6 @@ def identity_status(lines: DataFrame, identity: Identity, keys=FILING_KEY) -> Da
     return per_filing.select(*keys, status.alias("STATUS_MATH"))
 
 
-def with_identity_status(lines: DataFrame, identity: Identity, keys=FILING_KEY) -> DataFrame:
-    """Every line carries its filing's ``STATUS_MATH``."""
-    keys = list(keys)
-    cols = [c for c in lines.columns if c != "STATUS_MATH"]
-    return lines.join(identity_status(lines, identity, keys), keys, "left").select(*cols, "STATUS_MATH")
-
-
 def rate_of(statuses: DataFrame, group_cols) -> DataFrame:
     """Passing and testable filings per group, and the pass percentage (0 if none)."""
     status = F.col("STATUS_MATH")

@@ -1,9 +1,10 @@
 """Consolidated statement table: current, latest, scaled, non-zero, typed lines.
 
-The plan is one lazy chain.  Filters that only read a line's own columns
-(table, period, equity column) run first and reach the Parquet scan; the
-company semi-join runs before the version pick because the company is part
-of the version key, so it only removes work.
+Everything that needs other lines of a filing (its latest version, its company,
+the account tree) is worked out on a few columns, merged to one row per filing
+and account.  The full lines are only filtered and computed row by row; one
+join with those rows then keeps the right ones.  All of it is lazy, so filters
+and column choices of the readers reach the scans of the raw lines.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..operators.hierarchy import flag_leaves
+from ..operators.hierarchy import account_tree
 from ..operators.normalize import (
     classify_statement,
     current_period_lines,
@@ -22,7 +23,7 @@ from ..operators.normalize import (
     restrict_to_companies,
 )
 from ..operators.universe import select_eligible
-from ..specs import SIX_RULES, EligibilityRules
+from ..specs import FILING_KEY, SIX_RULES, EligibilityRules
 
 
 def latest_scaled_lines(
@@ -30,16 +31,26 @@ def latest_scaled_lines(
     registry: DataFrame | None = None,
     rules: EligibilityRules = SIX_RULES,
     numeric_versions: bool = True,
-    compat: bool = False,
 ) -> DataFrame:
     """Current lines of the latest version, scaled, non-zero, of eligible companies."""
     lines = current_period_lines(filing_lines)
     if registry is not None:
-        lines = restrict_to_companies(lines, select_eligible(registry, rules), compat=compat)
+        lines = restrict_to_companies(lines, select_eligible(registry, rules))
     lines = latest_version(lines, numeric=numeric_versions)
     return normalize_amounts(lines)
 
 
+def typed_lines(filing_lines: DataFrame) -> DataFrame:
+    """Current lines of every version with statement type, dates and non-zero scaled amount, each computed from the line alone."""
+    return derive_periods(classify_statement(normalize_amounts(current_period_lines(filing_lines))))
+
+
+def keep_accounts(lines: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The lines whose (filing, code) is among the accounts and whose source table is in ``_tables``, with the accounts' columns."""
+    kept = lines.join(accounts, [*FILING_KEY, "CD_CONTA"], "inner")
+    return kept.filter(F.array_contains("_tables", F.col("_origem_tabela"))).drop("_tables")
+
+
 def consolidate_statements(
     filing_lines: DataFrame,
     registry: DataFrame,
@@ -49,12 +60,14 @@ def consolidate_statements(
 ) -> DataFrame:
     """The 23-column consolidated table over the seven annual statement tables.
 
-    The result is lazy: filters and column choices of its readers reach the
-    scan of the raw lines.
+    With ``compat=True`` a line is repeated for each registry row of its company.
     """
-    lines = latest_scaled_lines(filing_lines, registry, rules, numeric_versions, compat)
-    lines = derive_periods(classify_statement(lines))
-    return schemas.select_contract(flag_leaves(lines), schemas.CONSOLIDATED)
+    latest = latest_scaled_lines(filing_lines, registry, rules, numeric_versions)
+    accounts = account_tree(latest, depth=0, _tables=F.collect_set("_origem_tabela"))
+    lines = typed_lines(filing_lines)
+    if compat:
+        lines = restrict_to_companies(lines, select_eligible(registry, rules), compat=True)
+    return schemas.select_contract(keep_accounts(lines, accounts), schemas.CONSOLIDATED)
 
 
 def order_statement(consolidated: DataFrame) -> DataFrame:

@@ -1,20 +1,26 @@
 """Curated statements: balance sheet, income and cash flow in one 29-column layout.
 
-One function builds all three from a ``StatementSpec``.  Per-filing work
-(levels, parent rebuild, identity) is done on grouped, deduplicated keys and
-joined back to the lines, so the number of line shuffles does not depend on
-how many lines a single filing holds.
+One function builds all three from a ``StatementSpec``.  What depends on other
+lines of a filing (level labels, leaves, sums of children, identity status,
+sector) is worked out per filing and account on a few columns.  The full lines
+then meet it in a single join, whichever statement it is.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..operators.hierarchy import add_level_labels, canonicalize_labels, rebuild_parents
-from ..operators.identities import with_identity_status
+from ..operators.hierarchy import account_tree, canonical_label, canonicalize_labels, leaf_descendant_sums, with_rebuilt_amounts
+from ..operators.identities import identity_status, term_mask
+from ..operators.normalize import classify_statement
 from ..specs import FILING_KEY, StatementSpec
+from .consolidate import keep_accounts, latest_scaled_lines, typed_lines
+
+KEYS = list(FILING_KEY)
 
 
 def statement_with_sector(consolidated: DataFrame, dimension: DataFrame, statements=("BP", "DRE", "DFC")) -> DataFrame:
@@ -27,23 +33,41 @@ def statement_with_sector(consolidated: DataFrame, dimension: DataFrame, stateme
     return lines.join(dimension.select("CNPJ_CIA", "SETOR_ATIV"), "CNPJ_CIA", "inner")
 
 
-def curate_statement(
-    consolidated: DataFrame,
-    dimension: DataFrame,
-    spec: StatementSpec,
-    level_scope: str = "filing",
-    rebuild_mode: str = "default",
-    identity=None,
-) -> DataFrame:
-    """Build one curated statement table in the fixed 29-column layout."""
-    lines = statement_with_sector(consolidated, dimension, (spec.code,))
-    lines = canonicalize_labels(lines, {spec.code: spec.labels})
-    lines = add_level_labels(lines, FILING_KEY, scope=level_scope)
+def statement_accounts(lines: DataFrame, dimension: DataFrame, spec: StatementSpec) -> DataFrame:
+    """One row per filing and account of a statement, with all that a curated line takes from its filing.
+
+    ``lines`` are all consolidated lines of the filings, as any statement's
+    account can make another one a parent.
+    """
+    own = F.col("GRUPO_DFP_TRATADO") == spec.code
+    amount = F.coalesce(F.col("VL_CONTA_TRATADO"), F.lit(0))
+    accounts = account_tree(
+        lines,
+        label=F.when(own, canonical_label(F.lit(spec.code), F.col("DS_CONTA"), {spec.code: spec.labels})),
+        _tables=F.collect_set(F.when(own, F.col("_origem_tabela"))),
+        _amount=F.sum(F.when(own, amount)),
+    ).filter(F.size("_tables") > 0)
     if spec.rebuild_parents:
-        lines = rebuild_parents(lines, FILING_KEY, mode=rebuild_mode)
+        sums = leaf_descendant_sums(accounts.filter(F.col("IS_LEAF")), KEYS, "_amount")
+        accounts = accounts.join(sums, [*KEYS, "CD_CONTA"], "left")
+        terms = reduce(lambda a, b: a | b, [term_mask(t) for t in spec.identity.terms])
+        tested = lines.filter(own & terms).select(*KEYS, "CD_CONTA", "VL_CONTA_TRATADO")
+        tested = with_rebuilt_amounts(tested.join(accounts.select(*KEYS, "CD_CONTA", "IS_LEAF", "_sum"), [*KEYS, "CD_CONTA"]))
     else:
-        lines = lines.withColumn("FLAG_RECONSTRUCAO", F.lit(False))
-    lines = with_identity_status(lines, identity or spec.identity, FILING_KEY)
+        tested = accounts.select(*KEYS, "CD_CONTA", F.col("_amount").alias("VL_CONTA_TRATADO"))
+    status = identity_status(tested, spec.identity)
+    return (
+        accounts.drop("_amount")
+        .join(status, KEYS, "left")
+        .withColumn("STATUS_MATH", F.coalesce("STATUS_MATH", F.lit(spec.identity.no_data)))
+        .join(dimension.select("CNPJ_CIA", "SETOR_ATIV"), "CNPJ_CIA", "inner")
+    )
+
+
+def _curated(lines: DataFrame, accounts: DataFrame, spec: StatementSpec) -> DataFrame:
+    lines = keep_accounts(lines.filter(F.col("GRUPO_DFP_TRATADO") == spec.code), accounts)
+    lines = canonicalize_labels(lines, {spec.code: spec.labels})
+    lines = with_rebuilt_amounts(lines) if spec.rebuild_parents else lines.withColumn("FLAG_RECONSTRUCAO", F.lit(False))
     lines = lines.withColumns(
         {
             "CONTA_NOME_COMPLETO": F.concat(F.col("CD_CONTA"), F.lit(" - "), F.col("DS_CONTA")),
@@ -51,3 +75,18 @@ def curate_statement(
         }
     )
     return schemas.conform_schema(lines, schemas.CURATED)
+
+
+def curate_statement(consolidated: DataFrame, dimension: DataFrame, spec: StatementSpec) -> DataFrame:
+    """One curated statement from the consolidated table."""
+    return _curated(consolidated.drop("IS_LEAF"), statement_accounts(consolidated, dimension, spec), spec)
+
+
+def curate_filings(filing_lines: DataFrame, registry: DataFrame, dimension: DataFrame, spec: StatementSpec) -> DataFrame:
+    """One curated statement straight from the raw lines, without a consolidated table in between.
+
+    The full lines are shuffled once at most, and filters on company or date
+    reach every scan.
+    """
+    latest = classify_statement(latest_scaled_lines(filing_lines, registry))
+    return _curated(typed_lines(filing_lines), statement_accounts(latest, dimension, spec), spec)
