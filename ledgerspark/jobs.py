@@ -2,10 +2,9 @@
 
 Each job takes a ``SparkSession`` and the folder holding the landed Parquet
 tables (``filing_lines``, ``company_registry``, ``landing_archives``,
-``load_log``) and returns a lazy DataFrame; nothing is collected.  The
-curated tables are built as one lazy plan per job, so identical sub-plans
-(such as the consolidated lines read by three statements) share their
-shuffles through exchange reuse.
+``load_log``) and returns a DataFrame; nothing is collected.  Queries are lazy
+plans from the landed tables.  Jobs that build a layer table, land files or
+consume a stream write when they are called and return what they wrote.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from . import presets
 from .operators import audit, hierarchy, identities, indicators, landing, normalize, revisions, universe
 from .plans import consolidate, curate, ingest, scorecard
 from .sources import archives
-from .sources.tables import materialise, read_table, run_folder
+from .sources.tables import materialise, read_table, replace_table, run_folder
 from .specs import (
     BALANCE_SHEET,
     CASH_FLOW,
@@ -43,6 +42,13 @@ def load(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, f"{base.rstrip('/')}/{name}.parquet", name)
 
 
+def _replaced(spark: SparkSession, df: DataFrame, table: str, partition_by=()) -> DataFrame:
+    """The frame's rows, read back from the layer table that they replace."""
+    path = f"{run_folder(spark, 'layer')}/{table}"
+    replace_table(df, path, partition_by)
+    return read_table(spark, path, table).select(df.columns)
+
+
 class Silver:
     """The curation plans over one folder, built lazily and shared by the jobs.
 
@@ -121,9 +127,13 @@ class Silver:
 # --- company universe -------------------------------------------------------
 
 
+def _eligible(spark: SparkSession, base: str) -> DataFrame:
+    return universe.select_eligible(load(spark, base, REGISTRY), SIX_RULES)
+
+
 def select_eligible_companies(spark: SparkSession, base: str) -> DataFrame:
     """Comparable companies: active, listed, operating, outside finance (six rules)."""
-    return universe.select_eligible(load(spark, base, REGISTRY), SIX_RULES)
+    return _replaced(spark, _eligible(spark, base), presets.ELIGIBLE_TABLE)
 
 
 def select_eligible_companies_five_rules(spark: SparkSession, base: str) -> DataFrame:
@@ -148,17 +158,17 @@ def excluded_sectors(spark: SparkSession, base: str) -> DataFrame:
 
 def universe_summary(spark: SparkSession, base: str) -> DataFrame:
     """Size of the eligible universe and its distinct categories."""
-    return universe.universe_summary(select_eligible_companies(spark, base))
+    return universe.universe_summary(_eligible(spark, base))
 
 
 def category_distribution(spark: SparkSession, base: str) -> DataFrame:
     """Eligible companies per sector, state, control type and category."""
-    return universe.category_distribution(select_eligible_companies(spark, base))
+    return universe.category_distribution(_eligible(spark, base))
 
 
 def top_category(spark: SparkSession, base: str) -> DataFrame:
     """Most frequent sector, state and control type among eligible companies."""
-    return universe.top_category(select_eligible_companies(spark, base))
+    return universe.top_category(_eligible(spark, base))
 
 
 # --- consolidation steps ----------------------------------------------------
@@ -214,8 +224,9 @@ def flag_leaves(spark: SparkSession, base: str) -> DataFrame:
 
 
 def consolidate_statements(spark: SparkSession, base: str) -> DataFrame:
-    """The consolidated statement table (23 columns)."""
-    return Silver(spark, base).consolidated
+    """The consolidated statement table (23 columns), written in the order of source table, company, date and code."""
+    lines = consolidate.write_order(Silver(spark, base).consolidated)
+    return _replaced(spark, lines, presets.CONSOLIDATED_TABLE, ("_origem_tabela",))
 
 
 def order_statement(spark: SparkSession, base: str) -> DataFrame:
@@ -305,17 +316,17 @@ def validation_rate(spark: SparkSession, base: str) -> DataFrame:
 
 def curate_balance_sheet(spark: SparkSession, base: str) -> DataFrame:
     """The curated balance sheet (29 columns)."""
-    return Silver(spark, base).bp
+    return _replaced(spark, Silver(spark, base).bp, presets.CURATED_TABLES["BP"])
 
 
 def curate_income_statement(spark: SparkSession, base: str) -> DataFrame:
     """The curated income statement (29 columns)."""
-    return Silver(spark, base).dre
+    return _replaced(spark, Silver(spark, base).dre, presets.CURATED_TABLES["DRE"])
 
 
 def curate_cash_flow(spark: SparkSession, base: str) -> DataFrame:
     """The curated cash-flow statement (29 columns)."""
-    return Silver(spark, base).dfc
+    return _replaced(spark, Silver(spark, base).dfc, presets.CURATED_TABLES["DFC"])
 
 
 # --- audits -------------------------------------------------------------------
@@ -457,8 +468,10 @@ def read_archive_members(spark: SparkSession, base: str) -> DataFrame:
 
 
 def split_malformed_rows(spark: SparkSession, base: str) -> DataFrame:
-    """Records kept, padded and rejected per readable CSV member."""
-    return landing.malformed_counts(archives.parse_landing(_landing_files(spark, base)))
+    """Records kept, padded and rejected per readable CSV member; the rejected ones go to a table of their own."""
+    counts, rejected = landing.split_malformed(archives.parse_landing(_landing_files(spark, base)))
+    replace_table(rejected, f"{run_folder(spark, 'rejected')}/{landing.REJECTED_TABLE}")
+    return counts
 
 
 def route_members(spark: SparkSession, base: str) -> DataFrame:

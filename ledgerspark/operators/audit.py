@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .. import schemas
 from ..functions import DECIMAL, ancestors, digit_count
 from .numbering import number_rows
 
@@ -91,9 +92,10 @@ def parent_child_audit(income: DataFrame, tolerance: float = 1000) -> DataFrame:
     """
     pair = ["CNPJ_CIA", "DT_REFER"]
     children = (
-        income.distinct()
-        .select(*pair, "CD_CONTA_QTD_DIGITOS", "VL_CONTA_TRATADO", F.inline(ancestors(F.col("CD_CONTA"))))
-        .filter(F.col("CD_CONTA_QTD_DIGITOS") - digit_count(F.col("ANCESTRAL")) == 2)
+        income.select(*[c for c in schemas.LINE_IDENTITY if c in income.columns])
+        .distinct()
+        .select(*pair, "CD_CONTA", "VL_CONTA_TRATADO", F.inline(ancestors(F.col("CD_CONTA"))))
+        .filter(digit_count(F.col("CD_CONTA")) - digit_count(F.col("ANCESTRAL")) == 2)
         .groupBy(*pair, F.col("ANCESTRAL").alias("CD_CONTA"))
         .agg(F.sum(F.coalesce(_amount(), F.lit(0))).cast(DECIMAL).alias("soma_filhos"))
     )

@@ -17,6 +17,7 @@ from ..sources.archives import (
     landing_path,
     member_target,
 )
+from ..sources.tables import materialise
 
 SUCCESS = "SUCCESS"
 
@@ -94,6 +95,17 @@ def rejected_records(parsed: DataFrame) -> DataFrame:
     )
 
 
+REJECTED_TABLE = "rejected_records"
+
+
+def split_malformed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Counts per member and the rejected records; the files are unpacked once for both, and only rejected records are kept whole."""
+    rejected = F.col("n_campos") > F.col("n_cabecalho")
+    kept = parsed.withColumn("campos", F.when(rejected, F.col("campos")))
+    kept = materialise(kept.drop("file_name"), "records")
+    return malformed_counts(kept), rejected_records(kept)
+
+
 def column_names(header: Column) -> Column:
     """A name for every header field: unnamed ones get their position, repeated ones (in any case) a number."""
     named = F.transform(header, lambda c, k: F.coalesce(c, F.concat(F.lit("coluna_"), (k + 1).cast("string"))))

@@ -69,7 +69,7 @@ def run_curation(
     written = [select_companies_step(spark, registry_path, layout), consolidate_step(spark, lines_path, layout, landed)]
     for spec in STATEMENTS:
         written.append(curate_step(spark, spec, layout))
-    counts = [(t, spark.read.parquet(layout.path(t)).count()) for t in written]
+    counts = [(t, read_table(spark, layout.path(t), t).count()) for t in written]
     return spark.createDataFrame(counts, "tabela string, linhas bigint")
 
 

@@ -67,6 +67,12 @@ CURATED = (
     ("_origem_tabela", "string"),
 )
 
+# The curated columns that all others follow from: two lines are equal if these are.
+LINE_IDENTITY = (
+    "CNPJ_CIA", "DT_REFER", "VERSAO", "DENOM_CIA", "CD_CVM", "DT_FIM_EXERC_TRATADO", "CD_CONTA",
+    "DS_CONTA_REPORTADA", "VL_CONTA_TRATADO", "ST_CONTA_FIXA", "_origem_tabela",
+)
+
 # Raw statement line columns (all text) as landed from the annual archives.
 RAW_STATEMENT_COLUMNS = (
     "CNPJ_CIA", "DT_REFER", "VERSAO", "DENOM_CIA", "CD_CVM", "GRUPO_DFP", "MOEDA",

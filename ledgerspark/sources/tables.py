@@ -1,4 +1,9 @@
-"""Reading and replacing layer tables stored as Parquet directories."""
+"""Reading and replacing layer tables stored as Parquet directories.
+
+A table that ``replace_table`` writes keeps each version in a folder of its own,
+and a small file names the current one. Readers follow that file, so they see
+the old rows or the new ones, never a mixture.
+"""
 
 from __future__ import annotations
 
@@ -11,16 +16,35 @@ class MissingTableError(RuntimeError):
     """An input table a step needs does not exist."""
 
 
+VERSIONS = "_versions"
+CURRENT = "_current"
+
+
+def _open(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _open(spark, path)
     return fs.exists(hpath)
 
 
+def table_location(spark: SparkSession, path: str) -> str | None:
+    """The folder that holds the table's current rows; None if there is no table, or if its first version was never finished."""
+    if _exists(spark, f"{path}/{CURRENT}"):
+        hpath, fs = _open(spark, f"{path}/{CURRENT}")
+        stream = fs.open(hpath)
+        try:
+            return f"{path}/{VERSIONS}/{stream.readLine()}"
+        finally:
+            stream.close()
+    return path if _exists(spark, path) and not _exists(spark, f"{path}/{VERSIONS}") else None
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a Parquet table exists at the path."""
-    return _exists(spark, path)
+    return table_location(spark, path) is not None
 
 
 def read_table(spark: SparkSession, path: str, name: str | None = None, required_columns=()) -> DataFrame:
@@ -31,9 +55,10 @@ def read_table(spark: SparkSession, path: str, name: str | None = None, required
     success.
     """
     name = name or path
-    if not _exists(spark, path):
+    location = table_location(spark, path)
+    if location is None:
         raise MissingTableError(f"input table {name} not found at {path}")
-    df = spark.read.parquet(path)
+    df = spark.read.parquet(location)
     missing = [c for c in required_columns if c not in df.columns]
     if missing:
         raise MissingTableError(f"input table {name} lacks columns {missing}")
@@ -87,8 +112,23 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
 
 
 def replace_table(df: DataFrame, path: str, partition_by=()) -> None:
-    """Replace a table in full with the frame's rows."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    """Replace a table in full with the frame's rows.
+
+    The rows are written beside the current version. One rename then makes them
+    the table, so a write that stops early changes nothing. Versions that were
+    replaced stay on disk, for readers that still use them.
+    """
+    spark = df.sparkSession
+    version = uuid.uuid4().hex
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(f"{path}/{VERSIONS}/{version}")
+    new, fs = _open(spark, f"{path}/{CURRENT}-{version}")
+    stream = fs.create(new)
+    stream.writeBytes(f"{version}\n")
+    stream.close()
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    new = fs.makeQualified(new)
+    files = hadoop.FileContext.getFileContext(new.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(new, fs.makeQualified(hadoop.Path(f"{path}/{CURRENT}")), overwrite)

@@ -248,5 +248,24 @@ def test_annual_archive_without_the_feed_in_a_member_name_and_with_an_unforeseen
         yield ("p", "n", "m", archives.READ, 0, 1, 1, ["A"])
         raise LookupError("made up")
 
-    monkeypatch.setattr(archives, "_file_rows", broken)
-    assert [r[3] for r in archives._guarded_rows("p", "n", b"", False)] == [archives.READ, archives.FAILED]
+    monkeypatch.setattr(archives, "_member_rows", broken)
+    assert [r[3] for r in archives._guarded_rows(("p", "n", "m", archives.READ, b"", 0, 0, 0), False)] == [archives.READ, archives.FAILED]
+
+
+def test_a_damaged_member_and_undefined_bytes(spark):
+    whole = b"A;B\r\n\x81x;\x9d\r\nlong enough to be damaged;2\r\n"
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("itr_a_2020.csv", whole)
+        z.writestr("itr_b_2020.csv", whole, zipfile.ZIP_STORED)
+    content = buf.getvalue().replace(b"long enough", b"lost enough")
+    files = spark.createDataFrame([("l/itr_2020.zip", "itr_2020.zip", content)], "arquivo_origem string, file_name string, content binary")
+    rows = {(r.membro, r.linha): (r.status, r.campos) for r in archives.parse_landing(files).collect()}
+    assert rows[("itr_a_2020.csv", 1)] == ("LIDO", ["\x81x", "\x9d"])
+    assert {k: v for k, v in rows.items() if k[0] == "itr_b_2020.csv"} == {("itr_b_2020.csv", None): ("CORROMPIDO", None)}
+
+
+def test_rejected_records_are_kept(spark, landing):
+    counts, rejected = L.split_malformed(archives.parse_landing(L.landing_files(landing)))
+    assert [tuple(r) for r in rejected.collect()] == [("lote_1/itr_cia_aberta_2020.zip", "itr_cia_aberta_2020.csv", 3, "6;7;8;9")]
+    assert counts.agg(F.sum("linhas_rejeitadas")).first()[0] == 1

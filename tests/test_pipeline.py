@@ -8,11 +8,12 @@ the audits it summarises, so the two sides share no code.
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerspark import jobs, presets
 from ledgerspark.oracles import oracle_queries
 from ledgerspark.plans.pipeline import LayerLayout, consolidate_step, run_curation
-from ledgerspark.sources.tables import MissingTableError
+from ledgerspark.sources.tables import MissingTableError, read_table, replace_table
 
 from .compare import diff, duck_views, rows_of_duck, rows_of_spark
 
@@ -44,7 +45,7 @@ def test_curation_run_writes_the_queries_tables_and_reruns_identically(spark, sm
     first = {}
     for table, query in WRITTEN.items():
         expected = getattr(jobs, query)(spark, small)
-        written = spark.read.parquet(layout.path(table)).select(*expected.columns)
+        written = read_table(spark, layout.path(table)).select(*expected.columns)
         rows = rows_of_spark(written)
         assert counts[table] == len(rows), table
         assert not diff(rows, rows_of_spark(expected)), table
@@ -53,7 +54,7 @@ def test_curation_run_writes_the_queries_tables_and_reruns_identically(spark, sm
     assert again == counts
     for table in WRITTEN:
         cols = getattr(jobs, WRITTEN[table])(spark, small).columns
-        assert not diff(rows_of_spark(spark.read.parquet(layout.path(table)).select(*cols)), first[table]), table
+        assert not diff(rows_of_spark(read_table(spark, layout.path(table)).select(*cols)), first[table]), table
 
 
 def test_step_with_missing_input_fails_naming_it(spark, small, scratch):
@@ -61,6 +62,23 @@ def test_step_with_missing_input_fails_naming_it(spark, small, scratch):
         consolidate_step(spark, f"{small}/filing_lines.parquet", LayerLayout(f"{scratch}/empty"))
 
 
+def test_a_write_that_stops_leaves_the_table_as_it_was(spark, scratch):
+    path = f"{scratch}/table"
+    failing = spark.range(100).repartition(4).selectExpr("if(id = 77, raise_error('stopped'), id) as id")
+    for _ in range(2):
+        with pytest.raises(Exception, match="stopped"):
+            replace_table(failing, path)
+        with pytest.raises(MissingTableError):
+            read_table(spark, path)
+    replace_table(spark.range(5), path)
+    before = read_table(spark, path)
+    with pytest.raises(Exception, match="stopped"):
+        replace_table(failing, path)
+    assert read_table(spark, path).count() == 5
+    replace_table(spark.range(7).withColumn("part", F.col("id") % 2), path, partition_by=("part",))
+    assert read_table(spark, path).count() == 7 and before.count() == 5
+
+
 def _duck_rows(con, name):
     cols, rows = rows_of_duck(con, oracle_queries()[name])
     return [dict(zip(cols, r)) for r in rows]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from ledgerspark import jobs
@@ -32,6 +34,35 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
     assert "DENOM_CIA" not in text.split("ReadSchema:")[1].split("\n")[0]
 
 
+@pytest.fixture()
+def planned_for_large_tables(spark):
+    """Plans as they are when no side of a join is small enough to be sent to all tasks."""
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in large}
+    for k, v in large.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def _formatted(spark, df) -> str:
+    return spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
+@pytest.mark.parametrize("table", ["bp", "dre", "dfc", "consolidated"])
+def test_full_lines_are_shuffled_once(spark, data_dir, planned_for_large_tables, table):
+    plan = _formatted(spark, getattr(jobs.Silver(spark, f"{data_dir}/sf0.001"), table))
+    moved = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", plan, re.M)
+    assert sum("DENOM_CIA" in columns for columns in moved) == 1
+
+
+def test_drilldown_reads_one_company(spark, data_dir):
+    plan = _formatted(spark, jobs.filing_drilldown(spark, f"{data_dir}/sf0.001"))
+    scans = [p for p in re.findall(r"PushedFilters: \[(.*)\]\nReadSchema: (.*)", plan) if "CD_CONTA" in p[1]]
+    assert scans and all(f"EqualTo(CNPJ_CIA,{jobs.DRILLDOWN_COMPANY})" in filters for filters, _ in scans)
+
+
 def test_results_do_not_depend_on_partitioning(spark, data_dir, scratch):
     base = f"{data_dir}/sf0.001"
     for name in ("filing_lines", "company_registry"):
