@@ -569,6 +569,16 @@ def financial_indicators(spark: SparkSession, base: str) -> DataFrame:
     return indicators.financial_indicators(s.bp, s.dre)
 
 
+def sector_benchmarks(spark: SparkSession, base: str) -> DataFrame:
+    """Each company's indicators beside those of its sector in the same year."""
+    return indicators.sector_benchmarks(financial_indicators(spark, base))
+
+
+def value_added_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """How each eligible company's added value is split among staff, government, lenders and owners."""
+    return indicators.value_added_distribution(_lines_of(spark, base, "DVA"))
+
+
 QUARTERLY_BALANCE = "itr_cia_aberta_bpa_con"
 QUARTERLY_INCOME = "itr_cia_aberta_dre_con"
 

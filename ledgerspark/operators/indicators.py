@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .. import presets
 from ..functions import iso_date
 from ..functions.amounts import DECIMAL
 
@@ -82,3 +83,51 @@ def quarterly_results(lines: DataFrame, balance_table: str, income_table: str) -
         amount(balance_table, "1.01.01").alias("caixa"),
     )
     return figures.withColumn("crescimento_receita", growth_over_year("receita"))
+
+
+#: Who shares in the value that a company adds, and the account that holds each part.
+VALUE_ADDED = "7.07"
+VALUE_SHARES = {"pessoal": "7.08.01", "impostos": "7.08.02", "terceiros": "7.08.03", "socios": "7.08.04"}
+
+
+def value_added_distribution(lines: DataFrame, tolerance: float = 2.0) -> DataFrame:
+    """How each company's added value is split among staff, government, lenders and owners, per reference date.
+
+    Takes the lines of the value-added statement. A part without a line is 0,
+    as zero amounts are not kept; without a total there is no split.
+    """
+    parts = {name: F.coalesce(highest_amount(F.col("CD_CONTA") == code), F.lit(0)).cast(DECIMAL) for name, code in VALUE_SHARES.items()}
+    total = highest_amount(F.col("CD_CONTA") == VALUE_ADDED).alias("valor_adicionado")
+    shared = lines.groupBy(*COMPANY_DATE).agg(total, *[part.alias(name) for name, part in parts.items()])
+    value = F.col("valor_adicionado")
+    gap = F.abs(F.col("pessoal") + F.col("impostos") + F.col("terceiros") + F.col("socios") - value)
+    return shared.select(
+        "*",
+        *[ratio(F.col(name), value).alias(f"pct_{name}") for name in parts],
+        F.when(value.isNull(), presets.NO_DATA).when(gap < tolerance, "CONSISTENTE").otherwise("INCONSISTENTE").alias("status"),
+    )
+
+
+BENCHMARKS = ("margem_bruta", "margem_liquida", "liquidez_corrente", "endividamento", "retorno_patrimonio", "crescimento_receita")
+
+
+def sector_benchmarks(figures: DataFrame, names: tuple[str, ...] = BENCHMARKS) -> DataFrame:
+    """Each indicator of a company beside those of its sector in the same year: peers, median and place, highest first.
+
+    A group holds the companies of one sector in one year, so it stays small
+    however many lines they file.
+    """
+    each = F.explode(F.array(*[F.struct(F.lit(n).alias("indicador"), F.col(n).alias("valor")) for n in names]))
+    values = figures.where(F.col("SETOR_ATIV").isNotNull() & F.col("DT_REFER_ANO").isNotNull())
+    values = values.select(*COMPANY_DATE, "SETOR_ATIV", "DT_REFER_ANO", each.alias("_each")).select("*", "_each.*").where(F.col("valor").isNotNull())
+    peers = Window.partitionBy("SETOR_ATIV", "DT_REFER_ANO", "indicador")
+    return values.select(
+        *COMPANY_DATE,
+        "indicador",
+        "SETOR_ATIV",
+        "DT_REFER_ANO",
+        "valor",
+        F.count(F.lit(1)).over(peers).alias("pares"),
+        F.percentile("valor", F.lit(0.5)).over(peers).alias("mediana"),
+        F.rank().over(peers.orderBy(F.desc("valor"))).cast("long").alias("posicao"),
+    )

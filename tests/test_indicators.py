@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from ledgerspark.operators.indicators import financial_indicators, quarterly_results
+from ledgerspark.operators.indicators import financial_indicators, quarterly_results, sector_benchmarks, value_added_distribution
 from ledgerspark.operators.revisions import table_revisions
 
 CURATED = "CNPJ_CIA string, DT_REFER string, SETOR_ATIV string, DT_REFER_ANO int, CD_CONTA string, VL_CONTA_TRATADO decimal(28,10)"
@@ -55,3 +55,18 @@ def test_revisions_pair_equal_rows_and_count_the_rest(spark):
     assert [tuple(r) for r in table_revisions({"t": before}, {"t": after}).collect()] == [("t", "a", "d", 4, 4, 1, 1, 1)]
     assert [tuple(r) for r in table_revisions({"t": after}, {"t": before}).collect()] == [("t", "a", "d", 4, 4, 1, 1, 1)]
     assert table_revisions({"t": after}, {"t": after}).isEmpty()
+
+
+def test_benchmarks_rank_companies_within_sector_and_year(spark):
+    rows = [("a", "S", 2020, 0.3), ("b", "S", 2020, 0.2), ("c", "S", 2020, 0.2), ("d", "S", 2020, 0.1), ("e", "S", 2021, 0.5), ("f", None, 2020, 9.0), ("g", "S", 2020, None)]
+    figures = spark.createDataFrame([(c, "d", s, y, v) for c, s, y, v in rows], "CNPJ_CIA string, DT_REFER string, SETOR_ATIV string, DT_REFER_ANO int, endividamento double")
+    found = {r.CNPJ_CIA: (r.pares, r.mediana, r.posicao) for r in sector_benchmarks(figures, ("endividamento",)).collect()}
+    assert found == {"a": (4, 0.2, 1), "b": (4, 0.2, 2), "c": (4, 0.2, 2), "d": (4, 0.2, 4), "e": (1, 0.5, 1)}
+
+
+def test_added_value_is_split_among_those_who_share_it(spark):
+    rows = [(c, code, v) for c, last in (("a", 9), ("b", 8), ("c", None)) for code, v in (("7.07", 100), ("7.08.01", 40), ("7.08.02", 30), ("7.08.03", 20), ("7.08.04", last))]
+    rows += [("d", "7.08.01", 5), ("a", "7.08.01", 40)]
+    lines = spark.createDataFrame([(c, "d", code, "", None if v is None else Decimal(v)) for c, code, v in rows], LINES)
+    found = {r.CNPJ_CIA: (r.status, r.pct_pessoal) for r in value_added_distribution(lines).collect()}
+    assert found == {"a": ("CONSISTENTE", 0.4), "b": ("INCONSISTENTE", 0.4), "c": ("INCONSISTENTE", 0.4), "d": ("SEM_DADOS", None)}
