@@ -23,10 +23,15 @@ from ..functions import (
 
 
 def tag_source_table(lines: DataFrame, tables=presets.STATEMENT_TABLES) -> DataFrame:
-    """Add ``_origem_tabela`` from the member name and keep the given tables."""
-    return lines.withColumn("_origem_tabela", source_table(F.col("arquivo_membro"))).filter(
-        F.col("_origem_tabela").isin(*tables)
-    )
+    """Add ``_origem_tabela`` and keep the given tables.
+
+    It follows from the member name, unless a line already says which table it
+    was landed in.
+    """
+    table = source_table(F.col("arquivo_membro"))
+    if "_origem_tabela" in lines.columns:
+        table = F.coalesce("_origem_tabela", table)
+    return lines.withColumn("_origem_tabela", table).filter(F.col("_origem_tabela").isin(*tables))
 
 
 def current_period(lines: DataFrame) -> DataFrame:

@@ -81,6 +81,7 @@ def landed_statement_lines(spark: SparkSession, landing: IngestLayout) -> DataFr
             raw = spark.read.option("mergeSchema", True).parquet(landing.raw(table))
             known = {c.lower(): c for c in raw.columns}
             own = raw.select(*[F.col(known[c.lower()]).cast("string").alias(c) for c in RAW_STATEMENT_COLUMNS if c.lower() in known])
+            own = own.withColumn("_origem_tabela", F.lit(table))
             lines = own if lines is None else lines.unionByName(own, allowMissingColumns=True)
     return lines
 
@@ -99,7 +100,7 @@ def refresh_curated(
     A repeated run lands nothing again, as the landing area keeps its ledger,
     and gives the same tables.
     """
-    before = run_curation(spark, lines_path, registry_path, layout).withColumnRenamed("linhas", "linhas_antes")
+    before = run_curation(spark, lines_path, registry_path, layout, landed_statement_lines(spark, landing)).withColumnRenamed("linhas", "linhas_antes")
     ingest_feed(spark, archives, prior_ledger, "DFP", landing)
     after = run_curation(spark, lines_path, registry_path, layout, landed_statement_lines(spark, landing))
     return before.join(after.withColumnRenamed("linhas", "linhas_depois"), "tabela")
