@@ -5,12 +5,18 @@ every position of a word's piece lattice. These
 scores are exact estimates of what is left for an A-star search that runs
 backwards from the end, so complete segmentations leave its queue in order of
 their score.
+
+Scores are logarithms of probabilities. A unigram vocabulary brings them along. A
+byte-pair vocabulary has the order of its merges instead, most frequent first;
+by the law of Zipf and Mandelbrot a piece's probability falls with its place in this order.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 import re
+from bisect import insort
 from collections.abc import Iterator
 from functools import cache
 from itertools import count
@@ -27,11 +33,18 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 #: Score of a character without a piece, below the lowest score of the vocabulary.
 UNKNOWN_PENALTY = 10.0
-#: Segmented words that a worker remembers.
+#: Scores are multiples of 1 / EXACT, so that their sums are exact and equal ways to segment a very long word compare as equal.
+EXACT = 1 << 20
+#: What the law of Zipf and Mandelbrot adds to a piece's place; the most frequent pieces are less frequent than their place alone says.
+ZIPF_OFFSET = 30
+#: Segmented words that a worker remembers, and the characters of the longest of them: under 300 MB for two segmentations each.
 REMEMBERED = 300_000
+LONGEST_REMEMBERED = 40
 
 #: A score and token ids as little-endian 32-bit numbers.
 Segmentation = tuple[float, bytes]
+#: Of a word the best score and ids, what its second segmentation loses, and all its segmentations.
+Word = tuple[float, bytes, float, tuple[Segmentation, ...]]
 
 
 class PieceLattice:
@@ -43,7 +56,7 @@ class PieceLattice:
         special = [vocabulary.is_control(k) or vocabulary.is_unknown(k) or vocabulary.is_byte(k) for k in range(size)]
         self.texts = [vocabulary.id_to_piece(k) for k in range(size)]
         usable = [k for k in range(size) if not special[k]]
-        scores = {k: max(vocabulary.get_score(k), -float(size)) for k in usable}
+        scores = {k: round(v * EXACT) / EXACT for k, v in _log_probabilities({k: vocabulary.get_score(k) for k in usable}).items()}
         crossed = {t[at - 1] for t in (self.texts[k] for k in usable) for at in range(1, len(t)) if t[at] == SPACE}
         self.cuts = re.compile(SPACE + (f"(?<![{re.escape(''.join(sorted(crossed)))}]{SPACE})" if crossed else ""))
         self.finder = ahocorasick.Automaton()
@@ -55,7 +68,7 @@ class PieceLattice:
         self.byte_values = {k: b for b, k in self.bytes.items()}
         self.unknown = vocabulary.unk_id()
         self.lowest = min(scores.values()) - UNKNOWN_PENALTY
-        self.words: dict[str, list[Segmentation]] = {}
+        self.words: dict[str, Word] = {}
         self.best = 0
 
     def _edges(self, word: str) -> list[list[tuple[int, float, bytes]]]:
@@ -74,46 +87,61 @@ class PieceLattice:
         return edges
 
     def segment(self, word: str, best: int) -> list[Segmentation]:
-        """The ``best`` segmentations with the highest scores, in order."""
+        """The ``best`` segmentations with the highest scores, in order.
+
+        Every entry of the queue stands for other segmentations and carries the exact
+        score of its best one, so entries beyond the ``best`` highest are never needed.
+        """
         edges, ahead = self._edges(word), [0.0]
         for end in range(1, len(edges)):
             ahead.append(max([ahead[end - length] + score for length, score, _ in edges[end]]))
         found: list[Segmentation] = []
         tick = 0
-        queue: list[tuple] = [(-ahead[-1], tick, len(word), 0.0, None)]
+        queue: list[tuple] = [(ahead[-1], tick, len(word), 0.0, None)]
         while queue:
-            _, _, at, behind, chain = heapq.heappop(queue)
+            _, _, at, behind, chain = queue.pop()
             if at == 0:
                 ids = []
                 while chain:
                     ids.append(chain[0])
                     chain = chain[1]
                 found.append((behind, b"".join(ids)))
-                if len(found) == best:
-                    break
+                best -= 1
                 continue
             for length, score, own in edges[at]:
                 score += behind
-                tick -= 1
-                heapq.heappush(queue, (-score - ahead[at - length], tick, at - length, score, (own, chain)))
+                total = score + ahead[at - length]
+                if len(queue) < best or total > queue[0][0]:
+                    tick += 1
+                    insort(queue, (total, tick, at - length, score, (own, chain)))
+                    if len(queue) > best:
+                        del queue[0]
+        return found
+
+    def _look_up(self, word: str) -> Word:
+        options = tuple(self.segment(SPACE + word, self.best))
+        score, ids = options[0]
+        found = score, ids, score - options[1][0] if len(options) > 1 else math.inf, options
+        if len(word) <= LONGEST_REMEMBERED:
+            if len(self.words) >= REMEMBERED:
+                self.words.clear()
+            self.words[word] = found
         return found
 
     def encode(self, text: str, best: int) -> list[Segmentation]:
         """The ``best`` segmentations of a text. No piece crosses a cut, so the parts combine freely; spaces in a row stay with the word after them."""
-        if best != self.best or len(self.words) > REMEMBERED:
+        if best != self.best:
             self.words, self.best = {}, best
-        known, words = self.words, self.cuts.split(SPACE + text.replace(" ", SPACE))[1:]
-        for word in words:
-            if word not in known:
-                known[word] = self.segment(SPACE + word, best)
-        options = [known[word] for word in words]
-        firsts = [own[0] for own in options]
-        total, ids = sum([score for score, _ in firsts]), [own for _, own in firsts]
-        found = []
-        for loss, changed in _least_losses(options, best):
-            other = ids.copy() if changed else ids
-            for word, level in changed.items():
-                other[word] = options[word][level][1]
+        known = self.words.get
+        words = [known(word) or self._look_up(word) for word in self.cuts.split(SPACE + text.replace(" ", SPACE))[1:]]
+        scores, ids, losses, options = zip(*words, strict=True)
+        total, found = sum(scores), []
+        for loss, changed in _least_losses(losses, options, best):
+            other = ids
+            if changed:
+                other = list(ids)
+                for word, level in changed.items():
+                    other[word] = options[word][level][1]
             found.append((total - loss, b"".join(other)))
         return found
 
@@ -125,17 +153,27 @@ class PieceLattice:
         return raw.decode("utf-8", "replace").replace(SPACE, " ")[1:]
 
 
+def _log_probabilities(scores: dict[int, float]) -> dict[int, float]:
+    """The scores of a unigram vocabulary as they are; those of a byte-pair vocabulary, 0, -1, -2 and so on in the order of merges, by the law of Zipf and Mandelbrot."""
+    if any(score > 0 or score % 1 for score in scores.values()):
+        return scores
+    places = {k: place for place, k in enumerate(sorted(scores, key=lambda k: (-scores[k], k)), ZIPF_OFFSET)}
+    total = math.log(sum(1 / place for place in places.values()))
+    return {k: -math.log(place) - total for k, place in places.items()}
+
+
 def _written(ids: list[int]) -> bytes:
     return np.array(ids, "<i4").tobytes()
 
 
-def _least_losses(options: list[list[Segmentation]], best: int) -> list[tuple[float, dict[int, int]]]:
+def _least_losses(losses: tuple[float, ...], options: tuple[tuple[Segmentation, ...], ...], best: int) -> list[tuple[float, dict[int, int]]]:
     """The ``best`` ways to change words to lower options, by the score lost; the first changes nothing.
 
-    Changes are sorted by their loss. A way is extended by the next word in this
+    ``losses`` are those of each word's second option. Changes are sorted by them; the
+    last of the ``best`` ways needs no word beyond the first ``best`` - 1. A way is extended by the next word in this
     order, moves its last change on to it, or takes that word's next option.
     """
-    order = heapq.nsmallest(best, [(o[0][0] - o[1][0], k) for k, o in enumerate(options) if len(o) > 1])
+    order = [change for change in heapq.nsmallest(best - 1, zip(losses, count())) if change[0] < math.inf]
     found, tick = [(0.0, {})], count()
     queue = [(order[0][0], next(tick), 0, {order[0][1]: 1})] if order else []
     while queue and len(found) < best:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+import sentencepiece
 
 from ledgerspark.llm import pieces
 
@@ -65,3 +67,22 @@ def test_next_best_segmentations_are_returned(spark, model):
         found = lattice.encode({1: "one  two", 2: ""}[row.doc_id], 3)
         assert [row.ids, *row.next_ids] == [np.frombuffer(ids, "<i4").tolist() for _, ids in found]
         assert row.scores == [score for score, _ in found]
+
+
+def test_texts_need_no_more_pieces_than_merging(model):
+    """Merging is how the vocabulary was made; likely segmentations are about as short."""
+    lattice = pieces.PieceLattice(open(model, "rb").read())
+    merging = sentencepiece.SentencePieceProcessor(model_file=model)
+    texts = pq.read_table(f"{os.environ['TEST_DATA_DIR']}/sf0.001/documents.parquet")["text"].drop_null().to_pylist()
+    texts = [" ".join(t.split()) for t in texts]
+    own = sum(len(lattice.encode(t, 1)[0][1]) // 4 for t in texts)
+    assert own <= 1.02 * sum(map(len, merging.encode(texts)))
+    ids = np.frombuffer(lattice.encode("The committee published its findings.", 1)[0][1], "<i4")
+    assert [lattice.texts[k] for k in ids] == ["▁The", "▁committee", "▁published", "▁its", "▁findings", "."]
+
+
+def test_only_short_words_are_remembered(model):
+    lattice = pieces.PieceLattice(open(model, "rb").read())
+    for k in range(50):
+        lattice.encode("日本語の文章" * 100 + str(k), 2)
+    assert not lattice.words
