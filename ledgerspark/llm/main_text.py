@@ -30,7 +30,14 @@ FORMULA = frozenset(
     "math semantics mi mn mo ms mtext mspace mrow mfrac msqrt mroot mstyle merror mpadded mphantom menclose mfenced maction "
     "msub msup msubsup munder mover munderover mmultiscripts mprescripts none mtable mtr mlabeledtr mtd maligngroup malignmark mglyph".split()
 )
-INLINE = frozenset("a abbr b bdi bdo big cite code data dfn em font i kbd label mark q s samp small span strike strong sub sup time tt u var ins del annotation annotation-xml".split())
+#: Elements that only mark up words of a sentence: their text, too, belongs to the element around them.
+MARKUP = frozenset("abbr acronym b bdi bdo cite code data dfn em i kbd mark output q rb rp rt rtc ruby s samp strong sub sup tt u var".split())
+#: Elements that stand on lines of their own. All others, unknown ones too, run on within their line.
+BLOCKS = frozenset(
+    "html body address article aside blockquote center details dialog dir div dl dt dd fieldset figcaption figure footer form "
+    "h1 h2 h3 h4 h5 h6 header hgroup hr legend li listing main menu nav ol optgroup option p plaintext pre search section summary "
+    "ul table caption colgroup thead tbody tfoot tr td th xmp".split()
+)
 #: Open elements that a start tag ends, and the elements that shelter them.
 ENDED_BY = {
     **dict.fromkeys("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul figure".split(), ("p",)),
@@ -51,48 +58,56 @@ class Page(HTMLParser):
         self.tags, self.parents, self.names = ["html"], [-1], [frozenset()]
         self.texts: list[tuple[int, int, str]] = []
         self.open, self.block, self.hidden = [0], 0, 0
+        self.depths: dict[str, list[int]] = {}
+        self.shelters = [0]
         self.feed(html)
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in FORMULA:
+        if tag in FORMULA or tag in MARKUP:
             return
         if tag in VOID:
             if tag == "hr":
                 self.block += 1
-            self.texts.append((self.open[-1], self.block, " "))
+            elif tag == "br":
+                self.texts.append((self.open[-1], self.block, " "))
             return
-        ended = ENDED_BY.get(tag, ())
-        for depth in range(len(self.open) - 1, 0, -1):
-            own = self.tags[self.open[depth]]
-            if own in ended:
-                self._end(depth)
-                break
-            if own in SHELTER and own not in ended:
-                break
+        ended = max((self._depth(t) for t in ENDED_BY.get(tag, ())), default=0)
+        if ended and ended >= self.shelters[-1]:
+            self._end(ended)
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
+        self.depths.setdefault(tag, []).append(len(self.open))
+        if tag in SHELTER:
+            self.shelters.append(len(self.open))
         self.open.append(len(self.tags))
         self.parents.append(self.open[-2])
         self.tags.append(tag)
         self.names.append(frozenset(_NAME_KIND[n] for n in _NAME.findall(named) if n in _NAME_KIND) if named else frozenset())
-        self.block += tag not in INLINE and not self.hidden
+        self.block += tag in BLOCKS and not self.hidden
         self.hidden += tag in HIDDEN
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
+    def _depth(self, tag: str) -> int:
+        """How deep the innermost open element with this tag lies; 0 if none is open."""
+        depths = self.depths.get(tag)
+        return depths[-1] if depths else 0
+
     def _end(self, depth: int) -> None:
         for node in reversed(self.open[depth:]):
-            self.hidden -= self.tags[node] in HIDDEN
-            self.block += self.tags[node] not in INLINE and not self.hidden
+            tag = self.tags[node]
+            self.depths[tag].pop()
+            if tag in SHELTER:
+                self.shelters.pop()
+            self.hidden -= tag in HIDDEN
+            self.block += tag in BLOCKS and not self.hidden
         del self.open[depth:]
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.tags[self.open[depth]] == tag:
-                return self._end(depth)
-            if self.tags[self.open[depth]] in SHELTER and tag in INLINE | {"p"}:
-                return None
+        depth = self._depth(tag)
+        if depth and (depth > self.shelters[-1] or (tag in BLOCKS and tag != "p")):
+            self._end(depth)
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:
@@ -193,7 +208,9 @@ def extract_main_text(pages: DataFrame, html: str = "html", name: str = "text")
     """The pages with their main text in column ``name`` instead of ``html``.
 
     White space inside a block becomes one space, blocks are joined by line
-    breaks. NULL, empty and text-free pages give an empty text. All rows stay.
+    breaks. NULL, empty and text-free pages give an empty text. All rows stay,
+    repeated ones too; an empty table gives an empty result. A column that is already
+    called ``name`` is replaced.
     """
     trees = learn_main_text()
     others = [c for c in pages.columns if c not in (html, name)]

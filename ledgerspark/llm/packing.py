@@ -21,8 +21,9 @@ from ledgerspark.sources.tables import materialise
 
 #: Split rule of the byte-level vocabulary.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Encoded words that a worker remembers.
+#: Encoded words that a worker remembers, and the characters of the longest of them: under 150 MB.
 REMEMBERED = 400_000
+LONGEST_REMEMBERED = 40
 #: Pieces of one length are numbered in so many parts at once.
 RANK_PARTS = 256
 END_OF_DOCUMENT = 0
@@ -57,9 +58,11 @@ def text_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
 
     class SpacedWords(dict):
         def __missing__(self, word: str) -> bytes:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            out = self[word] = encoded(" " + word)
+            out = encoded(" " + word)
+            if len(word) <= LONGEST_REMEMBERED:
+                if len(self) >= REMEMBERED:
+                    self.clear()
+                self[word] = out
             return out
 
     words = SpacedWords()

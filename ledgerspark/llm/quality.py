@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 FEATURES = 1 << 18
 #: Graded documents that the model is fitted on, about.
 FIT_DOCUMENTS = 20_000
+#: Words that a worker remembers, and the characters of the longest of them: under 200 MB.
+REMEMBERED = 500_000
+LONGEST_REMEMBERED = 40
 _SHAPES = ((re.compile(r"[A-ZÀ-Þ]+"), "A"), (re.compile(r"[a-zß-ÿ]+"), "a"), (re.compile(r"[0-9]+"), "0"))
 
 
@@ -35,12 +38,14 @@ class FeatureHasher:
         self.known: dict[str, tuple[int, str]] = {}
 
     def _describe(self, word: str) -> tuple[int, str]:
-        shape = word[:40]
+        shape = word
         for pattern, letter in _SHAPES:
             shape = pattern.sub(letter, shape)
-        if len(self.known) > 500_000:
-            self.known.clear()
-        found = self.known[word] = (_hash("w " + word.strip(".,;:!?\"'()").lower()), shape)
+        found = (_hash("w " + word.strip(".,;:!?\"'()").lower()), shape)
+        if len(word) <= LONGEST_REMEMBERED:
+            if len(self.known) >= REMEMBERED:
+                self.known.clear()
+            self.known[word] = found
         return found
 
     def features(self, text: str | None) -> list[int]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from ledgerspark.llm.layouts import labelled_page
 from ledgerspark.llm.main_text import Page, extract_main_text, learn_main_text, main_texts
 
@@ -26,6 +28,22 @@ def test_formulas_stay_in_their_sentence():
     assert "\nWith E=mc2 second bold part." in text and "mc^2" not in text
 
 
+def test_elements_within_a_line_do_not_break_it():
+    inside = "super<wbr>cali <ruby>kan<rt>ji</rt></ruby> <acronym>EU</acronym> <output>5</output> H<sub>2</sub>O <x-term>own</x-term> <button>Share</button>end. "
+    text = main_texts([PAGE.replace("Second <b>", f"{inside}Second <b>")], learn_main_text())[0]
+    assert "\nsupercali kanji EU 5 H2O own end. Second bold part." in text
+
+
+def test_time_grows_with_the_number_of_unclosed_tags():
+    def seconds(tags):
+        begun = time.process_time()
+        Page("<div><p>" + "<font>x" * tags + "</i><li>" * 100)
+        return time.process_time() - begun
+
+    seconds(1_000)
+    assert seconds(100_000) < 40 * seconds(10_000)
+
+
 def test_unseen_layouts():
     trees, clean, whole = learn_main_text(), 0, 0
     for seed in range(10_000, 10_200):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.jobs import held_out
-from ledgerspark.llm.quality import grade_documents, learn_grades
+from ledgerspark.llm.quality import FeatureHasher, grade_documents, learn_grades
 
 
 def test_grades_of_unseen_documents(spark, data_dir):
@@ -25,3 +25,10 @@ def test_odd_texts(odd_docs, no_docs):
     assert len(rows) == odd_docs.count() and all(0 <= r.expected_grade <= 2 and 0 <= r.tail_probability <= 1 for r in rows)
     empty = learn_grades(no_docs, F.lit(1))
     assert {r.tail_probability for r in grade_documents(odd_docs, empty).collect()} == {0.5} and grade_documents(no_docs, empty).count() == 0
+
+
+def test_whole_words_count_and_only_short_ones_are_remembered():
+    hasher = FeatureHasher()
+    assert hasher._describe("a" * 50 + "7")[1] == "a0"
+    hasher.features(" ".join("字" * 5000 + str(k) for k in range(20)))
+    assert not hasher.known
