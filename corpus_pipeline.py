@@ -7,6 +7,7 @@ the last keep the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerspark.llm import exact, jobs, language, packing, sanitise, simhash
 from ledgerspark.sources.tables import materialise
@@ -15,8 +16,8 @@ from ledgerspark.sources.tables import materialise
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without any letter, whose language cannot be determined; all others stay, also if no language could be learned."""
     profiles = language.learn_profiles(docs.where(~jobs.held_out()))
-    found = language.identify_language(docs, profiles, keep=tuple(docs.columns))
-    return found.where((found.lang_pred != language.UNDETERMINED) | found.text.rlike(r"\p{L}")).select(docs.columns)
+    found = language.identify_language(docs, profiles, keep=(F.struct(*docs.columns).alias("document"),))
+    return found.where((F.col("lang_pred") != language.UNDETERMINED) | F.col("document.text").rlike(r"\p{L}")).select("document.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
