@@ -106,10 +106,11 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", id_column: str = "d
 
     All rows and other columns stay. Lines are compared without surrounding
     blanks; blank lines stay and do not break a run. Rows that repeat both id and
-    text are one document. NULL and empty texts stay as they are.
+    text are one document. NULL and empty texts stay as they are. A column that is
+    already called ``removed_lines`` is replaced.
     """
     gone = later_copies(docs, text, id_column, least_words).select(F.col("id").alias("__id"), F.col("key").alias("__key"), F.col("lines").alias("__gone"))
     joined = docs.join(gone, F.col(id_column).eqNullSafe(F.col("__id")) & (F.xxhash64(text) == F.col("__key")), "left")
     left = F.array_join(F.filter(F.split(F.col(text), "\n"), lambda x, k: ~F.array_contains("__gone", k)), "\n")
     shorter = F.when(F.col("__gone").isNull(), F.col(text)).otherwise(left)
-    return joined.withColumn(text, shorter).select(*docs.columns, F.coalesce(F.size("__gone"), F.lit(0)).alias("removed_lines"))
+    return joined.withColumn(text, shorter).select(*[c for c in docs.columns if c != "removed_lines"], F.coalesce(F.size("__gone"), F.lit(0)).alias("removed_lines"))

@@ -43,3 +43,9 @@ def test_odd_documents(odd_docs, no_docs):
     found = drop_repeated_lines(odd_docs)
     assert found.count() == odd_docs.count() and found.columns == [*odd_docs.columns, "removed_lines"]
     assert drop_repeated_lines(no_docs).count() == 0
+
+
+def test_count_of_an_earlier_run_is_replaced(spark):
+    docs = spark.createDataFrame([(1, "a\nb", 5), (2, None, 5)], "doc_id long, text string, removed_lines int")
+    found = drop_repeated_lines(docs)
+    assert found.columns == docs.columns and [r.removed_lines for r in found.collect()] == [0, 0]
