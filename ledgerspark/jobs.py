@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import presets
-from .operators import audit, hierarchy, identities, indicators, landing, normalize, revisions, universe
-from .plans import consolidate, curate, ingest, scorecard
+from .operators import audit, hierarchy, history, identities, indicators, landing, normalize, revisions, universe
+from .plans import consolidate, curate, ingest, publish, scorecard
 from .sources import archives
 from .sources.tables import materialise, read_table, replace_table, run_folder
 from .specs import (
@@ -35,6 +35,7 @@ LANDING = "landing_archives"
 LEDGER = "load_log"
 ANNUAL = "annual_archives"
 ANNUAL_LEDGER = "annual_load_log"
+EXTRA = "extra_archives"
 
 
 def load(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -616,3 +617,46 @@ def refresh_curated_tables(spark: SparkSession, base: str) -> DataFrame:
         ingest.IngestLayout(f"{root}/landing"),
         LayerLayout(f"{root}/layers"),
     )
+
+
+def _deliveries(spark: SparkSession, base: str, feed: str) -> DataFrame:
+    """All files of a feed, loaded or not; each has a name of its own, as a path may be delivered again."""
+    tables = [load(spark, base, t).withColumn("lote", F.concat_ws("/", F.lit(t), "archive_id", "lote")) for t in (LANDING, EXTRA)]
+    return landing.landing_files(tables[0].unionByName(tables[1])).filter(F.col("dataset") == feed)
+
+
+def company_history(spark: SparkSession, base: str) -> DataFrame:
+    """Each company's registry entry over time, from all delivered snapshots."""
+    files = _deliveries(spark, base, "CAD")
+    lines = ingest.landed_lines(spark, files, ("cad_cia_aberta",), ["CNPJ_CIA", "DT_REG", *history.REGISTRY_STATE])
+    snapshots = files.select("arquivo_origem", "published_at")
+    return history.company_history(lines.join(snapshots, "arquivo_origem"), snapshots)
+
+
+def auditor_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Every change of a company's auditors, from all delivered reference forms."""
+    columns = {"CNPJ_Companhia": "CNPJ_CIA", "Data_Referencia": "DT_REFER", "Versao": "VERSAO", "CPF_CNPJ_Auditor": "auditor"}
+    lines = ingest.landed_lines(spark, _deliveries(spark, base, "FRE"), ("fre_cia_aberta_auditor",), list(columns))
+    return history.auditor_changes(lines.select(*[F.col(c).alias(name) for c, name in columns.items()]))
+
+
+def restated_comparatives(spark: SparkSession, base: str) -> DataFrame:
+    """Prior-period figures that differ from what the company reported for that period."""
+    lines = normalize.restrict_to_companies(load(spark, base, FILING_LINES), _eligible(spark, base))
+
+    def amounts(period: str) -> DataFrame:
+        return normalize.normalize_amounts(normalize.latest_version(normalize.current_period_lines(lines, period)))
+
+    return revisions.restated_comparatives(amounts(presets.CURRENT_PERIOD), amounts(presets.PRIOR_PERIOD))
+
+
+def trailing_year_results(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue and profit of every quarter, the fourth included, and of the twelve months up to its end."""
+    return indicators.trailing_year_results(quarterly_results(spark, base), financial_indicators(spark, base))
+
+
+def publish_curated_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Publish the approved curated tables by year and return the manifest."""
+    s = Silver(spark, base, materialize=True)
+    approvals = scorecard.approved_tables(scorecard.quality_scorecard(s.bp, s.dre, s.dfc))
+    return publish.publish_tables(spark, s.tables, approvals, run_folder(spark, "published"))

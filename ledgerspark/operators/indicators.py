@@ -85,6 +85,30 @@ def quarterly_results(lines: DataFrame, balance_table: str, income_table: str) -
     return figures.withColumn("crescimento_receita", growth_over_year("receita"))
 
 
+def trailing_year_results(quarterly: DataFrame, annual: DataFrame) -> DataFrame:
+    """Revenue and profit of each quarter and of the twelve months up to its end.
+
+    The fourth quarter is the annual figure minus the other three. A sum that
+    lacks a quarter is NULL. Dates that end no calendar quarter are left out.
+    """
+    day = F.col("DT_REFER")
+    quarters = quarterly.where(day.rlike("^[0-9]{4}-(03-31|06-30|09-30)$")).select(*COMPANY_DATE, "receita", "lucro")
+    years = annual.where(day.rlike("^[0-9]{4}-12-31$")).select(*COMPANY_DATE, "receita", F.col("lucro_liquido").alias("lucro"))
+    number = day.substr(1, 4).cast("int") * 4 + F.floor(day.substr(6, 2).cast("int") / 3)
+    in_order = Window.partitionBy("CNPJ_CIA").orderBy("_quarter")
+
+    def total(name: str, first: int, last: int) -> Column:
+        span = in_order.rangeBetween(first, last)
+        return F.when(F.count(name).over(span) == last - first + 1, F.sum(name).over(span))
+
+    def own(name: str) -> Column:
+        return F.when(F.col("_quarter") % 4 == 0, F.col(name) - total(name, -3, -1)).otherwise(F.col(name)).cast(DECIMAL)
+
+    names = ("receita", "lucro")
+    figures = quarters.union(years).withColumn("_quarter", number.cast("int")).withColumns({name: own(name) for name in names})
+    return figures.withColumns({f"{name}_12m": total(name, -3, 0).cast(DECIMAL) for name in names}).drop("_quarter")
+
+
 #: Who shares in the value that a company adds, and the account that holds each part.
 VALUE_ADDED = "7.07"
 VALUE_SHARES = {"pessoal": "7.08.01", "impostos": "7.08.02", "terceiros": "7.08.03", "socios": "7.08.04"}

@@ -34,16 +34,16 @@ def tag_source_table(lines: DataFrame, tables=presets.STATEMENT_TABLES) -> DataF
     return lines.withColumn("_origem_tabela", table).filter(F.col("_origem_tabela").isin(*tables))
 
 
-def current_period(lines: DataFrame) -> DataFrame:
-    """Current-period lines; for the equity statement only its consolidated column."""
+def current_period(lines: DataFrame, period: str = presets.CURRENT_PERIOD) -> DataFrame:
+    """Lines of the current (or another) period; for the equity statement only its consolidated column."""
     is_equity = F.col("_origem_tabela") == presets.EQUITY_TABLE
     equity_ok = F.coalesce(F.col("COLUNA_DF").ilike(presets.EQUITY_TOTAL_COLUMN), F.lit(False))
-    return lines.filter(F.col("ORDEM_EXERC") == presets.CURRENT_PERIOD).filter(~is_equity | equity_ok)
+    return lines.filter(F.col("ORDEM_EXERC") == period).filter(~is_equity | equity_ok)
 
 
-def current_period_lines(filing_lines: DataFrame) -> DataFrame:
+def current_period_lines(filing_lines: DataFrame, period: str = presets.CURRENT_PERIOD) -> DataFrame:
     """Current lines of the seven consolidated tables, tagged with their table."""
-    return current_period(tag_source_table(filing_lines))
+    return current_period(tag_source_table(filing_lines), period)
 
 
 def latest_version(

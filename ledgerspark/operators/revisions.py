@@ -1,4 +1,4 @@
-"""What changed between two runs of the curated tables."""
+"""What changed between two runs of the curated tables, and between a year's report and the next one."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.amounts import DECIMAL
+
 FILING = ["tabela", "CNPJ_CIA", "DT_REFER"]
 
 
@@ -38,3 +40,32 @@ def table_revisions(before: dict[str, DataFrame], after: dict[str, DataFrame]) -
         F.sum(changed).alias("linhas_alteradas"),
     )
     return filings.where("linhas_adicionadas + linhas_removidas + linhas_alteradas > 0")
+
+
+COMPARED = ["_origem_tabela", "CNPJ_CIA", "DT_FIM_EXERC"]
+COMPARATIVE = ["_origem_tabela", "CNPJ_CIA", "DT_REFER", "DT_FIM_EXERC"]
+
+
+def restated_comparatives(reported: DataFrame, comparative: DataFrame, rounding: int = 1000) -> DataFrame:
+    """Accounts whose prior-period figure in a filing differs from what the company reported for that period itself.
+
+    A figure is the highest amount of an account, so repeated lines count once,
+    and 0 where a side lacks the account. Gaps up to ``rounding`` are no
+    restatement. Periods without a report of their own are not compared.
+    """
+    figure = F.max("VL_CONTA_TRATADO")
+    none = F.lit(None).cast(DECIMAL)
+    own = reported.select("_origem_tabela", "CNPJ_CIA", F.col("DT_REFER").alias("DT_FIM_EXERC"), "CD_CONTA", "VL_CONTA_TRATADO")
+    own = own.groupBy(*COMPARED, "CD_CONTA").agg(figure.alias("valor_original"))
+    later = comparative.groupBy(*COMPARATIVE, "CD_CONTA").agg(figure.alias("valor_reapresentado"))
+    before = own.join(later.select(*COMPARATIVE).distinct(), COMPARED).withColumn("valor_reapresentado", none)
+    after = later.join(own.select(*COMPARED).distinct(), COMPARED, "left_semi").withColumn("valor_original", none)
+    sides = {side: F.coalesce(F.max(side), F.lit(0)).cast(DECIMAL).alias(side) for side in ("valor_original", "valor_reapresentado")}
+    gap = (F.col("valor_reapresentado") - F.col("valor_original")).cast(DECIMAL)
+    return (
+        before.unionByName(after)
+        .groupBy(*COMPARATIVE, "CD_CONTA")
+        .agg(*sides.values())
+        .withColumn("diferenca", gap)
+        .where(F.abs("diferenca") > rounding)
+    )

@@ -127,7 +127,7 @@ def landed_lines(spark: SparkSession, files: DataFrame, tables: tuple[str, ...],
     """Good records of all readable files that belong in the given raw tables, loaded or not.
 
     Columns are found by name in any case, and NULL where a member lacks them;
-    ``_origem_tabela`` holds the table.
+    ``_origem_tabela`` holds the table, ``arquivo_origem`` the file.
     """
     year, dataset = archives.file_year(F.col("file_name")), archives.file_dataset(F.col("file_name"))
     target = archives.member_target(F.col("membro"), year, archives.feed_prefix(dataset))
@@ -135,7 +135,7 @@ def landed_lines(spark: SparkSession, files: DataFrame, tables: tuple[str, ...],
     headers = L.member_headers(parsed).select("arquivo_origem", "membro", "tabela_destino", "cabecalho")
     good = parsed.filter((F.col("linha") >= 1) & (F.col("n_campos") <= F.col("n_cabecalho")))
     values = [_field(c).alias(c) for c in columns]
-    return good.join(headers, ["arquivo_origem", "membro"]).select(*values, F.col("tabela_destino").alias("_origem_tabela"))
+    return good.join(headers, ["arquivo_origem", "membro"]).select(*values, "arquivo_origem", F.col("tabela_destino").alias("_origem_tabela"))
 
 
 def _field(column: str) -> Column:

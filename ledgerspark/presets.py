@@ -41,6 +41,7 @@ EQUITY_TABLE = "dfp_cia_aberta_dmpl_con"
 EQUITY_TOTAL_COLUMN = "Patrim%nio%L%quido%Consolidado"
 
 CURRENT_PERIOD = "ÚLTIMO"
+PRIOR_PERIOD = "PENÚLTIMO"
 
 # Scale rule: amounts whose upper-cased, trimmed scale contains this word are
 # thousands; per-share codes under the exempt prefix are never scaled.

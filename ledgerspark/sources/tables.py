@@ -8,6 +8,7 @@ the old rows or the new ones, never a mixture.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -112,16 +113,20 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
 
 
 def replace_table(df: DataFrame, path: str, partition_by=()) -> None:
-    """Replace a table in full with the frame's rows.
+    """Replace a table in full with the frame's rows."""
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    replace_dataset(df.sparkSession, path, writer.parquet)
+
+
+def replace_dataset(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Replace all that a path holds with what ``write`` puts into the folder it is given.
 
-    The rows are written beside the current version. One rename then makes them
-    the table, so a write that stops early changes nothing. Versions that were
+    The folder lies beside the current version. One rename then makes it the
+    current one, so a write that stops early changes nothing. Versions that were
     replaced stay on disk, for readers that still use them.
     """
-    spark = df.sparkSession
     version = uuid.uuid4().hex
-    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
-    writer.parquet(f"{path}/{VERSIONS}/{version}")
+    write(f"{path}/{VERSIONS}/{version}")
     new, fs = _open(spark, f"{path}/{CURRENT}-{version}")
     stream = fs.create(new)
     stream.writeBytes(f"{version}\n")

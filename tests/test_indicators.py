@@ -4,8 +4,14 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from ledgerspark.operators.indicators import financial_indicators, quarterly_results, sector_benchmarks, value_added_distribution
-from ledgerspark.operators.revisions import table_revisions
+from ledgerspark.operators.indicators import (
+    financial_indicators,
+    quarterly_results,
+    sector_benchmarks,
+    trailing_year_results,
+    value_added_distribution,
+)
+from ledgerspark.operators.revisions import restated_comparatives, table_revisions
 
 CURATED = "CNPJ_CIA string, DT_REFER string, SETOR_ATIV string, DT_REFER_ANO int, CD_CONTA string, VL_CONTA_TRATADO decimal(28,10)"
 LINES = "CNPJ_CIA string, DT_REFER string, CD_CONTA string, DS_CONTA string, VL_CONTA_TRATADO decimal(28,10)"
@@ -70,3 +76,34 @@ def test_added_value_is_split_among_those_who_share_it(spark):
     lines = spark.createDataFrame([(c, "d", code, "", None if v is None else Decimal(v)) for c, code, v in rows], LINES)
     found = {r.CNPJ_CIA: (r.status, r.pct_pessoal) for r in value_added_distribution(lines).collect()}
     assert found == {"a": ("CONSISTENTE", 0.4), "b": ("INCONSISTENTE", 0.4), "c": ("INCONSISTENTE", 0.4), "d": ("SEM_DADOS", None)}
+
+
+def test_fourth_quarter_is_what_the_year_leaves_and_twelve_months_need_four_quarters(spark):
+    amount = lambda v: None if v is None else Decimal(v)
+    quarters = [
+        ("a", "2020-03-31", 20, 1), ("a", "2020-06-30", 30, None), ("a", "2020-09-30", 10, 1), ("a", "2020-10-31", 7, 7),
+        ("a", "2021-03-31", 25, 2), ("b", "2020-03-31", 5, 5),
+    ]
+    years = [("a", "2020-12-31", 100, 9), ("b", "2020-12-31", 50, 5), ("a", "2021-06-30", 1, 1)]
+    frame = lambda rows, profit: spark.createDataFrame(
+        [(c, d, amount(r), amount(p)) for c, d, r, p in rows], f"CNPJ_CIA string, DT_REFER string, receita decimal(28,10), {profit} decimal(28,10)"
+    )
+    found = {(r.CNPJ_CIA, r.DT_REFER): tuple(r)[2:] for r in trailing_year_results(frame(quarters, "lucro"), frame(years, "lucro_liquido")).collect()}
+    assert found == {
+        ("a", "2020-03-31"): (20, 1, None, None), ("a", "2020-06-30"): (30, None, None, None), ("a", "2020-09-30"): (10, 1, None, None),
+        ("a", "2020-12-31"): (40, None, 100, None), ("a", "2021-03-31"): (25, 2, 105, None),
+        ("b", "2020-03-31"): (5, 5, None, None), ("b", "2020-12-31"): (None, None, None, None),
+    }
+
+
+def test_comparatives_count_as_restated_beyond_rounding_only(spark):
+    schema = "_origem_tabela string, CNPJ_CIA string, DT_REFER string, DT_FIM_EXERC string, CD_CONTA string, VL_CONTA_TRATADO decimal(28,10)"
+    frame = lambda *rows: spark.createDataFrame([(t, "a", d, e, c, None if v is None else Decimal(v)) for t, d, e, c, v in rows], schema)
+    reported = frame(*[("t", "2020", "2020", c, v) for c, v in (("1", 50000), ("2", 50000), ("3", 7000), ("5", None))])
+    later = frame(
+        *[("t", "2021", "2020", c, v) for c, v in (("1", 51000), ("2", 51001), ("4", 7000), ("5", 10))],
+        ("t", "2020", "2019", "1", 99999), ("u", "2021", "2020", "1", 99999), ("t", "2021", None, "1", 99999),
+    )
+    expected = [("2", 50000, 51001, 1001), ("3", 7000, 0, -7000), ("4", 0, 7000, 7000)]
+    for a, b in ((reported, later), (reported.union(reported), later.union(later))):
+        assert sorted(tuple(r)[4:] for r in restated_comparatives(a, b).collect()) == expected
