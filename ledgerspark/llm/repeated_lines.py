@@ -101,6 +101,18 @@ def later_copies(docs: DataFrame, text: str = "text", id_column: str = "doc_id",
     return repeated.join(later.distinct(), PLACE).groupBy("id", "key").agg(F.sort_array(F.collect_list("line")).alias("lines"))
 
 
+def _without(text: Column, gone: Column) -> Column:
+    """The text without the lines of the ascending numbers ``gone``.
+
+    These become one mark per line, so no line is searched for in the list and
+    long texts take linear time.
+    """
+    lines = F.split(text, "\n")
+    before, at = F.concat(F.array(F.lit(-1)), gone), F.concat(gone, F.array(F.size(lines)))
+    marks = F.flatten(F.zip_with(before, at, lambda a, b: F.array_append(F.array_repeat(F.lit(False), b - a - 1), F.lit(True))))
+    return F.array_join(F.zip_with(lines, marks, lambda line, mark: F.when(~mark, line)), "\n")
+
+
 def drop_repeated_lines(docs: DataFrame, text: str = "text", id_column: str = "doc_id", least_words: int = 50) -> DataFrame:
     """The documents without later copies of repeated runs of lines, and ``removed_lines``, how many went.
 
@@ -111,6 +123,5 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", id_column: str = "d
     """
     gone = later_copies(docs, text, id_column, least_words).select(F.col("id").alias("__id"), F.col("key").alias("__key"), F.col("lines").alias("__gone"))
     joined = docs.join(gone, F.col(id_column).eqNullSafe(F.col("__id")) & (F.xxhash64(text) == F.col("__key")), "left")
-    left = F.array_join(F.filter(F.split(F.col(text), "\n"), lambda x, k: ~F.array_contains("__gone", k)), "\n")
-    shorter = F.when(F.col("__gone").isNull(), F.col(text)).otherwise(left)
+    shorter = F.when(F.col("__gone").isNull(), F.col(text)).otherwise(_without(F.col(text), F.col("__gone")))
     return joined.withColumn(text, shorter).select(*[c for c in docs.columns if c != "removed_lines"], F.coalesce(F.size("__gone"), F.lit(0)).alias("removed_lines"))
