@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,8 +24,11 @@ def parse_amount(text: Column) -> Column:
 
 
 def truncate(amount: Column) -> Column:
-    """Truncate toward zero (``-12.7`` -> ``-12``); ``floor`` would give -13."""
-    return amount - amount % 1
+    """Truncate toward zero (``-12.7`` -> ``-12``); ``floor`` would give -13.
+
+    An amount has up to 18 digits before the point, which fit a long.
+    """
+    return amount.cast("bigint").cast("decimal(18,0)")
 
 
 def scale_amount(
@@ -35,8 +40,8 @@ def scale_amount(
     factor: int = presets.THOUSANDS_FACTOR,
 ) -> Column:
     """First match wins: exempt code unchanged; thousands truncated then scaled."""
-    return to_decimal(
-        F.when(code.startswith(exempt_prefix), amount)
-        .when(F.upper(F.trim(scale)).contains(word), truncate(amount) * factor)
-        .otherwise(amount)
+    return (
+        F.when(code.startswith(exempt_prefix), to_decimal(amount))
+        .when(F.upper(F.trim(scale)).contains(word), to_decimal(truncate(amount) * F.lit(Decimal(factor))))
+        .otherwise(to_decimal(amount))
     )

@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from .. import presets
 
 
-def source_table(member: Column) -> Column:
-    """Raw table of a statement member: lower-cased, minus '.csv' and final '_<year>'."""
-    base = F.regexp_replace(F.lower(member), r"\.csv$", "")
-    return F.regexp_replace(base, r"_[0-9]{4}$", "")
+def source_table(member: Column, tables=presets.STATEMENT_TABLES) -> Column:
+    """Which of the tables a statement member belongs in: its lower-cased name minus '.csv' and final '_<year>'; empty if none."""
+    names = "|".join(re.escape(t) for t in tables)
+    return F.regexp_extract(F.lower(member), rf"\A({names})(_[0-9]{{4}})?(\.csv)?\z", 1)
 
 
 def classify_title(title: Column, rules=presets.STATEMENT_TITLE_RULES) -> Column:
-    """Statement type by the first phrase contained in upper(trim(title))."""
-    norm = F.upper(F.trim(title))
+    """Statement type by the first phrase contained in a trimmed, upper-case title."""
     expr = None
     for phrase, code in rules:
-        cond = F.coalesce(norm.contains(phrase), F.lit(False))
+        cond = F.coalesce(title.contains(phrase), F.lit(False))
         expr = F.when(cond, F.lit(code)) if expr is None else expr.when(cond, F.lit(code))
     return expr.otherwise(F.lit(presets.UNCLASSIFIED_STATEMENT))
 

@@ -7,11 +7,12 @@ after it, so a zero in the latest version never lets an older one back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import presets
 from ..functions import (
+    DECIMAL,
     classify_title,
     digit_count,
     iso_date,
@@ -22,16 +23,25 @@ from ..functions import (
 )
 
 
+def with_value(lines: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, but the value is computed once per line, however many later filters and columns use it.
+
+    Filters on a plain column repeat its whole expression each time. With the
+    expressions here, that makes reading the lines several times slower.
+    """
+    return lines.select("*", F.explode(F.array(value)).alias("_value")).withColumn(name, F.col("_value")).drop("_value")
+
+
 def tag_source_table(lines: DataFrame, tables=presets.STATEMENT_TABLES) -> DataFrame:
     """Add ``_origem_tabela`` and keep the given tables.
 
     It follows from the member name, unless a line already says which table it
     was landed in.
     """
-    table = source_table(F.col("arquivo_membro"))
+    table = source_table(F.col("arquivo_membro"), tables)
     if "_origem_tabela" in lines.columns:
         table = F.coalesce("_origem_tabela", table)
-    return lines.withColumn("_origem_tabela", table).filter(F.col("_origem_tabela").isin(*tables))
+    return with_value(lines, "_origem_tabela", table).filter(F.col("_origem_tabela").isin(*tables))
 
 
 def current_period(lines: DataFrame, period: str = presets.CURRENT_PERIOD) -> DataFrame:
@@ -71,12 +81,20 @@ def latest_version(
     )
 
 
+def scale_amounts(lines: DataFrame) -> DataFrame:
+    """Add the scaled decimal amount; every line stays."""
+    amount = scale_amount(parse_amount(F.col("VL_CONTA")), F.col("ESCALA_MOEDA"), F.col("CD_CONTA"))
+    return with_value(lines, "VL_CONTA_TRATADO", amount)
+
+
+def has_amount() -> Column:
+    """Lines whose scaled amount is not exactly 0; an unreadable one counts as an amount."""
+    return ~F.col("VL_CONTA_TRATADO").eqNullSafe(F.lit(0).cast(DECIMAL))
+
+
 def normalize_amounts(lines: DataFrame) -> DataFrame:
     """Add the scaled decimal amount and drop lines whose amount is exactly 0."""
-    amount = scale_amount(parse_amount(F.col("VL_CONTA")), F.col("ESCALA_MOEDA"), F.col("CD_CONTA"))
-    return lines.withColumn("VL_CONTA_TRATADO", amount).filter(
-        ~F.col("VL_CONTA_TRATADO").eqNullSafe(F.lit(0))
-    )
+    return scale_amounts(lines).filter(has_amount())
 
 
 def restrict_to_companies(lines: DataFrame, company_ids: DataFrame, compat: bool = False) -> DataFrame:
@@ -92,7 +110,8 @@ def restrict_to_companies(lines: DataFrame, company_ids: DataFrame, compat: bool
 
 def classify_statement(lines: DataFrame) -> DataFrame:
     """Add ``GRUPO_DFP_TRATADO``: BP, DRE, DFC, DRA, DMPL, DVA or VALIDAR."""
-    return lines.withColumn("GRUPO_DFP_TRATADO", classify_title(F.col("GRUPO_DFP")))
+    titled = with_value(lines, "_title", F.upper(F.trim(F.col("GRUPO_DFP"))))
+    return titled.withColumn("GRUPO_DFP_TRATADO", classify_title(F.col("_title"))).drop("_title")
 
 
 def derive_periods(lines: DataFrame) -> DataFrame:

@@ -57,6 +57,12 @@ def test_full_lines_are_shuffled_once(spark, data_dir, planned_for_large_tables,
     assert sum("DENOM_CIA" in columns for columns in moved) == 1
 
 
+def test_filters_do_not_repeat_the_work_on_a_line(spark, data_dir, planned_for_large_tables):
+    plan = _formatted(spark, jobs.Silver(spark, f"{data_dir}/sf0.001").lines_of("DRE"))
+    conditions = re.findall(r"^Condition : (.*)", plan, re.M)
+    assert conditions and not any(word in c for c in conditions for word in ("regexp", "try_cast(trim(VL_CONTA", "upper("))
+
+
 def test_drilldown_reads_one_company(spark, data_dir):
     plan = _formatted(spark, jobs.filing_drilldown(spark, f"{data_dir}/sf0.001"))
     scans = [p for p in re.findall(r"PushedFilters: \[(.*)\]\nReadSchema: (.*)", plan) if "CD_CONTA" in p[1]]
