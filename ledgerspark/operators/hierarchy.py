@@ -150,11 +150,38 @@ def leaf_descendant_sums(leaves: DataFrame, keys: list[str], amount: str = "VL_C
     )
 
 
+def with_leaf_sums(accounts: DataFrame, keys: list[str], amount: str) -> DataFrame:
+    """Accounts with ``_sum``, the amounts of all leaves below them; NULL without any.
+
+    ``accounts`` has one row per filing and code. Each goes on as itself and, if
+    it is a leaf, to its ancestors, so the accounts are worked out once and not joined with themselves.
+    """
+    own = F.struct(F.col("CD_CONTA").alias("_to"), F.lit(True).alias("_own"))
+    above = F.transform(ancestors(F.col("CD_CONTA")), lambda a: F.struct(a["ANCESTRAL"].alias("_to"), F.lit(False).alias("_own")))
+    sent = accounts.select("*", F.inline(F.when(F.col("IS_LEAF") & F.col("CD_CONTA").isNotNull(), F.concat(F.array(own), above)).otherwise(F.array(own))))
+    kept = [c for c in accounts.columns if c not in (*keys, "CD_CONTA")]
+    return (
+        sent.groupBy(*keys, F.col("_to").alias("CD_CONTA"))
+        .agg(
+            F.bool_or("_own").alias("_own"),
+            *[F.first(F.when(F.col("_own"), F.col(c)), ignorenulls=True).alias(c) for c in kept],
+            F.sum(F.when(~F.col("_own"), F.coalesce(F.col(amount), F.lit(0)))).cast(DECIMAL).alias("_sum"),
+        )
+        .filter("_own")
+        .drop("_own")
+    )
+
+
+def is_off(amount: Column, tolerance: float = 1.0) -> Column:
+    """Whether an amount of an account with ``IS_LEAF`` and ``_sum`` is to be replaced by that sum: a parent's that is NULL or differs."""
+    total = F.col("_sum")
+    return F.coalesce(~F.col("IS_LEAF") & total.isNotNull() & (amount.isNull() | (F.abs(amount - total) > tolerance)), F.lit(False))
+
+
 def with_rebuilt_amounts(lines: DataFrame, tolerance: float = 1.0) -> DataFrame:
     """Replace amounts of non-leaf lines that are NULL or off their ``_sum``, and flag them in ``FLAG_RECONSTRUCAO``."""
     amount, total = F.col("VL_CONTA_TRATADO"), F.col("_sum")
-    off = ~F.col("IS_LEAF") & total.isNotNull() & (amount.isNull() | (F.abs(amount - total) > tolerance))
-    change = F.coalesce(off, F.lit(False))
+    change = is_off(amount, tolerance)
     return lines.withColumns({"VL_CONTA_TRATADO": F.when(change, total).otherwise(amount).cast(DECIMAL), "FLAG_RECONSTRUCAO": change})
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import presets
@@ -27,6 +27,27 @@ def term_mask(term: Term) -> Column:
     return F.coalesce(code.isin(*term.codes), F.lit(False))
 
 
+def _verdict(identity: Identity, terms: dict[str, tuple[Column, Column]]) -> Column:
+    # ``terms`` has each term's sum and number of lines.
+    total = reduce(lambda a, b: a + b, [terms[t.name][0] * t.sign for t in identity.terms])
+    complete = reduce(lambda a, b: a & b, [terms[t.name][1] > 0 for t in identity.terms if t.required], F.lit(True))
+    return (
+        F.when(~complete, F.lit(identity.no_data))
+        .when(F.abs(total) < identity.tolerance, F.lit(identity.passed))
+        .otherwise(F.lit(identity.failed))
+    )
+
+
+def with_identity_status(accounts: DataFrame, amount: str, identity: Identity, keys=FILING_KEY) -> DataFrame:
+    """Accounts with the ``STATUS_MATH`` of their filing; one row per filing and account, whose amount is the sum of its lines."""
+    filing = Window.partitionBy(*keys)
+    terms = {
+        t.name: (F.sum(F.when(term_mask(t), F.col(amount)).otherwise(F.lit(0))).over(filing).cast(DECIMAL), F.count_if(term_mask(t)).over(filing))
+        for t in identity.terms
+    }
+    return accounts.withColumn("STATUS_MATH", _verdict(identity, terms))
+
+
 def identity_status(lines: DataFrame, identity: Identity, keys=FILING_KEY) -> DataFrame:
     """One row per filing with ``STATUS_MATH``.
 
@@ -42,15 +63,7 @@ def identity_status(lines: DataFrame, identity: Identity, keys=FILING_KEY) -> Da
         aggs.append(F.sum(F.when(m, amount).otherwise(F.lit(0))).cast(DECIMAL).alias(f"_t_{t.name}"))
         aggs.append(F.count_if(m).alias(f"_n_{t.name}"))
     per_filing = lines.groupBy(*keys).agg(*aggs)
-    total = reduce(lambda a, b: a + b, [F.col(f"_t_{t.name}") * t.sign for t in identity.terms])
-    complete = reduce(
-        lambda a, b: a & b, [F.col(f"_n_{t.name}") > 0 for t in identity.terms if t.required], F.lit(True)
-    )
-    status = (
-        F.when(~complete, F.lit(identity.no_data))
-        .when(F.abs(total) < identity.tolerance, F.lit(identity.passed))
-        .otherwise(F.lit(identity.failed))
-    )
+    status = _verdict(identity, {t.name: (F.col(f"_t_{t.name}"), F.col(f"_n_{t.name}")) for t in identity.terms})
     return per_filing.select(*keys, status.alias("STATUS_MATH"))
 
 

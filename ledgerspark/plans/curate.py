@@ -9,18 +9,22 @@ then meet it in a single join, whichever statement it is.
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..operators.hierarchy import account_tree, canonical_label, canonicalize_labels, leaf_descendant_sums, with_rebuilt_amounts
-from ..operators.identities import identity_status, term_mask
-from ..operators.normalize import classify_statement
-from ..specs import FILING_KEY, StatementSpec
-from .consolidate import keep_accounts, latest_scaled_lines, typed_lines
+from ..functions import DECIMAL, version_number
+from ..operators.hierarchy import account_tree, canonical_label, canonicalize_labels, is_off, with_leaf_sums, with_rebuilt_amounts
+from ..operators.identities import term_mask, with_identity_status
+from ..operators.normalize import classify_statement, current_period_lines, has_amount, restrict_to_companies, scale_amounts
+from ..operators.universe import select_eligible
+from ..specs import FILING_KEY, STATEMENTS, StatementSpec
+from .consolidate import keep_accounts, typed_lines
 
 KEYS = list(FILING_KEY)
+LINE_ACCOUNT = ["_origem_tabela", *KEYS, "CD_CONTA", "GRUPO_DFP_TRATADO"]
 
 
 def statement_with_sector(consolidated: DataFrame, dimension: DataFrame, statements=("BP", "DRE", "DFC")) -> DataFrame:
@@ -33,37 +37,65 @@ def statement_with_sector(consolidated: DataFrame, dimension: DataFrame, stateme
     return lines.join(dimension.select("CNPJ_CIA", "SETOR_ATIV"), "CNPJ_CIA", "inner")
 
 
-def statement_accounts(lines: DataFrame, dimension: DataFrame, spec: StatementSpec) -> DataFrame:
+def statement_accounts(merged: DataFrame, dimension: DataFrame, spec: StatementSpec) -> DataFrame:
     """One row per filing and account of a statement, with all that a curated line takes from its filing.
 
-    ``lines`` are all consolidated lines of the filings, as any statement's
-    account can make another one a parent.
+    ``merged`` are all consolidated lines of the filings as ``merge_lines`` gives
+    them, as any statement's account can make another one a parent.
     """
     own = F.col("GRUPO_DFP_TRATADO") == spec.code
-    amount = F.coalesce(F.col("VL_CONTA_TRATADO"), F.lit(0))
     accounts = account_tree(
-        lines,
-        label=F.when(own, canonical_label(F.lit(spec.code), F.col("DS_CONTA"), {spec.code: spec.labels})),
+        merged,
+        label=F.when(own, F.col("_label")),
         _tables=F.collect_set(F.when(own, F.col("_origem_tabela"))),
-        _amount=F.sum(F.when(own, amount)),
+        _amount=F.sum(F.when(own, F.col("_amount"))).cast(DECIMAL),
+        _each=F.collect_list(F.when(own, F.struct("_each", "_lines"))),
     ).filter(F.size("_tables") > 0)
     if spec.rebuild_parents:
-        sums = leaf_descendant_sums(accounts.filter(F.col("IS_LEAF")), KEYS, "_amount")
-        accounts = accounts.join(sums, [*KEYS, "CD_CONTA"], "left")
-        terms = reduce(lambda a, b: a | b, [term_mask(t) for t in spec.identity.terms])
-        tested = lines.filter(own & terms).select(*KEYS, "CD_CONTA", "VL_CONTA_TRATADO")
-        tested = with_rebuilt_amounts(tested.join(accounts.select(*KEYS, "CD_CONTA", "IS_LEAF", "_sum"), [*KEYS, "CD_CONTA"]))
-    else:
-        tested = accounts.select(*KEYS, "CD_CONTA", F.col("_amount").alias("VL_CONTA_TRATADO"))
-    status = identity_status(tested, spec.identity)
+        accounts = with_leaf_sums(accounts, KEYS, "_amount")
+        # Every line is tested by itself, so each amount of an account is replaced or kept on its own.
+        rebuilt = F.aggregate(
+            "_each",
+            F.lit(0).cast("decimal(38,10)"),
+            lambda total, e: (total + F.when(is_off(e["_each"]), F.col("_sum")).otherwise(F.coalesce(e["_each"], F.lit(0))) * e["_lines"]).cast("decimal(38,10)"),
+        )
+        accounts = accounts.withColumn("_amount", rebuilt)
     return (
-        accounts.drop("_amount")
-        .join(status, KEYS, "left")
-        .withColumn("STATUS_MATH", F.coalesce("STATUS_MATH", F.lit(spec.identity.no_data)))
+        with_identity_status(accounts.drop("_each"), "_amount", spec.identity)
+        .drop("_amount")
         .join(dimension.select("CNPJ_CIA", "SETOR_ATIV"), "CNPJ_CIA", "inner")
     )
 
 
+def merge_lines(lines: DataFrame, spec: StatementSpec) -> DataFrame:
+    """Lines merged to one row per source table, filing, account and statement, and per amount where an identity tests rebuilt amounts.
+
+    All statements merge alike, so that a reader of several does this once.
+    """
+    specs = {s.code: s for s in (*STATEMENTS, spec)}.values()
+    statement, amount = F.col("GRUPO_DFP_TRATADO"), F.col("VL_CONTA_TRATADO")
+    tested = [(statement == s.code) & term_mask(t) for s in specs if s.rebuild_parents for t in s.identity.terms]
+    label = canonical_label(statement, F.col("DS_CONTA"), {s.code: s.labels for s in specs})
+    return lines.groupBy(*LINE_ACCOUNT, F.when(reduce(or_, tested), amount).alias("_each")).agg(
+        F.min(F.when(has_amount(), label)).alias("_label"),
+        F.sum(F.when(has_amount(), F.coalesce(amount, F.lit(0)))).alias("_amount"),
+        F.count_if(has_amount()).alias("_lines"),
+    )
+
+
+def latest_merged_lines(filing_lines: DataFrame, registry: DataFrame, spec: StatementSpec) -> DataFrame:
+    """Merged current lines of eligible companies in the latest version per source table, company and date.
+
+    The lines are read once. The version is picked among merged lines, of which a
+    company has few per date; lines of amount 0 count for it and are dropped then.
+    """
+    lines = restrict_to_companies(scale_amounts(classify_statement(current_period_lines(filing_lines))), select_eligible(registry))
+    versions = Window.partitionBy("_origem_tabela", "CNPJ_CIA", "DT_REFER")
+    version = version_number(F.col("VERSAO"))
+    merged = merge_lines(lines, spec).repartition("CNPJ_CIA", "DT_REFER").withColumn("_best", F.max(version).over(versions))
+    return merged.filter((version == F.col("_best")) & (F.col("_lines") > 0)).drop("_best")
+
+
 def _curated(lines: DataFrame, accounts: DataFrame, spec: StatementSpec) -> DataFrame:
     lines = keep_accounts(lines.filter(F.col("GRUPO_DFP_TRATADO") == spec.code), accounts)
     lines = canonicalize_labels(lines, {spec.code: spec.labels})
@@ -79,14 +111,14 @@ def _curated(lines: DataFrame, accounts: DataFrame, spec: StatementSpec) -> Data
 
 def curate_statement(consolidated: DataFrame, dimension: DataFrame, spec: StatementSpec) -> DataFrame:
     """One curated statement from the consolidated table."""
-    return _curated(consolidated.drop("IS_LEAF"), statement_accounts(consolidated, dimension, spec), spec)
+    return _curated(consolidated.drop("IS_LEAF"), statement_accounts(merge_lines(consolidated, spec), dimension, spec), spec)
 
 
 def curate_filings(filing_lines: DataFrame, registry: DataFrame, dimension: DataFrame, spec: StatementSpec) -> DataFrame:
     """One curated statement straight from the raw lines, without a consolidated table in between.
 
-    The full lines are shuffled once at most, and filters on company or date
-    reach every scan.
+    The lines are read twice: few columns for the accounts, then the full lines,
+    which are shuffled once at most. Filters on company or date reach both scans.
     """
-    latest = classify_statement(latest_scaled_lines(filing_lines, registry))
-    return _curated(typed_lines(filing_lines), statement_accounts(latest, dimension, spec), spec)
+    accounts = statement_accounts(latest_merged_lines(filing_lines, registry, spec), dimension, spec)
+    return _curated(typed_lines(filing_lines), accounts, spec)

@@ -57,6 +57,19 @@ def test_full_lines_are_shuffled_once(spark, data_dir, planned_for_large_tables,
     assert sum("DENOM_CIA" in columns for columns in moved) == 1
 
 
+@pytest.mark.parametrize("table", ["bp", "dre", "dfc"])
+def test_a_curated_statement_reads_the_lines_twice(spark, data_dir, planned_for_large_tables, table):
+    plan = _formatted(spark, getattr(jobs.Silver(spark, f"{data_dir}/sf0.001"), table))
+    scans = [columns for columns in re.findall(r"ReadSchema: (.*)", plan) if "CD_CONTA" in columns]
+    assert len(scans) == 2
+
+
+def test_statements_share_the_account_step(spark, data_dir, planned_for_large_tables):
+    plan = _formatted(spark, jobs.status_distribution(spark, f"{data_dir}/sf0.001"))
+    scans = [columns for columns in re.findall(r"ReadSchema: (.*)", plan) if "CD_CONTA" in columns]
+    assert len(scans) == 4  # once for all accounts, once for the lines of each statement
+
+
 def test_filters_do_not_repeat_the_work_on_a_line(spark, data_dir, planned_for_large_tables):
     plan = _formatted(spark, jobs.Silver(spark, f"{data_dir}/sf0.001").lines_of("DRE"))
     conditions = re.findall(r"^Condition : (.*)", plan, re.M)
