@@ -26,6 +26,10 @@ from ..operators.universe import select_eligible
 from ..specs import FILING_KEY, SIX_RULES, EligibilityRules
 
 
+#: The consolidated table lies on disk in this order.
+WRITE_KEY = ("_origem_tabela", "CNPJ_CIA", "DT_REFER", "CD_CONTA")
+
+
 def latest_scaled_lines(
     filing_lines: DataFrame,
     registry: DataFrame | None = None,
@@ -40,6 +44,15 @@ def latest_scaled_lines(
     return normalize_amounts(lines)
 
 
+def current_company_lines(filing_lines: DataFrame, registry: DataFrame) -> DataFrame:
+    """Current lines of eligible companies, otherwise as landed.
+
+    They give the same consolidated table as all lines. A plan that reads the
+    lines several times can write these few first and read those.
+    """
+    return restrict_to_companies(current_period_lines(filing_lines), select_eligible(registry))
+
+
 def typed_lines(filing_lines: DataFrame) -> DataFrame:
     """Current lines of every version with statement type, dates and non-zero scaled amount, each computed from the line alone."""
     return derive_periods(classify_statement(normalize_amounts(current_period_lines(filing_lines))))
@@ -88,6 +101,5 @@ def write_order(consolidated: DataFrame) -> DataFrame:
     Range-partitioning on the sort key and sorting within partitions gives
     ordered output files without funnelling rows through one task.
     """
-    key = ["_origem_tabela", "CNPJ_CIA", "DT_REFER", "CD_CONTA"]
-    return consolidated.repartitionByRange(*key).sortWithinPartitions(*key)
+    return consolidated.repartitionByRange(*WRITE_KEY).sortWithinPartitions(*WRITE_KEY)
 

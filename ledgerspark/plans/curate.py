@@ -68,16 +68,16 @@ def statement_accounts(merged: DataFrame, dimension: DataFrame, spec: StatementS
 
 
 def merge_lines(lines: DataFrame, spec: StatementSpec) -> DataFrame:
-    """Lines merged to one row per source table, filing, account and statement, and per amount where an identity tests rebuilt amounts.
+    """Lines merged to one row per source table, filing, account, statement and label, and per amount where an identity tests rebuilt amounts.
 
-    All statements merge alike, so that a reader of several does this once.
+    All statements merge alike, so that a reader of several does this once. The
+    label is a key, not a minimum, as Spark would sort all lines for a minimum of text.
     """
     specs = {s.code: s for s in (*STATEMENTS, spec)}.values()
     statement, amount = F.col("GRUPO_DFP_TRATADO"), F.col("VL_CONTA_TRATADO")
     tested = [(statement == s.code) & term_mask(t) for s in specs if s.rebuild_parents for t in s.identity.terms]
     label = canonical_label(statement, F.col("DS_CONTA"), {s.code: s.labels for s in specs})
-    return lines.groupBy(*LINE_ACCOUNT, F.when(reduce(or_, tested), amount).alias("_each")).agg(
-        F.min(F.when(has_amount(), label)).alias("_label"),
+    return lines.groupBy(*LINE_ACCOUNT, F.when(has_amount(), label).alias("_label"), F.when(reduce(or_, tested), amount).alias("_each")).agg(
         F.sum(F.when(has_amount(), F.coalesce(amount, F.lit(0)))).alias("_amount"),
         F.count_if(has_amount()).alias("_lines"),
     )

@@ -7,7 +7,7 @@ import io
 import zipfile
 
 from ledgerspark.plans.ingest import IngestLayout
-from ledgerspark.plans.pipeline import LayerLayout, refresh_curated
+from ledgerspark.plans.pipeline import LayerLayout, refresh_curated, run_curation
 from ledgerspark.schemas import RAW_STATEMENT_COLUMNS
 from ledgerspark.sources.tables import read_table
 
@@ -45,3 +45,18 @@ def test_new_archives_reach_the_curated_tables_once(spark, scratch):
     first = sorted(map(str, read_table(spark, layout.path("n1_bp")).collect()))
     assert refresh() == (4, 4)
     assert sorted(map(str, read_table(spark, layout.path("n1_bp")).collect())) == first
+
+
+def test_only_the_given_filings_are_worked_out_again(spark, scratch):
+    old, layout = [line(code="1"), line(cnpj=company(2), code="1")], LayerLayout(f"{scratch}/layer")
+    lines_df(spark, old).write.parquet(f"{scratch}/lines")
+    registry_df(spark, [registry_row(), registry_row(cnpj=company(2))]).write.parquet(f"{scratch}/registry")
+    landed = lines_df(spark, [line(code="1", version="2"), line(code="1.01", version="2"), line(cnpj=company(2), code="1.01")])
+
+    def rows(filings=None, more=None) -> list[tuple]:
+        run_curation(spark, f"{scratch}/lines", f"{scratch}/registry", layout, more, filings)
+        return sorted((r.CNPJ_CIA, r.VERSAO, r.CD_CONTA, r.IS_LEAF) for r in read_table(spark, layout.path("n1_bp")).collect())
+
+    assert rows() == sorted([(company(1), "1", "1", True), (company(2), "1", "1", True)])
+    first = spark.createDataFrame([(company(1), old[0][1])], "CNPJ_CIA string, DT_REFER string")
+    assert rows(first, landed) == sorted([(company(1), "2", "1", False), (company(1), "2", "1.01", True), (company(2), "1", "1", True)])
