@@ -36,28 +36,19 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows, distinct companies/dates/codes, date range and NULL amounts per table."""
-    return _union(
-        [
-            df.agg(
-                F.count(F.lit(1)).alias("linhas"),
-                F.count_distinct("CNPJ_CIA").alias("empresas"),
-                F.count_distinct("DT_REFER").alias("datas"),
-                F.count_distinct("CD_CONTA").alias("contas"),
-                F.min("DT_REFER_TRATADO").alias("primeira_data"),
-                F.max("DT_REFER_TRATADO").alias("ultima_data"),
-                F.count_if(_amount().isNull()).alias("valores_nulos"),
-            ).select(
-                F.lit(name).alias("tabela"),
-                *[F.col(c).cast("bigint").alias(c) for c in ("linhas", "empresas", "datas", "contas")],
-                "primeira_data",
-                "ultima_data",
-                F.col("valores_nulos").cast("bigint"),
-            )
-            for name, df in tables.items()
-        ]
+def table_profile(lines: DataFrame, tables) -> DataFrame:
+    """Rows, distinct companies/dates/codes, date range and NULL amounts per table, also where a table has no line."""
+    found = lines.groupBy("tabela").agg(
+        F.count(F.lit(1)).alias("linhas"),
+        F.count_distinct("CNPJ_CIA").alias("empresas"),
+        F.count_distinct("DT_REFER").alias("datas"),
+        F.count_distinct("CD_CONTA").alias("contas"),
+        F.min("DT_REFER_TRATADO").alias("primeira_data"),
+        F.max("DT_REFER_TRATADO").alias("ultima_data"),
+        F.count_if(_amount().isNull()).alias("valores_nulos"),
     )
+    every = lines.sparkSession.createDataFrame([(name,) for name in tables], "tabela string")
+    return every.join(found, "tabela", "left").fillna(0)
 
 
 def root_balance_audit(balance: DataFrame, tolerance: float = 0.01) -> DataFrame:
@@ -135,6 +126,10 @@ def cashflow_identity_audit(cashflow: DataFrame, tolerance: float = 1, fx_pct: f
     )
 
 
+#: Accounts that ``reconcile_cash`` reads.
+CASH_CODES = ("6.05.02", "1.01.01", "1.01.02")
+
+
 def reconcile_cash(cashflow: DataFrame, balance: DataFrame, tolerance: float = 1000) -> DataFrame:
     """Closing cash ``6.05.02`` vs balance-sheet cash ``1.01.01`` and investments ``1.01.02``.
 
@@ -196,69 +191,30 @@ def coverage_parity(left: DataFrame, right: DataFrame, keys=("CNPJ_CIA", "DT_REF
 DUPLICATE_KEY = ("CNPJ_CIA", "DENOM_CIA", "DT_REFER", "CD_CONTA", "DS_CONTA")
 
 
-def duplicate_keys(tables: dict[str, DataFrame], keys=DUPLICATE_KEY) -> DataFrame:
-    """Every (company, name, date, code, label) group with more than one row, most frequent first."""
-    groups = _union(
-        [
-            df.groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("linhas"))
-            .filter(F.col("linhas") > 1)
-            .select(F.lit(name).alias("tabela"), *keys, "linhas")
-            for name, df in tables.items()
-        ]
-    )
+def duplicate_keys(lines: DataFrame, keys=DUPLICATE_KEY) -> DataFrame:
+    """Every (company, name, date, code, label) group of a table with more than one row, most frequent first."""
+    groups = lines.groupBy("tabela", *keys).agg(F.count(F.lit(1)).alias("linhas")).filter(F.col("linhas") > 1)
     return groups.orderBy(F.desc("linhas"), "tabela", *keys)
 
 
-def status_distribution(tables: dict[str, DataFrame]) -> DataFrame:
+def status_distribution(lines: DataFrame) -> DataFrame:
     """Rows, company-dates and row share per ``STATUS_MATH`` in each table."""
-    grouped = _union(
-        [
-            df.groupBy("STATUS_MATH")
-            .agg(
-                F.count(F.lit(1)).alias("linhas"),
-                F.count_distinct("CNPJ_CIA", "DT_REFER").alias("empresas_datas"),
-            )
-            .withColumn("tabela", F.lit(name))
-            for name, df in tables.items()
-        ]
-    )
-    return grouped.select(
-        "tabela", "STATUS_MATH", F.col("linhas").cast("bigint"), F.col("empresas_datas").cast("bigint"),
-        _share("linhas", ["tabela"]).alias("pct_linhas"),
+    grouped = lines.groupBy("tabela", "STATUS_MATH").agg(
+        F.count(F.lit(1)).alias("linhas"), F.count_distinct("CNPJ_CIA", "DT_REFER").alias("empresas_datas")
     )
+    return grouped.withColumn("pct_linhas", _share("linhas", ["tabela"]))
 
 
-def flag_distribution(tables: dict[str, DataFrame]) -> DataFrame:
+def flag_distribution(lines: DataFrame) -> DataFrame:
     """Rows and row share per (rebuilt, normalised) flag pair in each table."""
-    grouped = _union(
-        [
-            df.groupBy("FLAG_RECONSTRUCAO", "FLAG_NORMALIZACAO")
-            .agg(F.count(F.lit(1)).alias("linhas"))
-            .withColumn("tabela", F.lit(name))
-            for name, df in tables.items()
-        ]
-    )
-    return grouped.select(
-        "tabela", "FLAG_RECONSTRUCAO", "FLAG_NORMALIZACAO", F.col("linhas").cast("bigint"),
-        _share("linhas", ["tabela"]).alias("pct_linhas"),
-    )
+    grouped = lines.groupBy("tabela", "FLAG_RECONSTRUCAO", "FLAG_NORMALIZACAO").agg(F.count(F.lit(1)).alias("linhas"))
+    return grouped.withColumn("pct_linhas", _share("linhas", ["tabela"]))
 
 
-def leaf_distribution(tables: dict[str, DataFrame]) -> DataFrame:
+def leaf_distribution(lines: DataFrame) -> DataFrame:
     """Rows, distinct codes and row share of leaf and parent lines in each table."""
-    grouped = _union(
-        [
-            df.groupBy("IS_LEAF")
-            .agg(F.count(F.lit(1)).alias("linhas"), F.count_distinct("CD_CONTA").alias("contas"))
-            .withColumn("tabela", F.lit(name))
-            for name, df in tables.items()
-        ]
-    )
-    return grouped.select(
-        "tabela", "IS_LEAF", F.col("linhas").cast("bigint"), F.col("contas").cast("bigint"),
-        _share("linhas", ["tabela"]).alias("pct_linhas"),
-    )
+    grouped = lines.groupBy("tabela", "IS_LEAF").agg(F.count(F.lit(1)).alias("linhas"), F.count_distinct("CD_CONTA").alias("contas"))
+    return grouped.withColumn("pct_linhas", _share("linhas", ["tabela"]))
 
 
 def verdict_summary(audits: dict[str, DataFrame]) -> DataFrame:
@@ -323,14 +279,13 @@ def filing_drilldown(cashflow: DataFrame, company: str, date: str, codes) -> Dat
     )
 
 
-def company_statement_coverage(tables: dict[str, DataFrame]) -> DataFrame:
+def company_statement_coverage(lines: DataFrame, statements=("BP", "DRE", "DFC")) -> DataFrame:
     """Per company: distinct years covered by each statement and the span of years."""
-    long = _union([df.select("CNPJ_CIA", F.lit(code).alias("_s"), "DT_REFER_ANO") for code, df in tables.items()])
     year = F.col("DT_REFER_ANO")
-    return long.groupBy("CNPJ_CIA").agg(
+    return lines.groupBy("CNPJ_CIA").agg(
         *[
-            F.count_distinct(F.when(F.col("_s") == code, year)).cast("bigint").alias(f"anos_{code.lower()}")
-            for code in tables
+            F.count_distinct(F.when(F.col("GRUPO_DFP_TRATADO") == code, year)).cast("bigint").alias(f"anos_{code.lower()}")
+            for code in statements
         ],
         F.min(year).cast("int").alias("primeiro_ano"),
         F.max(year).cast("int").alias("ultimo_ano"),

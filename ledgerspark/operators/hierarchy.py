@@ -51,6 +51,23 @@ def account_tree(lines: DataFrame, keys=FILING_KEY, label: Column | None = None,
     return codes.withColumn("_path", F.split("CD_CONTA", "[.]")).withColumns(found).drop("_path", "_label")
 
 
+def with_leaf_flags(lines: DataFrame, keys=FILING_KEY) -> DataFrame:
+    """Every line with ``IS_LEAF``: whether no other code of its filing descends from its own.
+
+    With the lowest character for the dots, a code is followed by all that
+    descend from it. Repeated lines of an account share its flag.
+    """
+    tree = F.replace(F.col("CD_CONTA"), F.lit("."), F.lit("\0"))
+    following = F.lead("_tree").over(Window.partitionBy(*keys).orderBy("_tree"))
+    parent = F.coalesce(following.startswith(F.concat(F.col("_tree"), F.lit("\0"))), F.lit(False))
+    return (
+        lines.withColumn("_tree", tree)
+        .withColumn("_parent", parent)
+        .withColumn("IS_LEAF", ~F.bool_or("_parent").over(Window.partitionBy(*keys, "_tree")))
+        .drop("_tree", "_parent")
+    )
+
+
 def leaf_flags(lines: DataFrame, keys=FILING_KEY) -> DataFrame:
     """One row per distinct (filing, code) with its leaf flag."""
     return account_tree(lines, keys, depth=0)
@@ -172,6 +189,20 @@ def with_leaf_sums(accounts: DataFrame, keys: list[str], amount: str) -> DataFra
     )
 
 
+def with_line_leaf_sums(lines: DataFrame, statements: list[str], keys=FILING_KEY) -> DataFrame:
+    """Lines with ``IS_LEAF``, and for those of some statements ``_sum``, the amounts of all leaf lines below in the same one; NULL without any.
+
+    A leaf line goes on as itself and as an amount for each of its ancestors, so the lines are not joined with themselves.
+    """
+    below = F.col("GRUPO_DFP_TRATADO").isin(*statements) & F.col("IS_LEAF")
+    own = F.array(F.struct(F.col("CD_CONTA").alias("_to"), F.lit(None).cast(DECIMAL).alias("_below")))
+    amount = F.coalesce(F.col("VL_CONTA_TRATADO"), F.lit(0)).cast(DECIMAL)
+    above = F.transform(ancestors(F.col("CD_CONTA")), lambda a: F.struct(a["ANCESTRAL"].alias("_to"), amount.alias("_below")))
+    sent = lines.select("*", F.inline(F.when(below, F.concat(own, above)).otherwise(own)))
+    account = Window.partitionBy(*keys, "GRUPO_DFP_TRATADO", "_to")
+    return sent.withColumn("_sum", F.sum("_below").over(account).cast(DECIMAL)).filter(F.col("_below").isNull()).drop("_to", "_below")
+
+
 def is_off(amount: Column, tolerance: float = 1.0) -> Column:
     """Whether an amount of an account with ``IS_LEAF`` and ``_sum`` is to be replaced by that sum: a parent's that is NULL or differs."""
     total = F.col("_sum")

@@ -31,6 +31,10 @@ def _verdict(identity: Identity, terms: dict[str, tuple[Column, Column]]) -> Col
     # ``terms`` has each term's sum and number of lines.
     total = reduce(lambda a, b: a + b, [terms[t.name][0] * t.sign for t in identity.terms])
     complete = reduce(lambda a, b: a & b, [terms[t.name][1] > 0 for t in identity.terms if t.required], F.lit(True))
+    return _status(identity, total, complete)
+
+
+def _status(identity: Identity, total: Column, complete: Column) -> Column:
     return (
         F.when(~complete, F.lit(identity.no_data))
         .when(F.abs(total) < identity.tolerance, F.lit(identity.passed))
@@ -48,6 +52,30 @@ def with_identity_status(accounts: DataFrame, amount: str, identity: Identity, k
     return accounts.withColumn("STATUS_MATH", _verdict(identity, terms))
 
 
+def with_statuses(lines: DataFrame, identities: dict[str, Identity], keys=FILING_KEY) -> DataFrame:
+    """Lines of several statements with the ``STATUS_MATH`` of their filing, by the identity of each one's statement.
+
+    Every line brings its signed amount and one bit per term that it belongs to,
+    so a filing is summed in one pass, however many terms the identities have.
+    """
+    statement, amount = F.col("GRUPO_DFP_TRATADO"), F.coalesce(F.col("VL_CONTA_TRATADO"), F.lit(0))
+    nothing = F.lit(0).cast(DECIMAL)
+    signed, bits = nothing, F.lit(0)
+    for code, identity in identities.items():
+        masks = [F.when(term_mask(t), F.lit(1)).otherwise(F.lit(0)) for t in identity.terms]
+        sign = reduce(lambda a, b: a + b, [m * t.sign for m, t in zip(masks, identity.terms)])
+        bits = F.when(statement == code, reduce(lambda a, b: a + b, [m * (1 << i) for i, m in enumerate(masks)])).otherwise(bits)
+        signed = F.when(statement == code, F.when(sign == 0, nothing).otherwise((amount * sign).cast(DECIMAL))).otherwise(signed)
+    filing = Window.partitionBy(*keys, "GRUPO_DFP_TRATADO")
+    found = lines.withColumns({"_total": F.sum(signed).over(filing), "_terms": F.bit_or(bits).over(filing)})
+    status = F.lit(None).cast("string")
+    for code, identity in identities.items():
+        required = sum(1 << i for i, t in enumerate(identity.terms) if t.required)
+        complete = F.col("_terms").bitwiseAND(F.lit(required)) == required
+        status = F.when(statement == code, _status(identity, F.col("_total"), complete)).otherwise(status)
+    return found.withColumn("STATUS_MATH", status).drop("_total", "_terms")
+
+
 def identity_status(lines: DataFrame, identity: Identity, keys=FILING_KEY) -> DataFrame:
     """One row per filing with ``STATUS_MATH``.
 
@@ -92,10 +120,7 @@ def filing_statuses(curated: DataFrame, extra=(), keys=FILING_KEY) -> DataFrame:
     return curated.select(*keys, *extra, "STATUS_MATH").distinct()
 
 
-def validation_rates_by(curated_by_statement: dict[str, DataFrame], column: str) -> DataFrame:
-    """Pass rate per (column, statement); the column is a property of the filing."""
-    parts = [
-        filing_statuses(df, [column]).select(column, F.lit(code).alias("demonstracao"), "STATUS_MATH")
-        for code, df in curated_by_statement.items()
-    ]
-    return rate_of(reduce(DataFrame.unionByName, parts), [column, "demonstracao"])
+def validation_rates_by(curated: DataFrame, column: str) -> DataFrame:
+    """Pass rate per (column, statement) over the lines of all curated statements; the column is a property of the filing."""
+    statuses = filing_statuses(curated, [column, "GRUPO_DFP_TRATADO"])
+    return rate_of(statuses.withColumnRenamed("GRUPO_DFP_TRATADO", "demonstracao"), [column, "demonstracao"])

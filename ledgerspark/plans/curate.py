@@ -15,15 +15,34 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..functions import DECIMAL, version_number
-from ..operators.hierarchy import account_tree, canonical_label, canonicalize_labels, is_off, with_leaf_sums, with_rebuilt_amounts
-from ..operators.identities import term_mask, with_identity_status
-from ..operators.normalize import classify_statement, current_period_lines, has_amount, restrict_to_companies, scale_amounts
+from ..functions import DECIMAL, iso_date, version_number
+from ..operators.hierarchy import (
+    account_tree,
+    canonical_label,
+    canonicalize_labels,
+    is_off,
+    with_leaf_flags,
+    with_leaf_sums,
+    with_line_leaf_sums,
+    with_rebuilt_amounts,
+)
+from ..operators.identities import term_mask, with_identity_status, with_statuses
+from ..operators.normalize import (
+    classify_statement,
+    current_period_lines,
+    derive_periods,
+    has_amount,
+    restrict_to_companies,
+    scale_amounts,
+)
 from ..operators.universe import select_eligible
+from ..presets import CURRENT_PERIOD
 from ..specs import FILING_KEY, STATEMENTS, StatementSpec
 from .consolidate import keep_accounts, typed_lines
 
 KEYS = list(FILING_KEY)
+#: What ``latest_lines`` always has of a line.
+FIGURES = ["_origem_tabela", *KEYS, "CD_CONTA", "GRUPO_DFP_TRATADO", "VL_CONTA_TRATADO"]
 LINE_ACCOUNT = ["_origem_tabela", *KEYS, "CD_CONTA", "GRUPO_DFP_TRATADO"]
 
 
@@ -122,3 +141,41 @@ def curate_filings(filing_lines: DataFrame, registry: DataFrame, dimension: Data
     """
     accounts = statement_accounts(latest_merged_lines(filing_lines, registry, spec), dimension, spec)
     return _curated(typed_lines(filing_lines), accounts, spec)
+
+
+def latest_lines(filing_lines: DataFrame, registry: DataFrame, columns=(), period: str = CURRENT_PERIOD) -> DataFrame:
+    """Keys, amount and ``columns`` of eligible companies' lines in the latest version, without those of amount 0.
+
+    The lines are read and shuffled once, to where their company and date are;
+    no line depends on another company or date, so what follows only sorts them.
+    """
+    lines = restrict_to_companies(current_period_lines(filing_lines, period), select_eligible(registry))
+    lines = derive_periods(canonicalize_labels(scale_amounts(classify_statement(lines))))
+    lines = lines.select(*FIGURES, *[c for c in columns if c not in FIGURES]).repartition("CNPJ_CIA", "DT_REFER")
+    latest = F.max("_version").over(Window.partitionBy("CNPJ_CIA", "DT_REFER", "_origem_tabela"))
+    lines = lines.withColumn("_version", version_number(F.col("VERSAO"))).withColumn("_latest", latest)
+    return lines.filter((F.col("_version") == F.col("_latest")) & has_amount() & F.col("DT_REFER").isNotNull()).drop("_version", "_latest")
+
+
+def lines_with_leaves(filing_lines: DataFrame, registry: DataFrame, columns=()) -> DataFrame:
+    """The latest lines that have an account code, with their leaf flags."""
+    return with_leaf_flags(latest_lines(filing_lines, registry, columns).filter(F.col("CD_CONTA").isNotNull()), KEYS)
+
+
+def curated_lines(filing_lines: DataFrame, registry: DataFrame, dimension: DataFrame, columns=()) -> DataFrame:
+    """The lines of all curated statements, each with its table's name in ``tabela``, for readers that need few columns.
+
+    They have the keys, amount, flags, status, sector and year of the curated
+    tables, and those of their other ``columns`` that follow from the line
+    alone. All statements are worked out together from one reading of the lines.
+    """
+    lines = lines_with_leaves(filing_lines, registry, ("FLAG_NORMALIZACAO", *columns))
+    lines = lines.filter(F.col("GRUPO_DFP_TRATADO").isin(*[s.code for s in STATEMENTS]))
+    lines = with_rebuilt_amounts(with_line_leaf_sums(lines, [s.code for s in STATEMENTS if s.rebuild_parents], KEYS)).drop("_sum")
+    reference = iso_date(F.col("DT_REFER"))
+    tables = F.create_map(*[F.lit(x) for s in STATEMENTS for x in (s.code, s.table)])
+    return (
+        with_statuses(lines, {s.code: s.identity for s in STATEMENTS}, KEYS)
+        .join(dimension.select("CNPJ_CIA", "SETOR_ATIV"), "CNPJ_CIA", "inner")
+        .withColumns({"tabela": tables[F.col("GRUPO_DFP_TRATADO")], "DT_REFER_TRATADO": reference, "DT_REFER_ANO": F.year(reference)})
+    )

@@ -28,13 +28,14 @@ def _manifest(tables: dict[str, DataFrame], approved: set[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], approvals: DataFrame, path: str) -> DataFrame:
+def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], approvals: DataFrame, path: str, counted: dict[str, DataFrame] | None = None) -> DataFrame:
     """Replace the published dataset at ``path``; return its manifest.
 
     Approved tables get one part per year. The others stay in the manifest, but
     none of their rows are published. Tables and manifest become visible
     together, so a publication that stops early changes nothing. ``approvals``
-    has one row per table.
+    has one row per table. ``counted`` are the same rows in fewer columns, if the
+    manifest can read those with less work.
     """
     approved = {row["tabela"] for row in approvals.where("aprovado").select("tabela").collect()}
 
@@ -42,7 +43,7 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], approvals:
         for name in sorted(approved & tables.keys()):
             by_year = tables[name].withColumn(YEAR, F.col("DT_REFER_ANO")).hint("rebalance", F.col(YEAR))
             by_year.write.partitionBy(YEAR).parquet(f"{folder}/{name}")
-        _manifest(tables, approved).write.parquet(f"{folder}/{MANIFEST}")
+        _manifest(counted or tables, approved).write.parquet(f"{folder}/{MANIFEST}")
 
     replace_dataset(spark, path, write)
     return read_published(spark, path, MANIFEST)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import audit
+from ..schemas import LINE_IDENTITY
 
 FAILING_STATUS = {"BP": "DESEQUILIBRADO", "DRE": "INCONSISTENTE", "DFC": "INCONSISTENTE"}
 STATUS_LIMIT_PCT = 5.0
@@ -24,12 +25,17 @@ def _gate(df: DataFrame, table: str, check: str, passed: Column) -> DataFrame:
     )
 
 
-def quality_scorecard(balance: DataFrame, income: DataFrame, cashflow: DataFrame) -> DataFrame:
-    """Rows (tabela, verificacao, aprovado): 6 gates for BP, 7 for DRE, 7 for DFC."""
-    tables = {"n1_bp": balance, "n1_dre": income, "n1_dfc": cashflow}
+#: What the gates read of a curated line beside its figures.
+LINE_COLUMNS = (*LINE_IDENTITY, "DS_CONTA")
+
+
+def quality_scorecard(lines: DataFrame) -> DataFrame:
+    """Rows (tabela, verificacao, aprovado): 6 gates for BP, 7 for DRE, 7 for DFC; ``lines`` are those of all three tables."""
+    tables = {name: lines.filter(F.col("tabela") == name) for name in ("n1_bp", "n1_dre", "n1_dfc")}
+    balance, income, cashflow = tables.values()
     codes = {"n1_bp": "BP", "n1_dre": "DRE", "n1_dfc": "DFC"}
-    statuses = audit.status_distribution(tables)
-    duplicates = audit.duplicate_keys(tables)
+    statuses = audit.status_distribution(lines)
+    duplicates = audit.duplicate_keys(lines)
     equation = {
         "n1_bp": (audit.root_balance_audit(balance), F.col("status") == "DESBALANCEADO"),
         "n1_dre": (

@@ -67,7 +67,19 @@ def test_a_curated_statement_reads_the_lines_twice(spark, data_dir, planned_for_
 def test_statements_share_the_account_step(spark, data_dir, planned_for_large_tables):
     plan = _formatted(spark, jobs.status_distribution(spark, f"{data_dir}/sf0.001"))
     scans = [columns for columns in re.findall(r"ReadSchema: (.*)", plan) if "CD_CONTA" in columns]
-    assert len(scans) == 4  # once for all accounts, once for the lines of each statement
+    assert len(scans) == 1  # all statements are worked out together
+
+
+#: Readings of the raw lines that are left in the plan of a job's result; none where the job has written the lines it needs.
+READINGS = {
+    "yearly_validation_rates": 1,
+}
+
+
+@pytest.mark.parametrize("name", READINGS)
+def test_readers_of_several_statements_read_the_lines_once(spark, data_dir, planned_for_large_tables, name):
+    plan = _formatted(spark, getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    assert len(re.findall(r"^Location: .*/filing_lines\.parquet", plan, re.M)) == READINGS[name]
 
 
 def test_filters_do_not_repeat_the_work_on_a_line(spark, data_dir, planned_for_large_tables):
