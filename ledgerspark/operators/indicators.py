@@ -36,10 +36,15 @@ def growth_over_year(value: str) -> Column:
 def financial_indicators(balance: DataFrame, income: DataFrame) -> DataFrame:
     """Main indicators of every company and date that has a curated balance sheet or income statement."""
     columns = [*COMPANY_DATE, "SETOR_ATIV", "DT_REFER_ANO", "CD_CONTA", "VL_CONTA_TRATADO"]
-    lines = balance.select(*columns, F.lit("BP").alias("_statement")).union(income.select(*columns, F.lit("DRE")))
+    statement = "GRUPO_DFP_TRATADO"
+    return statement_indicators(balance.select(*columns, F.lit("BP").alias(statement)).union(income.select(*columns, F.lit("DRE"))))
+
+
+def statement_indicators(lines: DataFrame) -> DataFrame:
+    """The same indicators from one frame with the lines of both curated statements."""
 
     def amount(statement: str, code: str) -> Column:
-        return highest_amount((F.col("_statement") == statement) & (F.col("CD_CONTA") == code))
+        return highest_amount((F.col("GRUPO_DFP_TRATADO") == statement) & (F.col("CD_CONTA") == code))
 
     figures = lines.groupBy(*COMPANY_DATE).agg(
         F.max("SETOR_ATIV").alias("SETOR_ATIV"),
