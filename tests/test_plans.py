@@ -73,6 +73,7 @@ def test_statements_share_the_account_step(spark, data_dir, planned_for_large_ta
 #: Readings of the raw lines that are left in the plan of a job's result; none where the job has written the lines it needs.
 READINGS = {
     "yearly_validation_rates": 1,
+    "table_profile": 1,
     "trailing_year_results": 1,
 }
 
