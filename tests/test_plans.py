@@ -74,6 +74,7 @@ def test_statements_share_the_account_step(spark, data_dir, planned_for_large_ta
 READINGS = {
     "yearly_validation_rates": 1,
     "table_profile": 1,
+    "verdict_summary": 0,
     "trailing_year_results": 1,
 }
 
