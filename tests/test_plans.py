@@ -75,6 +75,7 @@ READINGS = {
     "yearly_validation_rates": 1,
     "table_profile": 1,
     "verdict_summary": 0,
+    "flag_distribution": 1,
     "trailing_year_results": 1,
 }
 
