@@ -76,6 +76,7 @@ READINGS = {
     "table_profile": 1,
     "verdict_summary": 0,
     "flag_distribution": 1,
+    "sector_benchmarks": 1,
     "trailing_year_results": 1,
 }
 
