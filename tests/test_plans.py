@@ -77,6 +77,7 @@ READINGS = {
     "verdict_summary": 0,
     "flag_distribution": 1,
     "sector_benchmarks": 1,
+    "quality_scorecard": 0,
     "trailing_year_results": 1,
 }
 
