@@ -78,6 +78,7 @@ READINGS = {
     "flag_distribution": 1,
     "sector_benchmarks": 1,
     "quality_scorecard": 0,
+    "approved_tables": 0,
     "trailing_year_results": 1,
 }
 
