@@ -13,20 +13,23 @@ FILING = ["tabela", "CNPJ_CIA", "DT_REFER"]
 
 
 def table_revisions(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
-    """Rows added, removed and changed per filing, for filings with any difference.
+    """Rows added, removed and changed per filing between two runs, given table by table."""
+    runs = [[frame.withColumn("tabela", F.lit(table)) for table, frame in tables.items()] for tables in (before, after)]
+    return line_revisions(*[reduce(DataFrame.union, run) for run in runs])
+
+
+def line_revisions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows added, removed and changed per filing, for filings with any difference; each run's lines have their table's name in ``tabela``.
 
     Rows with equal code, label and amount pair off one to one. Of what is left
     of a code, as many rows as both runs have are changed; the surplus was
     removed or added. Rows are counted, never paired by a join, so repeated
     lines do not multiply.
     """
-    runs = [
-        frame.select(F.lit(table).alias("tabela"), "CNPJ_CIA", "DT_REFER", "CD_CONTA", "DS_CONTA", "VL_CONTA_TRATADO", F.lit(late).alias("_late"))
-        for late, tables in ((False, before), (True, after))
-        for table, frame in tables.items()
-    ]
+    line = [*FILING, "CD_CONTA", "DS_CONTA", "VL_CONTA_TRATADO"]
     sides = [F.count_if(~F.col("_late")).alias("a"), F.count_if("_late").alias("b")]
-    rows = reduce(DataFrame.union, runs).groupBy(*FILING, "CD_CONTA", "DS_CONTA", "VL_CONTA_TRATADO").agg(*sides)
+    runs = before.select(*line, F.lit(False).alias("_late")).union(after.select(*line, F.lit(True)))
+    rows = runs.groupBy(*line).agg(*sides)
     equal = F.least("a", "b")
     codes = rows.groupBy(*FILING, "CD_CONTA").agg(
         F.sum("a").alias("a"), F.sum("b").alias("b"), F.sum(F.col("a") - equal).alias("left_a"), F.sum(F.col("b") - equal).alias("left_b")
