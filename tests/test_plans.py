@@ -79,6 +79,7 @@ READINGS = {
     "sector_benchmarks": 1,
     "quality_scorecard": 0,
     "approved_tables": 0,
+    "held_for_sale_cash": 0,
     "curated_table_drift": 2,
     "trailing_year_results": 1,
 }
