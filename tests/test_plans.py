@@ -81,6 +81,7 @@ READINGS = {
     "approved_tables": 0,
     "held_for_sale_cash": 0,
     "curated_table_drift": 2,
+    "reconcile_cash": 0,
     "trailing_year_results": 1,
 }
 
