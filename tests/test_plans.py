@@ -80,6 +80,7 @@ READINGS = {
     "quality_scorecard": 0,
     "approved_tables": 0,
     "held_for_sale_cash": 0,
+    "restated_comparatives": 0,
     "curated_table_drift": 2,
     "reconcile_cash": 0,
     "trailing_year_results": 1,
