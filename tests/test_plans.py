@@ -82,6 +82,7 @@ READINGS = {
     "held_for_sale_cash": 0,
     "restated_comparatives": 0,
     "curated_table_drift": 2,
+    "leaf_distribution": 1,
     "reconcile_cash": 0,
     "trailing_year_results": 1,
 }
