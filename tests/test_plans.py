@@ -83,6 +83,7 @@ READINGS = {
     "restated_comparatives": 0,
     "curated_table_drift": 2,
     "leaf_distribution": 1,
+    "rebuild_parents_compat": 0,
     "reconcile_cash": 0,
     "trailing_year_results": 1,
 }
