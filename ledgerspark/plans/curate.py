@@ -60,7 +60,8 @@ def statement_accounts(merged: DataFrame, dimension: DataFrame, spec: StatementS
     """One row per filing and account of a statement, with all that a curated line takes from its filing.
 
     ``merged`` are all consolidated lines of the filings as ``merge_lines`` gives
-    them, as any statement's account can make another one a parent.
+    them, as any statement's account can make another one a parent; if they have
+    their leaf flags already, the statement's own lines are enough.
     """
     own = F.col("GRUPO_DFP_TRATADO") == spec.code
     accounts = account_tree(
@@ -69,7 +70,10 @@ def statement_accounts(merged: DataFrame, dimension: DataFrame, spec: StatementS
         _tables=F.collect_set(F.when(own, F.col("_origem_tabela"))),
         _amount=F.sum(F.when(own, F.col("_amount"))).cast(DECIMAL),
         _each=F.collect_list(F.when(own, F.struct("_each", "_lines"))),
+        **({"_leaf": F.bool_and("IS_LEAF")} if "IS_LEAF" in merged.columns else {}),
     ).filter(F.size("_tables") > 0)
+    if "_leaf" in accounts.columns:
+        accounts = accounts.withColumn("IS_LEAF", F.col("_leaf")).drop("_leaf")
     if spec.rebuild_parents:
         accounts = with_leaf_sums(accounts, KEYS, "_amount")
         # Every line is tested by itself, so each amount of an account is replaced or kept on its own.
@@ -96,7 +100,8 @@ def merge_lines(lines: DataFrame, spec: StatementSpec) -> DataFrame:
     statement, amount = F.col("GRUPO_DFP_TRATADO"), F.col("VL_CONTA_TRATADO")
     tested = [(statement == s.code) & term_mask(t) for s in specs if s.rebuild_parents for t in s.identity.terms]
     label = canonical_label(statement, F.col("DS_CONTA"), {s.code: s.labels for s in specs})
-    return lines.groupBy(*LINE_ACCOUNT, F.when(has_amount(), label).alias("_label"), F.when(reduce(or_, tested), amount).alias("_each")).agg(
+    known = [c for c in ("IS_LEAF",) if c in lines.columns]
+    return lines.groupBy(*LINE_ACCOUNT, *known, F.when(has_amount(), label).alias("_label"), F.when(reduce(or_, tested), amount).alias("_each")).agg(
         F.sum(F.when(has_amount(), F.coalesce(amount, F.lit(0)))).alias("_amount"),
         F.count_if(has_amount()).alias("_lines"),
     )
@@ -129,8 +134,9 @@ def _curated(lines: DataFrame, accounts: DataFrame, spec: StatementSpec) -> Data
 
 
 def curate_statement(consolidated: DataFrame, dimension: DataFrame, spec: StatementSpec) -> DataFrame:
-    """One curated statement from the consolidated table."""
-    return _curated(consolidated.drop("IS_LEAF"), statement_accounts(merge_lines(consolidated, spec), dimension, spec), spec)
+    """One curated statement from the consolidated table, of which only the statement's own lines are read."""
+    own = consolidated.filter(F.col("GRUPO_DFP_TRATADO") == spec.code)
+    return _curated(own.drop("IS_LEAF"), statement_accounts(merge_lines(own, spec), dimension, spec), spec)
 
 
 def curate_filings(filing_lines: DataFrame, registry: DataFrame, dimension: DataFrame, spec: StatementSpec) -> DataFrame:
