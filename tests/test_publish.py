@@ -51,3 +51,10 @@ def test_a_publication_that_stops_early_leaves_the_last_one(spark, scratch):
     with pytest.raises(Exception, match="stopped"):
         publish_tables(spark, broken, _approvals(spark, n1_bp=True), path)
     assert read_published(spark, path, "n1_bp").count() == read_published(spark, path, MANIFEST).count() == 1
+
+
+def test_tables_that_are_not_approved_are_only_counted(spark, scratch):
+    rows = _lines(spark, ("a", 2020, 1), ("a", 2020, 2))
+    unread = {"n1_bp": rows.selectExpr("CNPJ_CIA", "DT_REFER_ANO", "cast(raise_error('read') as decimal(28,10)) AS VL_CONTA_TRATADO")}
+    manifest = publish_tables(spark, unread, _approvals(spark, n1_bp=False), f"{scratch}/published", {"n1_bp": rows})
+    assert [tuple(r) for r in manifest.collect()] == [("n1_bp", 2020, 2, 1, 3, False)]
