@@ -303,3 +303,12 @@ def test_funnel_removals_add_up(spark):
     assert rows[0][:3] == (0, 5, 0)
     assert sum(r[2] for r in rows) + rows[-1][1] == 5
     assert rows[-1][1] == universe.select_eligible(reg, FIVE_RULES).count()
+
+
+def test_line_flags_and_sums_follow_the_account_tree(spark):
+    rows = [("1", 9), ("1", 9), ("1.01", 3), ("1.01.01", 1), ("1.01.01", 1), ("1.010", 4), ("1-1", 5), ("2", 7)]
+    lines = spark.createDataFrame([("f", "BP", c, Decimal(v)) for c, v in rows], "k string, GRUPO_DFP_TRATADO string, CD_CONTA string, VL_CONTA_TRATADO decimal(28,10)")
+    found = hierarchy.with_line_leaf_sums(hierarchy.with_leaf_flags(lines, ["k"]), ["BP"], ["k"]).collect()
+    assert sorted((r.CD_CONTA, r.IS_LEAF, r._sum) for r in found if not r.IS_LEAF) == [("1", False, 6), ("1", False, 6), ("1.01", False, 2)]
+    assert sorted(r.CD_CONTA for r in found if r.IS_LEAF) == ["1-1", "1.01.01", "1.01.01", "1.010", "2"]
+    assert all(r._sum is None for r in found if r.IS_LEAF)
