@@ -154,13 +154,17 @@ def latest_lines(filing_lines: DataFrame, registry: DataFrame, columns=(), perio
 
     The lines are read and shuffled once, to where their company and date are;
     no line depends on another company or date, so what follows only sorts them.
+    They stay in as many parts as the session shuffles into. Parts merged by size are
+    often one more than there are cores, and then all wait for the last one.
     """
-    lines = restrict_to_companies(current_period_lines(filing_lines, period), select_eligible(registry))
+    lines = current_period_lines(restrict_to_companies(filing_lines, select_eligible(registry)), period)
     lines = derive_periods(canonicalize_labels(scale_amounts(classify_statement(lines))))
-    lines = lines.select(*FIGURES, *[c for c in columns if c not in FIGURES]).repartition("CNPJ_CIA", "DT_REFER")
-    latest = F.max("_version").over(Window.partitionBy("CNPJ_CIA", "DT_REFER", "_origem_tabela"))
-    lines = lines.withColumn("_version", version_number(F.col("VERSAO"))).withColumn("_latest", latest)
-    return lines.filter((F.col("_version") == F.col("_latest")) & has_amount() & F.col("DT_REFER").isNotNull()).drop("_version", "_latest")
+    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines = lines.select(*FIGURES, *[c for c in columns if c not in FIGURES]).repartition(parts, "CNPJ_CIA", "DT_REFER")
+    version = F.col("_version")
+    latest = version == F.max("_version").over(Window.partitionBy("CNPJ_CIA", "DT_REFER", "_origem_tabela"))
+    lines = lines.withColumn("_version", version_number(F.col("VERSAO"))).withColumn("_latest", F.coalesce(latest, F.lit(False)))
+    return lines.filter(F.col("_latest") & has_amount() & F.col("DT_REFER").isNotNull()).drop("_version", "_latest")
 
 
 def lines_with_leaves(filing_lines: DataFrame, registry: DataFrame, columns=()) -> DataFrame:

@@ -95,6 +95,11 @@ def test_readers_of_several_statements_read_the_lines_once(spark, data_dir, plan
     assert len(re.findall(r"^Location: .*/filing_lines\.parquet", plan, re.M)) == READINGS[name]
 
 
+def test_lines_stay_in_all_parts_that_the_session_shuffles_into(spark, data_dir):
+    lines = jobs.Silver(spark, f"{data_dir}/sf0.001").lines_with()
+    assert lines.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_filters_do_not_repeat_the_work_on_a_line(spark, data_dir, planned_for_large_tables):
     plan = _formatted(spark, jobs.Silver(spark, f"{data_dir}/sf0.001").lines_of("DRE"))
     conditions = re.findall(r"^Condition : (.*)", plan, re.M)
