@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from os.path import commonprefix
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,8 +13,9 @@ from .. import presets
 
 def source_table(member: Column, tables=presets.STATEMENT_TABLES) -> Column:
     """Which of the tables a statement member belongs in: its lower-cased name minus '.csv' and final '_<year>'; empty if none."""
-    names = "|".join(re.escape(t) for t in tables)
-    return F.regexp_extract(F.lower(member), rf"\A({names})(_[0-9]{{4}})?(\.csv)?\z", 1)
+    shared = commonprefix(tables)
+    names = "|".join(re.escape(t.removeprefix(shared)) for t in tables)
+    return F.regexp_extract(F.lower(member), rf"\A({re.escape(shared)}(?:{names}))(_[0-9]{{4}})?(\.csv)?\z", 1)
 
 
 def classify_title(title: Column, rules=presets.STATEMENT_TITLE_RULES) -> Column:
