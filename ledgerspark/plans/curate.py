@@ -178,6 +178,8 @@ def curated_lines(filing_lines: DataFrame, registry: DataFrame, dimension: DataF
     They have the keys, amount, flags, status, sector and year of the curated
     tables, and those of their other ``columns`` that follow from the line
     alone. All statements are worked out together from one reading of the lines.
+    The sector joins from the left, as all lines are of eligible companies already;
+    readers without it then need no join at all.
     """
     lines = lines_with_leaves(filing_lines, registry, ("FLAG_NORMALIZACAO", *columns))
     lines = lines.filter(F.col("GRUPO_DFP_TRATADO").isin(*[s.code for s in STATEMENTS]))
@@ -186,6 +188,6 @@ def curated_lines(filing_lines: DataFrame, registry: DataFrame, dimension: DataF
     tables = F.create_map(*[F.lit(x) for s in STATEMENTS for x in (s.code, s.table)])
     return (
         with_statuses(lines, {s.code: s.identity for s in STATEMENTS}, KEYS)
-        .join(dimension.select("CNPJ_CIA", "SETOR_ATIV"), "CNPJ_CIA", "inner")
+        .join(dimension.select("CNPJ_CIA", "SETOR_ATIV"), "CNPJ_CIA", "left")
         .withColumns({"tabela": tables[F.col("GRUPO_DFP_TRATADO")], "DT_REFER_TRATADO": reference, "DT_REFER_ANO": F.year(reference)})
     )

@@ -100,6 +100,11 @@ def test_lines_stay_in_all_parts_that_the_session_shuffles_into(spark, data_dir)
     assert lines.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_readers_without_the_sector_join_no_companies_to_the_worked_out_lines(spark, data_dir, planned_for_large_tables):
+    plan = _formatted(spark, jobs.leaf_distribution(spark, f"{data_dir}/sf0.001"))
+    assert len(re.findall(r"^Location: .*/company_registry\.parquet", plan, re.M)) == 1  # the choice of the companies
+
+
 def test_filters_do_not_repeat_the_work_on_a_line(spark, data_dir, planned_for_large_tables):
     plan = _formatted(spark, jobs.Silver(spark, f"{data_dir}/sf0.001").lines_of("DRE"))
     conditions = re.findall(r"^Condition : (.*)", plan, re.M)
