@@ -25,6 +25,24 @@ def _gate(df: DataFrame, table: str, check: str, passed: Column) -> DataFrame:
     )
 
 
+def _line_gates(lines: DataFrame, failing: dict[str, str]) -> DataFrame:
+    """The five gates that all tables have beside their equation, worked out for all tables together, also for one without a line."""
+    amount, leaf = F.col("VL_CONTA_TRATADO"), F.col("IS_LEAF")
+    counts = lines.groupBy("tabela").agg(
+        (F.count_if(amount.isNull()) == 0).alias("volume"),
+        (F.count_if(F.col("FLAG_RECONSTRUCAO")) < F.count(F.lit(1))).alias("reconstrucao"),
+        ((F.count_if(leaf) > 0) & (F.count_if(~leaf) > 0)).alias("arvore"),
+    )
+    tables = lines.sparkSession.createDataFrame(list(failing.items()), "tabela string, _failing string")
+    bad = audit.status_distribution(lines).join(tables, "tabela").filter(F.col("STATUS_MATH") == F.col("_failing"))
+    statuses = bad.groupBy("tabela").agg((F.sum("pct_linhas") <= STATUS_LIMIT_PCT).alias("status"))
+    duplicates = audit.duplicate_keys(lines).groupBy("tabela").agg((F.count(F.lit(1)) == 0).alias("duplicatas"))
+    found = tables.join(counts, "tabela", "left").join(statuses, "tabela", "left").join(duplicates, "tabela", "left")
+    without_rows = {"volume": False, "status": True, "reconstrucao": False, "arvore": False, "duplicatas": True}
+    gates = [F.struct(F.lit(c).alias("verificacao"), F.coalesce(c, F.lit(v)).alias("aprovado")) for c, v in without_rows.items()]
+    return found.select("tabela", F.inline(F.array(*gates)))
+
+
 #: What the gates read of a curated line beside its figures.
 LINE_COLUMNS = (*LINE_IDENTITY, "DS_CONTA")
 
@@ -34,8 +52,6 @@ def quality_scorecard(lines: DataFrame) -> DataFrame:
     tables = {name: lines.filter(F.col("tabela") == name) for name in ("n1_bp", "n1_dre", "n1_dfc")}
     balance, income, cashflow = tables.values()
     codes = {"n1_bp": "BP", "n1_dre": "DRE", "n1_dfc": "DFC"}
-    statuses = audit.status_distribution(lines)
-    duplicates = audit.duplicate_keys(lines)
     equation = {
         "n1_bp": (audit.root_balance_audit(balance), F.col("status") == "DESBALANCEADO"),
         "n1_dre": (
@@ -44,21 +60,10 @@ def quality_scorecard(lines: DataFrame) -> DataFrame:
         ),
         "n1_dfc": (audit.cashflow_identity_audit(cashflow), F.col("status") == "DIVERGE"),
     }
-    gates = []
-    for name, df in tables.items():
-        amount = F.col("VL_CONTA_TRATADO")
-        gates.append(_gate(df, name, "volume", (F.count(F.lit(1)) > 0) & (F.count_if(amount.isNull()) == 0)))
+    gates = [_line_gates(lines, {name: FAILING_STATUS[codes[name]] for name in tables})]
+    for name in tables:
         eq_df, failing = equation[name]
         gates.append(_gate(eq_df, name, "equacao", F.count_if(failing) == 0))
-        bad = statuses.filter((F.col("tabela") == name) & (F.col("STATUS_MATH") == FAILING_STATUS[codes[name]]))
-        gates.append(_gate(bad, name, "status", F.coalesce(F.sum("pct_linhas"), F.lit(0.0)) <= STATUS_LIMIT_PCT))
-        gates.append(
-            _gate(df, name, "reconstrucao", F.count_if(F.col("FLAG_RECONSTRUCAO")) < F.count(F.lit(1)))
-        )
-        gates.append(
-            _gate(df, name, "arvore", (F.count_if(F.col("IS_LEAF")) > 0) & (F.count_if(~F.col("IS_LEAF")) > 0))
-        )
-        gates.append(_gate(duplicates.filter(F.col("tabela") == name), name, "duplicatas", F.count(F.lit(1)) == 0))
         if name == "n1_dre":
             parity = audit.coverage_parity(balance, income)
             gates.append(

@@ -105,6 +105,11 @@ def test_readers_without_the_sector_join_no_companies_to_the_worked_out_lines(sp
     assert len(re.findall(r"^Location: .*/company_registry\.parquet", plan, re.M)) == 1  # the choice of the companies
 
 
+def test_gates_of_all_tables_share_their_readings(spark, data_dir, planned_for_large_tables):
+    plan = _formatted(spark, jobs.quality_scorecard(spark, f"{data_dir}/sf0.001"))
+    assert len(re.findall(r"^Location: .*/ledgerspark-curated-", plan, re.M)) <= 11
+
+
 def test_filters_do_not_repeat_the_work_on_a_line(spark, data_dir, planned_for_large_tables):
     plan = _formatted(spark, jobs.Silver(spark, f"{data_dir}/sf0.001").lines_of("DRE"))
     conditions = re.findall(r"^Condition : (.*)", plan, re.M)
