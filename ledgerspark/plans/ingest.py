@@ -123,15 +123,19 @@ def _drift(spark: SparkSession, files: DataFrame, order: str, layout: IngestLayo
     return L.schema_drift(headers)
 
 
+def _target() -> Column:
+    """The raw table of a parsed record."""
+    year, dataset = archives.file_year(F.col("file_name")), archives.file_dataset(F.col("file_name"))
+    return archives.member_target(F.col("membro"), year, archives.feed_prefix(dataset))
+
+
 def landed_lines(spark: SparkSession, files: DataFrame, tables: tuple[str, ...], columns: list[str]) -> DataFrame:
     """Good records of all readable files that belong in the given raw tables, loaded or not.
 
     Columns are found by name in any case, and NULL where a member lacks them;
     ``_origem_tabela`` holds the table, ``arquivo_origem`` the file.
     """
-    year, dataset = archives.file_year(F.col("file_name")), archives.file_dataset(F.col("file_name"))
-    target = archives.member_target(F.col("membro"), year, archives.feed_prefix(dataset))
-    parsed = materialise(archives.parse_landing(files).filter((F.col("status") == archives.READ) & target.isin(*tables)), "landed-lines")
+    parsed = materialise(archives.parse_landing(files).filter((F.col("status") == archives.READ) & _target().isin(*tables)), "landed-lines")
     headers = L.member_headers(parsed).select("arquivo_origem", "membro", "tabela_destino", "cabecalho")
     good = parsed.filter((F.col("linha") >= 1) & (F.col("n_campos") <= F.col("n_cabecalho")))
     values = [_field(c).alias(c) for c in columns]
@@ -144,6 +148,16 @@ def _field(column: str) -> Column:
     return F.when((pos > 0) & (pos <= F.size("campos")), F.try_element_at(F.col("campos"), pos))
 
 
+def table_columns(headers: DataFrame) -> DataFrame:
+    """The columns of every raw table, each in one spelling (``c``).
+
+    A plain explode would also filter by its list, and so name the columns of
+    every record from which the headers are picked, not of headers alone.
+    """
+    columns = headers.select("tabela_destino", F.explode_outer("cabecalho").alias("c")).filter(F.col("c").isNotNull())
+    return columns.groupBy("tabela_destino", F.lower("c").alias("k")).agg(F.min("c").alias("c"))
+
+
 def _raw_rows(records: DataFrame, header: DataFrame, columns: list[str], loaded_at: str) -> DataFrame:
     joined = records.join(header, ["arquivo_origem", "membro"])
     values = [_field(c).alias(c) for c in columns]
@@ -193,7 +207,7 @@ def ingest_files(
     run_id = run_id or new_run_id()
     loaded_at = dt.datetime.now().strftime("%Y-%m-%d %H:%M:%S.%f")
 
-    parsed = materialise(archives.parse_landing(pending), "staging")
+    parsed = materialise(archives.parse_landing(pending).withColumn("_target", _target()), "staging", ["_target"])
     if parsed.isEmpty():
         return spark.createDataFrame([], SUMMARY_SCHEMA)
 
@@ -217,16 +231,14 @@ def ingest_files(
         F.coalesce("colunas_novas", F.array().cast("array<string>")).alias("colunas_novas"),
     )
 
-    # Raw tables: one write per target (a handful of tables), each replacing
-    # only the partitions of the archives loaded now.
+    # Raw tables: one write per target, which reads only that target's staged
+    # records and replaces only the partitions of the archives loaded now.
     good = parsed.filter((F.col("linha") >= 1) & (F.col("n_campos") <= F.col("n_cabecalho")))
     header_cols = headers.select("arquivo_origem", "membro", "tabela_destino", "cabecalho")
-    targets = header_cols.select("tabela_destino", F.explode("cabecalho").alias("c")).filter(F.col("c").isNotNull())
-    spelled = targets.groupBy("tabela_destino", F.lower("c").alias("k")).agg(F.min("c").alias("c"))
-    for row in spelled.groupBy("tabela_destino").agg(F.collect_set("c").alias("cols")).collect():
+    for row in table_columns(header_cols).groupBy("tabela_destino").agg(F.collect_set("c").alias("cols")).collect():
         table = row["tabela_destino"]
         member_header = header_cols.filter(F.col("tabela_destino") == table).drop("tabela_destino")
-        raw = _raw_rows(good, member_header, sorted(row["cols"]), loaded_at)
+        raw = _raw_rows(good.filter(F.col("_target") == table), member_header, sorted(row["cols"]), loaded_at)
         (
             raw.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -7,6 +7,9 @@ import re
 import pytest
 
 from ledgerspark import jobs
+from ledgerspark.operators.landing import member_headers
+from ledgerspark.plans.ingest import table_columns
+from ledgerspark.sources.archives import PARSED_SCHEMA
 
 from .compare import diff, rows_of_spark
 
@@ -110,6 +113,14 @@ def test_gates_of_all_tables_share_their_readings(spark, data_dir, planned_for_l
     assert len(re.findall(r"^Location: .*/ledgerspark-curated-", plan, re.M)) <= 11
 
 
+def test_columns_are_named_for_headers_alone(spark):
+    records = [("a/cad_cia_aberta.csv", "cad_cia_aberta.csv", "cad_cia_aberta.csv", "LIDO", n, 2, 2, ["A", "b"]) for n in range(2)]
+    columns = table_columns(member_headers(spark.createDataFrame(records, PARSED_SCHEMA)))
+    conditions = re.findall(r"^Condition : (.*)", _formatted(spark, columns), re.M)
+    assert conditions and not any("transform(" in c for c in conditions)
+    assert sorted(r["c"] for r in columns.collect()) == ["A", "b"]
+
+
 def test_filters_do_not_repeat_the_work_on_a_line(spark, data_dir, planned_for_large_tables):
     plan = _formatted(spark, jobs.Silver(spark, f"{data_dir}/sf0.001").lines_of("DRE"))
     conditions = re.findall(r"^Condition : (.*)", plan, re.M)
